@@ -1,0 +1,85 @@
+"""XML parsed against a list of wanted paths, and the *literal reading* of those paths.
+
+Every element is declared as an array of structs and every value as a string, so a document's
+shape does not depend on what repeats in it and numerals stay as written. The parser skips what
+no path asks for, which makes this several times cheaper than building the whole VARIANT tree.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
+
+from chartlake.functions.xml_variant import CORRUPT_RECORD, PERMISSIVE
+
+WHITE_SPACE = " \t\r\n"
+TEXT_FIELD = "_VALUE"
+
+
+def literal_tree(text: Column, paths: Iterable[str]) -> Column:
+    """A struct with the given paths of a document, and ``_corrupt_record`` if it is corrupt."""
+    schema = _element_type(paths).add(CORRUPT_RECORD, StringType())
+    return F.from_xml(text, schema, {**PERMISSIVE, "ignoreSurroundingSpaces": "false"})
+
+
+def _element_type(paths: Iterable[str]) -> StructType:
+    below = defaultdict(list)
+    for path in paths:
+        step, _, rest = path.partition("/")
+        below[step].append(rest)
+    fields = StructType()
+    for step, rests in below.items():
+        if not step:
+            fields.add(TEXT_FIELD, ArrayType(StringType()))
+        elif step.startswith("@"):
+            fields.add(field_name(step), StringType())
+        else:
+            fields.add(step, ArrayType(_element_type(rests)))
+    return fields
+
+
+def field_name(step: str) -> str:
+    """The name that the parser gives to the element or ``@attribute`` of one path step."""
+    return step.replace("@", "_")
+
+
+def under(parent: str, paths: Iterable[str]) -> list[str]:
+    """Paths that start at ``parent``, rewritten to start where ``parent`` does."""
+    return [f"{parent}/{path}" for path in paths]
+
+
+def first(element: Column, path: str) -> Column:
+    """The element, or untrimmed attribute, reached by taking the first match at each step."""
+    for step in path.split("/"):
+        element = element[field_name(step)] if step.startswith("@") else F.get(element[step], 0)
+    return element
+
+
+def every(element: Column, path: str) -> Column:
+    """All elements at a path, in document order; an empty array if there are none."""
+    step, _, rest = path.partition("/")
+    children = F.coalesce(element[step], F.array())
+    return F.flatten(F.transform(children, lambda child: every(child, rest))) if rest else children
+
+
+def own_text(element: Column) -> Column:
+    """The untrimmed text directly inside an element at which one of the wanted paths ends."""
+    return F.array_join(element[TEXT_FIELD], "")
+
+
+def literal(element: Column, path: str) -> Column:
+    """The literal reading of a path: the first match, trimmed, and null if missing or empty."""
+    found = first(element, path)
+    text = F.btrim(found if "@" in path else own_text(found), F.lit(WHITE_SPACE))
+    return F.when(text != "", text)
+
+
+def is_unrepeated(element: Column, path: str) -> Column:
+    """Whether each element on a path occurs exactly once."""
+    unrepeated = F.lit(True)
+    for step in path.partition("/@")[0].split("/"):
+        unrepeated &= F.array_size(element[step]).eqNullSafe(1)
+        element = first(element, step)
+    return unrepeated

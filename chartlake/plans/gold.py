@@ -1,0 +1,78 @@
+"""The gold tables as the analyses take them: the current row of each key in the change feeds."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chartlake import model
+from chartlake.functions.values import number
+from chartlake.operators.keyed import latest_per_key
+from chartlake.sources.datasets import read_table
+
+_ITEM_FIELDS = ("id", "code", "name", "date", "status")
+
+
+def current_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_table(spark, data_dir, "observation_feed")
+    return latest_per_key(feed, model.OBSERVATION_KEY, model.FEED_SEQUENCE)
+
+
+def current_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
+    feed = read_table(spark, data_dir, "procedure_feed")
+    return latest_per_key(feed, model.PROCEDURE_KEY, model.FEED_SEQUENCE)
+
+
+def current_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return as_items(current_observations(spark, data_dir), current_procedures(spark, data_dir))
+
+
+def as_items(observations: DataFrame, procedures: DataFrame) -> DataFrame:
+    """Both tables as one, told apart by ``gold_table``; ``obs_id`` becomes ``item_id``, etc."""
+
+    def items(rows: DataFrame, table: str, prefix: str) -> DataFrame:
+        renamed = rows.withColumnsRenamed({f"{prefix}_{f}": f"item_{f}" for f in _ITEM_FIELDS})
+        return renamed.withColumn("gold_table", F.lit(table))
+
+    return items(observations, model.OBSERVATIONS, "obs").unionByName(
+        items(procedures, model.PROCEDURES, "proc"), allowMissingColumns=True
+    )
+
+
+def of_known_patients(rows: DataFrame) -> DataFrame:
+    """The rows that name a patient: first name, last name and date of birth are all there."""
+    return rows.dropna(subset=model.PATIENT)
+
+
+def with_amount(observations: DataFrame) -> DataFrame:
+    """Add ``amount``: the value as a number, null if it is not a plain decimal."""
+    return observations.withColumn("amount", number(F.col("obs_value")))
+
+
+def in_standard_units(observations: DataFrame, unit_rules: DataFrame) -> DataFrame:
+    """Convert ``amount`` and ``obs_unit`` wherever there is a rule for the unit."""
+    ruled = observations.join(unit_rules, F.col("obs_unit") == F.col("from_unit"), "left")
+    converted = F.col("amount") * F.col("factor") + F.col("shift")
+    return ruled.withColumns(
+        {"amount": F.coalesce(converted, "amount"), "obs_unit": F.coalesce("to_unit", "obs_unit")}
+    ).drop(*unit_rules.columns)
+
+
+def has_type(*data_types: str) -> Column:
+    return F.col("data_type").isin(*data_types)
+
+
+def vital_name() -> Column:
+    """Which vital sign an observation is, if it is one and in that sign's standard unit."""
+    return F.coalesce(
+        *[
+            F.when((F.col("obs_code") == code) & (F.col("obs_unit") == unit), name)
+            for name, (code, unit) in model.VITALS.items()
+        ]
+    )
+
+
+def rows_per_table() -> list[Column]:
+    """Aggregates that count ``observation_rows`` and ``procedure_rows`` among items."""
+    return [
+        F.count_if(F.col("gold_table") == model.OBSERVATIONS).alias("observation_rows"),
+        F.count_if(F.col("gold_table") == model.PROCEDURES).alias("procedure_rows"),
+    ]
