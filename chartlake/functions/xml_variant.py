@@ -64,5 +64,12 @@ def occurrences(tree: Column, path: str) -> Column:
     return F.coalesce(F.array_size(repeated(tree, path)), single)
 
 
+def all_subtrees(tree: Column, path: str) -> Column:
+    """All elements at a path, whichever of its steps repeat; an empty array if there are none."""
+    step, _, rest = path.partition("/")
+    children = F.coalesce(repeated(tree, step), F.array_compact(F.array(subtree(tree, step))))
+    return F.flatten(F.transform(children, lambda c: all_subtrees(c, rest))) if rest else children
+
+
 def _get(tree: Column, path: str, data_type: str) -> Column:
     return F.try_variant_get(tree, "$." + path.replace("@", "_").replace("/", "."), data_type)

@@ -15,7 +15,7 @@ from chartlake.documents.paths import SECTION, TOP_SECTIONS
 from chartlake.functions.xml_walk import literal_of
 from chartlake.model import LAB_RESULTS
 from chartlake.operators.voting import evidence, predict_by_votes, words
-from chartlake.plans.gold import has_type, with_amount
+from chartlake.gold import has_type, with_amount
 from chartlake.sources.datasets import read_documents, read_table
 from chartlake.sources.scratch import materialize
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.times import utc_year
 from chartlake.model import PATIENT
 from chartlake.operators.ordered import medians
-from chartlake.plans.gold import (
+from chartlake.gold import (
     current_observations,
     current_procedures,
     of_known_patients,

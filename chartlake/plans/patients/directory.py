@@ -9,7 +9,7 @@ from chartlake.model import ADDRESS, DOCUMENT, OBSERVATIONS, PATIENT
 from chartlake.operators.graph import connected_components
 from chartlake.operators.keyed import join_on
 from chartlake.operators.overlap import common_members
-from chartlake.plans.gold import current_items, of_known_patients
+from chartlake.gold import current_items, of_known_patients
 from chartlake.sources.datasets import read_table
 from chartlake.sources.scratch import materialize
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.functions.times import utc_year
-from chartlake.plans.gold import current_observations, with_amount
+from chartlake.gold import current_observations, with_amount
 from chartlake.sources.scratch import new_folder
 from chartlake.sources.table import publish
 

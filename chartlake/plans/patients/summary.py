@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.times import shifted
 from chartlake.model import FEED_SEQUENCE, MEDICATIONS, PATIENT, VITALS
 from chartlake.operators.keyed import join_on
-from chartlake.plans.gold import (
+from chartlake.gold import (
     current_observations,
     has_type,
     in_standard_units,

@@ -10,7 +10,7 @@ from chartlake.model import LAB_RESULTS, PATIENT
 from chartlake.operators.keyed import join_on
 from chartlake.operators.ordered import max_before, previous, sum_before, with_running
 from chartlake.operators.sessions import session_buckets, span_totals
-from chartlake.plans.gold import (
+from chartlake.gold import (
     current_items,
     current_observations,
     current_procedures,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlake.model import DOCUMENT, OBSERVATION_KEY, PATIENT, TIME_COLUMNS
 from chartlake.operators.keyed import join_on
-from chartlake.plans.gold import current_items, current_observations
+from chartlake.gold import current_items, current_observations
 from chartlake.sources.datasets import read_table
 
 PROFILED_COLUMNS = (

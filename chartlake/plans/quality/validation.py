@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from chartlake.documents import paths
 from chartlake.documents.flatten import with_headers
 from chartlake.documents.parse import parse_documents
-from chartlake.functions.xml_variant import occurrences
+from chartlake.functions.xml_variant import all_subtrees
 from chartlake.sources.datasets import read_documents
 from chartlake.sources.scratch import materialize, new_folder
 from chartlake.sources.table import publish
 
 
 def _rules() -> dict[str, Column]:
-    components = occurrences(F.col("parsed_xml"), paths.BODY_COMPONENTS)
+    components = F.size(all_subtrees(F.col("parsed_xml"), paths.BODY_COMPONENTS))
     first_name, last_name = F.col("patient_first_name"), F.col("patient_last_name")
     return {
         "no_title": F.col("title").isNull(),

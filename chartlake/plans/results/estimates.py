@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.times import utc_year
 from chartlake.model import LAB_RESULTS, PATIENT, VITAL_SIGNS
-from chartlake.plans.gold import (
+from chartlake.gold import (
     as_items,
     current_observations,
     has_type,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlake.model import PATIENT
 from chartlake.operators.graph import ancestors
-from chartlake.plans.gold import current_items, rows_per_table
+from chartlake.gold import current_items, rows_per_table
 from chartlake.sources.datasets import read_table
 
 

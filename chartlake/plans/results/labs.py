@@ -8,7 +8,7 @@ from chartlake.functions.values import NUMBER, matches
 from chartlake.model import LAB_RESULTS, PATIENT, VITAL_SIGNS
 from chartlake.operators.keyed import join_on
 from chartlake.operators.ordered import medians, previous, with_running
-from chartlake.plans.gold import (
+from chartlake.gold import (
     current_observations,
     has_type,
     in_standard_units,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.times import shifted, time_bucket, utc_year
 from chartlake.model import PATIENT
 from chartlake.operators.keyed import join_on
-from chartlake.plans.gold import current_procedures, of_known_patients
+from chartlake.gold import current_procedures, of_known_patients
 
 
 def repeat_rates(procedures: DataFrame, span: timedelta = timedelta(days=30)) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chartlake.functions.times import elapsed, shifted, time_bucket
 from chartlake.model import ALLERGIES, LAB_RESULTS, MEDICATIONS, PATIENT
 from chartlake.operators.keyed import join_on, sharing_keys
-from chartlake.plans.gold import has_type, of_known_patients
+from chartlake.gold import has_type, of_known_patients
 from chartlake.sources.datasets import stream_table
 from chartlake.sources.merged_table import MergedTable
 from chartlake.sources.scratch import materialize_measuring, new_folder
