@@ -26,6 +26,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--full", action="store_true", help="rebuild silver and gold from bronze")
     refresh.add_argument("--compact", action="store_true", help="fold gold's pending batches")
     refresh.add_argument("--write-once", action="store_true", help="ignore overwritten files")
+    refresh.add_argument("--any-shape", action="store_true", help="keep the lossless gold tables")
     refresh.add_argument("--database", help="catalog database in which to show the tables")
     refresh.set_defaults(command=_refresh)
 
@@ -40,7 +41,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
-    lake = Lake(build_session(), arguments.output, on_write=_report)
+    lake = Lake(build_session(), arguments.output, any_shape=arguments.any_shape, on_write=_report)
     lake.ingest(arguments.input, overwrites=not arguments.write_once)
     if arguments.full:
         lake.full_refresh()

@@ -1,15 +1,15 @@
-"""From silver trees to the *flat rows* that the gold tables merge.
+"""From parsed documents to the *flat rows* that the gold tables merge.
 
-Extraction goes by plain reading, so a document's shape decides what is found: only documents with
-two or more body components give rows, observations come only from sections with a single entry,
-and results only from organizers with two or more components. ``plans.extracts.any_shape`` reads
-the rest.
+Under plain reading a document's shape decides what is found: only documents with two or more body
+components give rows, observations come only from sections with a single entry, and results only
+from organizers with two or more components. An ``AnyShapeReader`` lifts these limits.
 
-All kinds of item in a section are gathered into one array and unfolded together, so silver is
+All kinds of item in a section are gathered into one array and unfolded together, so documents are
 scanned once and nothing is shuffled.
 """
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,118 +17,122 @@ from pyspark.sql import functions as F
 from chartlake import model
 from chartlake.documents import paths
 from chartlake.documents.parse import numbered
-from chartlake.functions.times import full_time
-from chartlake.functions.values import clean_zip
-from chartlake.functions.xml_variant import plain, repeated
+from chartlake.documents.readers import SILVER, Reader
+from chartlake.functions.values import clean_zip, gather, record
+
+# The items of a body component as an array of structs of ``data_type`` and ``columns``. Its reader
+# must want the items' code and ``section_code``, which decide whether and as what they count.
+ItemFinder = Callable[[Column, Reader], Column]
 
 # Where a flat row stands in its document. A lab or surgical row follows its twin.
 ROW_POSITION = ("component_no", "item_no")
 
+_SECTION = {name: f"section/{path}" for name, path in paths.SECTION.items()}
+
 
-def header_columns(tree: Column) -> dict[str, Column]:
-    """The document, patient and author columns of a tree."""
-    header = {name: plain(tree, path) for name, path in paths.HEADER.items()}
-    times = {name: full_time(header[name]) for name in header if name in model.TIME_COLUMNS}
-    return {**header, **times, "patient_zip": clean_zip(header["patient_zip"])}
+@cache
+def header_columns(reader: Reader = SILVER) -> tuple[Column, ...]:
+    """The document, patient and author columns of ``parsed_xml``."""
+    finish = {"patient_zip": clean_zip, **dict.fromkeys(model.TIME_COLUMNS, reader.time)}
+    header = reader.values(F.col("parsed_xml"), paths.HEADER)
+    return tuple((finish[n](text) if n in finish else text).alias(n) for n, text in header.items())
 
 
-def with_headers(silver: DataFrame) -> DataFrame:
+def with_headers(silver: DataFrame, reader: Reader = SILVER) -> DataFrame:
     """The parsed documents with their header columns."""
-    tree = F.col("parsed_xml")
-    return silver.where(tree.isNotNull()).withColumns(header_columns(tree))
+    return silver.where("parsed_xml IS NOT NULL").select("*", *header_columns(reader))
 
 
-def body_components(silver: DataFrame) -> DataFrame:
-    """One row per body ``component`` that extraction sees, with header and section columns."""
-    components = repeated(F.col("parsed_xml"), paths.BODY_COMPONENTS)
-    rows = numbered(with_headers(silver), components, "component").drop("parsed_xml")
-    return rows.withColumns(
-        {name: plain(F.col("component"), f"section/{path}") for name, path in paths.SECTION.items()}
-    )
+def body_components(silver: DataFrame, reader: Reader = SILVER) -> DataFrame:
+    """One row per body ``component`` that the reader sees, with header and section columns."""
+    components = reader.members(F.col("parsed_xml"), paths.BODY_COMPONENTS)
+    rows = numbered(with_headers(silver, reader), components, "component").drop("parsed_xml")
+    return rows.withColumns(reader.values(F.col("component"), _SECTION))
 
 
-def flat_observations(silver: DataFrame) -> DataFrame:
+def flat_observations(silver: DataFrame, reader: Reader = SILVER) -> DataFrame:
     """Vital sign, lab, medication and allergy rows, with the other columns of their load."""
-    return _flat_rows(silver, observation_items, "obs_date")
+    return _flat_rows(silver, reader, observation_items, "obs_date")
 
 
-def flat_procedures(silver: DataFrame) -> DataFrame:
+def flat_procedures(silver: DataFrame, reader: Reader = SILVER) -> DataFrame:
     """Procedure rows, with the other columns of their load and the postal code in upper case."""
-    rows = _flat_rows(silver, procedure_items, "proc_date")
-    return rows.withColumn("patient_zip", F.upper("patient_zip"))
+    rows = _flat_rows(silver, reader, procedure_items, "proc_date")
+    return _converted(rows, reader, "patient_zip", F.upper)
 
 
-def _flat_rows(silver: DataFrame, items_of: Callable[[Column], Column], time: str) -> DataFrame:
-    rows = numbered(body_components(silver), items_of(F.col("component")), "item")
+def _flat_rows(silver: DataFrame, reader: Reader, items_of: ItemFinder, time: str) -> DataFrame:
+    rows = numbered(body_components(silver, reader), _component_items(items_of, reader), "item")
     unfolded = rows.select("*", "item.data_type", "item.columns.*").drop("component", "item")
-    return unfolded.withColumn(time, full_time(F.col(time)))
+    return _converted(unfolded, reader, time, reader.time)
+
+
+@cache
+def _component_items(items_of: ItemFinder, reader: Reader) -> Column:
+    """Kept, because building it takes longer than a small refresh spends on its rows."""
+    return items_of(F.col("component"), reader)
+
+
+def _converted(
+    rows: DataFrame, reader: Reader, name: str, convert: Callable[[Column], Column]
+) -> DataFrame:
+    return rows.withColumn(name, convert(F.col(name))) if name in reader.columns else rows
 
 
-def document_items(tree: Column, items_of: Callable[[Column], Column]) -> Column:
+def document_items(tree: Column, items_of: ItemFinder, reader: Reader = SILVER) -> Column:
     """The item columns of all flat rows of a tree as one array, empty if there are none."""
-    components = F.coalesce(repeated(tree, paths.BODY_COMPONENTS), F.array())
-    return F.flatten(F.transform(components, items_of))["columns"]
+    components = reader.members(tree, paths.BODY_COMPONENTS)
+    return gather(components, lambda component: items_of(component, reader))["columns"]
 
 
-def observation_items(component: Column) -> Column:
-    """The observations of a body component, as structs of ``data_type`` and ``columns``."""
+def observation_items(component: Column, reader: Reader) -> Column:
+    """A component's observations. A result is a vital sign, and in a lab section a lab as well."""
     result_types = F.when(
-        _section_code(component).isin(*model.LAB_SECTION_CODES),
+        reader.value(component, _SECTION["section_code"]).isin(*model.LAB_SECTION_CODES),
         F.lit([model.VITAL_SIGNS, model.LAB_RESULTS]),
     ).otherwise(F.lit([model.VITAL_SIGNS]))
-    results = F.transform(
-        repeated(component, "section/entry/organizer/component"),
-        lambda member: _observation(member, "observation", paths.RESULT),
-    )
-    medication, allergy = (
-        F.array(_observation(component, f"section/entry/{item.path}", item))
-        for item in (paths.MEDICATION, paths.ALLERGY)
+    results = gather(
+        reader.members(component, "section/entry/organizer/component"),
+        lambda member: reader.records(member, "observation", paths.RESULT.columns),
     )
+
+    def statements(item: paths.Item) -> Column:
+        found = reader.records(component, f"section/entry/{item.path}", item.columns)
+        names = [name for name in paths.RESULT.columns if name in reader.columns]
+        unit = F.lit(item.fixed_unit)
+        return F.transform(
+            found, lambda row: record({n: unit if n == "obs_unit" else row[n] for n in names})
+        )
+
     return F.concat(
         _typed(results, "obs_code", result_types),
-        _typed(medication, "obs_code", F.lit([model.MEDICATIONS])),
-        _typed(allergy, "obs_code", F.lit([model.ALLERGIES])),
+        _typed(statements(paths.MEDICATION), "obs_code", F.lit([model.MEDICATIONS])),
+        _typed(statements(paths.ALLERGY), "obs_code", F.lit([model.ALLERGIES])),
     )
 
 
-def procedure_items(component: Column) -> Column:
-    """The procedures of a body component, as structs of ``data_type`` and ``columns``."""
+def procedure_items(component: Column, reader: Reader) -> Column:
+    """A component's procedures. A section's only entry is direct, and maybe surgical as well."""
+    columns = paths.PROCEDURE.columns
+    several = gather(
+        reader.members(component, "section/entry"),
+        lambda entry: reader.records(entry, "procedure", columns),
+    )
+    sole = reader.records(component, "section/entry/procedure", columns)
     sole_types = F.when(
-        _section_code(component) == model.SURGICAL_SECTION_CODE,
+        reader.value(component, _SECTION["section_code"]) == model.SURGICAL_SECTION_CODE,
         F.lit([model.DIRECT_PROCEDURE, model.SURGICAL_PROCEDURE]),
     ).otherwise(F.lit([model.DIRECT_PROCEDURE]))
-    sole = F.array(_procedure(component, "section/entry/procedure"))
-    several = F.transform(
-        repeated(component, "section/entry"), lambda entry: _procedure(entry, "procedure")
-    )
-    return F.concat(
-        _typed(sole, "proc_code", sole_types),
+    return F.when(
+        reader.is_repeated(component, "section/entry"),
         _typed(several, "proc_code", F.lit([model.MULTI_ENTRY_PROCEDURE])),
-    )
-
-
-def _section_code(component: Column) -> Column:
-    return plain(component, f"section/{paths.SECTION['section_code']}")
-
-
-def _observation(tree: Column, at: str, item: paths.Item) -> Column:
-    values = {name: plain(tree, f"{at}/{path}") for name, path in item.columns.items()}
-    values.setdefault("obs_unit", F.lit(item.fixed_unit))
-    return F.struct(*[values[name].alias(name) for name in paths.RESULT.columns])
-
-
-def _procedure(tree: Column, at: str) -> Column:
-    columns = paths.PROCEDURE.columns
-    return F.struct(*[plain(tree, f"{at}/{path}").alias(name) for name, path in columns.items()])
+    ).otherwise(_typed(sole, "proc_code", sole_types))
 
 
 def _typed(items: Column, code: str, data_types: Column) -> Column:
     """Each item that has a code, once under each of the data types."""
 
     def under_each_type(item: Column) -> Column:
-        return F.transform(
-            data_types, lambda name: F.struct(name.alias("data_type"), item.alias("columns"))
-        )
+        return F.transform(data_types, lambda name: record({"data_type": name, "columns": item}))
 
-    coded = F.filter(F.coalesce(items, F.array()), lambda item: item[code].isNotNull())
-    return F.flatten(F.transform(coded, under_each_type))
+    return gather(F.filter(items, lambda item: item[code].isNotNull()), under_each_type)

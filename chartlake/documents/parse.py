@@ -1,14 +1,14 @@
-"""Three ways from bronze text to something readable. All work on batches and streams alike."""
+"""From bronze text to something readable. Everything here works on batches and streams alike."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.documents.paths import TOP_SECTIONS
 from chartlake.functions.values import once
-from chartlake.functions.xml_literal import every, literal_tree
-from chartlake.functions.xml_variant import CORRUPT_RECORD, is_corrupt, xml_tree
+from chartlake.functions.xml_struct import every, literal_tree
+from chartlake.functions.xml_variant import CORRUPT_RECORD, is_corrupt, variant_tree
 from chartlake.functions.xml_walk import Visitor, visit
 
 
@@ -17,21 +17,24 @@ def check_documents(bronze: DataFrame) -> DataFrame:
     return bronze.withColumn("corrupt", once(is_corrupt(F.col("value"))))
 
 
-def parse_documents(bronze: DataFrame) -> DataFrame:
+def parse_documents(
+    bronze: DataFrame, tree_of: Callable[[Column], Column] = variant_tree
+) -> DataFrame:
     """Silver rows: the text becomes the tree ``parsed_xml``, or else ``_corrupt_record``.
 
     A load without text gets neither. Bronze's load time is kept as ``bz_load_datetime``.
     """
-    text, corrupt = F.col("value"), F.col("corrupt")
+    text = F.col("value")
+    parsed = bronze.withColumn("parsed_xml", once(tree_of(text)))
     return (
-        check_documents(bronze.withColumnRenamed("load_datetime", "bz_load_datetime"))
-        .select(
-            "*",
-            once(F.when(~corrupt, xml_tree(text))).alias("parsed_xml"),
-            F.when(corrupt, text).alias(CORRUPT_RECORD),
-            F.current_timestamp().alias("load_datetime"),
+        parsed.withColumnRenamed("load_datetime", "bz_load_datetime")
+        .withColumns(
+            {
+                CORRUPT_RECORD: F.when(F.col("parsed_xml").isNull(), text),
+                "load_datetime": F.current_timestamp(),
+            }
         )
-        .drop("value", "corrupt")
+        .drop("value")
     )
 
 
@@ -46,10 +49,8 @@ def silver_state() -> Column:
 
 def literal_documents(bronze: DataFrame, paths: Iterable[str]) -> DataFrame:
     """The parsable loads, with the text replaced by a ``document`` that holds the given paths."""
-    parsed = bronze.where(F.col("value").isNotNull()).withColumn(
-        "document", once(literal_tree(F.col("value"), paths))
-    )
-    return parsed.where(F.col("document")[CORRUPT_RECORD].isNull()).drop("value")
+    parsed = bronze.withColumn("document", once(literal_tree(F.col("value"), paths)))
+    return parsed.where(F.col("document").isNotNull()).drop("value")
 
 
 def literal_sections(documents: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Where the HL7 CDA standard puts each column in a document."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 PATIENT_ROLE = "recordTarget/patientRole"
@@ -102,3 +103,15 @@ PROCEDURE = Item(
     },
 )
 ITEMS = (RESULT, MEDICATION, ALLERGY, PROCEDURE)
+
+
+def of_columns(columns: Collection[str]) -> list[str]:
+    """The paths below the root element from which these columns are read."""
+    places = {"": HEADER, f"{TOP_SECTIONS}/": SECTION}
+    places |= {f"{TOP_SECTIONS}/entry/{item.path}/": item.columns for item in ITEMS}
+    return [
+        place + path
+        for place, paths in places.items()
+        for column, path in paths.items()
+        if column in columns
+    ]

@@ -1,4 +1,6 @@
-"""Small expressions over text values and file paths."""
+"""Small expressions over text values, file paths and arrays."""
+
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +34,16 @@ def fingerprint(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def record(fields: Mapping[str, Column]) -> Column:
+    """A struct with the given fields."""
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def gather(elements: Column, find: Callable[[Column], Column]) -> Column:
+    """The arrays that ``find`` gives for each element, joined into one; empty without elements."""
+    return F.flatten(F.transform(F.coalesce(elements, F.array()), find))
+
+
 def once(value: Column) -> Column:
     """Evaluate an expensive expression once per row; use it as a whole column of a ``select``.
 

@@ -12,30 +12,36 @@ from pyspark.sql import functions as F
 CORRUPT_RECORD = "_corrupt_record"
 PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
 
-# Comments and processing instructions; group 1 is a CDATA section, which may merely quote them.
-# One that follows "]" stays, because closing the gap could spell the forbidden "]]>".
-_REMARKS = r"(?s)(<!\[CDATA\[.*?]]>|]<!--.*?-->|]<\?.*?\?>|<\?xml\s.*?\?>)|<!--.*?-->|<\?.*?\?>"
-
-
-def corrupt_text(text: Column) -> Column:
-    """The text itself if it is not well-formed XML, else null."""
-    return F.from_xml(text, f"{CORRUPT_RECORD} string", PERMISSIVE)[CORRUPT_RECORD]
+_REMARK = r"<!--.*?-->|<\?.*?\?>"
+# What looks like a remark but has to stay: a CDATA section, which may merely quote one; the XML
+# declaration; and a remark after "]", since closing the gap could spell the forbidden "]]>".
+_NO_REMARK = rf"<!\[CDATA\[.*?]]>|<\?xml\s.*?\?>|(?<=])(?:{_REMARK})"
 
 
 def is_corrupt(text: Column) -> Column:
     """Whether there is a text and it is not well-formed XML."""
-    return corrupt_text(text).isNotNull()
+    return F.from_xml(text, f"{CORRUPT_RECORD} string", PERMISSIVE)[CORRUPT_RECORD].isNotNull()
+
+
+def variant_tree(text: Column) -> Column:
+    """A whole document as a VARIANT; null if the text is null or corrupt.
 
+    The VARIANT parser fails the job on corrupt text in every mode, hence the check. It is called
+    inside a lambda because Spark 4.1 cannot compile it, and would otherwise try to in every task.
+    """
+    well_formed = F.when(~is_corrupt(text), F.array(without_remarks(text)))
+    return F.transform(well_formed, lambda xml: F.from_xml(xml, "variant"))[0]
 
-def xml_tree(text: Column) -> Column:
-    """Well-formed XML as a VARIANT. Corrupt text fails the job, so check it first."""
-    return F.from_xml(_without_remarks(text), "variant")
 
+def without_remarks(text: Column) -> Column:
+    """Drop comments and processing instructions, as a VARIANT loses the text that follows one.
 
-def _without_remarks(text: Column) -> Column:
-    """Drop comments, since the VARIANT parser loses whatever follows one inside a text."""
-    stripped = F.regexp_replace(text, _REMARKS, "$1")
-    return F.when(text.contains("<!DOCTYPE"), text).otherwise(stripped)
+    A corrupt text is left as it is, since its fault may lie in a remark.
+    """
+    has_remarks = text.contains("<!--") | F.ltrim(text, F.lit("<")).contains("<?")
+    stripped = F.regexp_replace(text, f"(?s)(?=<[!?])(?:({_NO_REMARK})|{_REMARK})", "$1")
+    is_safe = ~text.contains("<!DOCTYPE") & ~is_corrupt(text)
+    return F.when(has_remarks & is_safe, stripped).otherwise(text)
 
 
 def plain(tree: Column, path: str) -> Column:
@@ -53,17 +59,16 @@ def repeated(tree: Column, path: str) -> Column:
     return _get(tree, path, "array<variant>")
 
 
+def is_repeated(tree: Column, path: str) -> Column:
+    """Whether a path ends at two or more elements."""
+    return _get(tree, path, "array<struct<>>").isNotNull()
+
+
 def is_structured(tree: Column, path: str) -> Column:
     """Whether a path ends at a single element that has attributes or children."""
     return _get(tree, path, "struct<>").isNotNull()
 
 
-def occurrences(tree: Column, path: str) -> Column:
-    """How many elements there are at the end of a path that passes through no repeated one."""
-    single = subtree(tree, path).isNotNull().cast("int")
-    return F.coalesce(F.array_size(repeated(tree, path)), single)
-
-
 def all_subtrees(tree: Column, path: str) -> Column:
     """All elements at a path, whichever of its steps repeat; an empty array if there are none."""
     step, _, rest = path.partition("/")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from chartlake.functions.xml_literal import WHITE_SPACE
+from chartlake.functions.xml_struct import WHITE_SPACE
 
 Visitor = Callable[[Element], Iterable[tuple]]
 
@@ -68,7 +68,7 @@ def attribute_names(element: Element) -> list[str]:
 
 
 def literal_of(element: Element, path: str) -> str | None:
-    """The literal reading of a path, as ``xml_literal.literal`` gives it for a column."""
+    """The literal reading of a path, as ``xml_struct.literal`` gives it for a column."""
     steps, _, attribute = path.partition("@")
     for step in filter(None, steps.split("/")):
         element = element.find(step)

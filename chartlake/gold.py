@@ -1,4 +1,6 @@
-"""The gold tables as the analyses take them: the current row of each key in the change feeds."""
+"""The gold tables that the change feeds amount to, and the terms in which analyses read them."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,21 +9,41 @@ from chartlake import model
 from chartlake.functions.values import number
 from chartlake.operators.keyed import latest_per_key
 from chartlake.sources.datasets import read_table
+from chartlake.sources.merged_table import KeyedTable
+
+GOLD = {"quality": "gold"}
 
 _ITEM_FIELDS = ("id", "code", "name", "date", "status")
 
 
+def observation_table(spark: SparkSession, root: str, stamps: Sequence[str] = ()) -> KeyedTable:
+    """The stored table below ``root`` into which observation changes are merged."""
+    path, key = f"{root}/{model.OBSERVATIONS}", model.OBSERVATION_KEY
+    comment = "The newest change of each observation"
+    return KeyedTable(spark, path, key, model.FEED_SEQUENCE, stamps, comment=comment, tags=GOLD)
+
+
+def procedure_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The stored table below ``root`` into which procedure changes are merged."""
+    path, key = f"{root}/{model.PROCEDURES}", model.PROCEDURE_KEY
+    comment = "The newest change of each procedure"
+    return KeyedTable(spark, path, key, model.FEED_SEQUENCE, comment=comment, tags=GOLD)
+
+
 def current_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest row of each key in the observation feed."""
     feed = read_table(spark, data_dir, "observation_feed")
     return latest_per_key(feed, model.OBSERVATION_KEY, model.FEED_SEQUENCE)
 
 
 def current_procedures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest row of each key in the procedure feed."""
     feed = read_table(spark, data_dir, "procedure_feed")
     return latest_per_key(feed, model.PROCEDURE_KEY, model.FEED_SEQUENCE)
 
 
 def current_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current rows of both feeds, ``as_items``."""
     return as_items(current_observations(spark, data_dir), current_procedures(spark, data_dir))
 
 

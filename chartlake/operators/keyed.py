@@ -1,36 +1,42 @@
 """Operators over rows with a key, in which null is a value like any other."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 # At eight bytes a key, this many still make a small broadcast.
 BROADCAST_KEYS = 5_000_000
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], sequence: Sequence[str]) -> DataFrame:
-    """The row with the greatest ``sequence`` of each key.
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], sequence: Sequence[str], then_least: Sequence[str] = ()
+) -> DataFrame:
+    """The row with the greatest ``sequence`` of each key; ``then_least`` settles remaining ties.
 
     Spark applies a rank limit within each task before the shuffle, so a hot key sends one row per
     task. Unlike ``max_by`` over a struct, this also lets unused columns be pruned from the scan.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(name) for name in sequence])
-    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+    best_first = Window.partitionBy(*keys).orderBy(*map(F.desc, sequence), *then_least)
+    ranked = rows.withColumn("_rank", F.row_number().over(best_first))
     return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def join_on(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join in which null keys match; the keys come out once.
+    """An inner, left or full join in which null keys match; the keys come out once.
 
     The null-safe condition gives both sides a shuffle of their own, even if ``other`` was just
     grouped by the keys. That is the form in which adaptive execution splits a hot key.
     """
     renamed = {key: f"_other_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
-    return rows.join(other.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+    joined = rows.join(other.withColumnsRenamed(renamed), equal, how)
+    if how == "full":
+        joined = joined.withColumns({key: F.coalesce(key, name) for key, name in renamed.items()})
+    return joined.drop(*renamed.values())
 
 
 def sharing_keys(
@@ -47,23 +53,32 @@ def sharing_keys(
     return rows.join(hashes, key_hash == F.col("_key_hash"), how)
 
 
-def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The change images that turn one version of a keyed table into another."""
-    row = F.struct(*[name for name in new.columns if name not in keys])
-    sides = old.select(*keys, row.alias("before")).unionByName(
-        new.select(*keys, row.alias("after")), allowMissingColumns=True
-    )
-    pairs = sides.groupBy(*keys).agg(
-        *[F.any_value(side, True).alias(side) for side in ("before", "after")]
+def change_feed(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], ignored: Collection[str] = ()
+) -> DataFrame:
+    """The change images that turn one version of a table with one row per key into another.
+
+    A row that differs only in the ``ignored`` columns, such as a time of processing, is unchanged.
+    """
+    others = [field for field in new.schema if field.name not in keys]
+
+    def compared(side: str) -> Column:
+        # VARIANTs cannot be compared, but their JSON text is canonical.
+        wanted = [(F.col(side)[f.name], f.dataType) for f in others if f.name not in ignored]
+        return F.struct(*[F.to_json(v) if kind == VariantType() else v for v, kind in wanted])
+
+    row = F.struct(*[field.name for field in others])
+    pairs = join_on(
+        old.select(*keys, row.alias("before")), new.select(*keys, row.alias("after")), keys, "full"
     )
-    return change_images(pairs).select("change_type", *new.columns)
+    differs = F.isnull("before") | F.isnull("after") | (compared("before") != compared("after"))
+    return change_images(pairs.where(differs)).select("change_type", *new.columns)
 
 
 def change_images(pairs: DataFrame) -> DataFrame:
     """Unfold the structs ``before`` and ``after``, null for an absent row, into change images.
 
-    A pair gives an ``insert``, a ``delete``, an ``update_preimage`` with an ``update_postimage``,
-    or nothing if both sides are equal.
+    A pair gives an ``insert``, a ``delete``, or an ``update_preimage`` and ``update_postimage``.
     """
     before, after = F.col("before"), F.col("after")
     images = (
@@ -71,8 +86,8 @@ def change_images(pairs: DataFrame) -> DataFrame:
         .when(after.isNull(), F.array(_image("delete", before)))
         .otherwise(F.array(_image("update_preimage", before), _image("update_postimage", after)))
     )
-    changed = pairs.where(~before.eqNullSafe(after)).select("*", F.inline(images))
-    return changed.select("*", "_image.*").drop("before", "after", "_image")
+    unfolded = pairs.select("*", F.inline(images))
+    return unfolded.select("*", "_image.*").drop("before", "after", "_image")
 
 
 def _image(change_type: str, row: Column) -> Column:

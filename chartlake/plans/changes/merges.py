@@ -5,11 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake.gold import observation_table, procedure_table
 from chartlake.operators.keyed import merge_outcomes
 from chartlake.sources.datasets import read_table
 from chartlake.sources.merged_table import KeyedTable
 from chartlake.sources.scratch import new_folder
-from chartlake.streaming.upserts import observation_table, procedure_table
 
 
 def merge_backlog(table: KeyedTable, backlog: DataFrame) -> DataFrame:
@@ -52,4 +52,4 @@ def observation_change_feed(
     table.append(synced)
     synced_version = table.version()
     table.append(later)
-    return table.changes(synced_version, table.version())
+    return table.changes(synced_version, table.version(), table.keys)

@@ -7,7 +7,7 @@ from chartlake import model
 from chartlake.documents import paths
 from chartlake.documents.parse import literal_documents, literal_sections, numbered
 from chartlake.functions.times import any_precision_time, has_zone, time_precision
-from chartlake.functions.xml_literal import every, literal, under
+from chartlake.functions.xml_struct import every, literal, under
 from chartlake.sources.datasets import read_documents
 
 ID_EXTENSION = "id/@extension"

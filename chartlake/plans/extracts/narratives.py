@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartlake.documents.parse import visit_documents
 from chartlake.documents.paths import TOP_SECTIONS
-from chartlake.functions.xml_literal import WHITE_SPACE
+from chartlake.functions.xml_struct import WHITE_SPACE
 from chartlake.functions.xml_walk import literal_of
 from chartlake.sources.datasets import read_documents
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.documents.parse import parse_documents
-from chartlake.functions.xml_variant import plain
+from chartlake.functions.xml_struct import plain, plain_tree
 from chartlake.model import LOAD_SEQUENCE
 from chartlake.operators.graph import find_roots
 from chartlake.operators.keyed import latest_per_key
@@ -14,19 +14,23 @@ from chartlake.sources.scratch import materialize
 # The relationship type by which a document replaces its parent, rather than adding to it.
 REPLACES = "RPLC"
 
+_ID = "id/@root"
+_RELATION = "relatedDocument/@typeCode"
+_PARENT_ID = "relatedDocument/parentDocument/id/@root"
 
-def replacement_chains(silver: DataFrame) -> DataFrame:
+
+def replacement_chains(bronze: DataFrame) -> DataFrame:
     """Per document id: its parent, the original at the end of the chain, and if it is superseded.
 
     A document's newest load speaks for it. A parent that was never received does not count, and a
     chain that runs into a cycle has no original.
     """
     tree = F.col("parsed_xml")
-    replaces = plain(tree, "relatedDocument/@typeCode") == REPLACES
-    loads = silver.select(
+    parsed = parse_documents(bronze, lambda text: plain_tree(text, [_ID, _RELATION, _PARENT_ID]))
+    loads = parsed.select(
         *LOAD_SEQUENCE,
-        plain(tree, "id/@root").alias("node"),
-        F.when(replaces, plain(tree, "relatedDocument/parentDocument/id/@root")).alias("parent"),
+        plain(tree, _ID).alias("node"),
+        F.when(plain(tree, _RELATION) == REPLACES, plain(tree, _PARENT_ID)).alias("parent"),
     )
     documents = materialize(latest_per_key(loads.dropna(subset="node"), ["node"], LOAD_SEQUENCE))
     node, parent = F.col("node"), F.col("parent")
@@ -52,4 +56,4 @@ def replacement_chains(silver: DataFrame) -> DataFrame:
 
 def document_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every document back to its original, and flag those that were replaced since."""
-    return replacement_chains(parse_documents(read_documents(spark, data_dir)))
+    return replacement_chains(read_documents(spark, data_dir))

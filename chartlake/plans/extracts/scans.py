@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chartlake.documents.parse import literal_documents
 from chartlake.functions.values import matches
-from chartlake.functions.xml_literal import WHITE_SPACE, every, literal, own_text, under
+from chartlake.functions.xml_struct import WHITE_SPACE, every, literal, own_text, under
 from chartlake.sources.datasets import read_documents
 from chartlake.sources.scratch import new_folder
 from chartlake.sources.table import publish

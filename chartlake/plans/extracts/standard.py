@@ -10,14 +10,15 @@ from chartlake.documents.flatten import (
     flat_procedures,
     with_headers,
 )
-from chartlake.documents.parse import parse_documents
-from chartlake.functions.xml_variant import occurrences, subtree
+from chartlake.documents.readers import PlainReader
+from chartlake.functions.xml_struct import reach
 from chartlake.sources.datasets import read_documents
 
 
-def header_list(silver: DataFrame) -> DataFrame:
-    """One row per parsed document, with the postal code as each gold table would hold it."""
-    return with_headers(silver).select(
+def header_list(bronze: DataFrame) -> DataFrame:
+    """One row per parsable load, with the postal code as each gold table would hold it."""
+    reader = PlainReader(model.HEADER_COLUMNS)
+    return with_headers(reader.parse(bronze), reader).select(
         "load_id",
         "file_name",
         "file_modification_time",
@@ -26,37 +27,49 @@ def header_list(silver: DataFrame) -> DataFrame:
     )
 
 
-def section_list(silver: DataFrame) -> DataFrame:
+def section_list(bronze: DataFrame) -> DataFrame:
     """One row per body component that has a section, with the number of its entries."""
-    component = F.col("component")
-    sections = body_components(silver).where(subtree(component, "section").isNotNull())
-    return sections.select(
+    # The parser keeps entries only if something in them is wanted; proc_class costs least.
+    reader = PlainReader(("title", "author_org", *model.SECTION_COLUMNS, "proc_class"))
+    components = body_components(reader.parse(bronze), reader)
+    entries = F.array_size(reach(F.col("component"), "section/entry"))
+    return components.where(F.col("component.section").isNotNull()).select(
         "load_id",
         F.col("component_no").alias("section_no"),
         "title",
         "author_org",
         *model.SECTION_COLUMNS,
-        occurrences(component, "section/entry").alias("entries"),
+        F.coalesce(entries, F.lit(0)).alias("entries"),
     )
 
 
+def observation_list(bronze: DataFrame) -> DataFrame:
+    """The flat observation rows of every load."""
+    reader = PlainReader(model.OBSERVATION_COLUMNS)
+    return flat_observations(reader.parse(bronze), reader).select("load_id", *reader.columns)
+
+
+def procedure_list(bronze: DataFrame) -> DataFrame:
+    """The flat procedure rows of every load."""
+    reader = PlainReader(model.PROCEDURE_COLUMNS)
+    return flat_procedures(reader.parse(bronze), reader).select("load_id", *reader.columns)
+
+
 def document_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient and author of every parsable load, whether or not it has anything for gold."""
-    return header_list(parse_documents(read_documents(spark, data_dir)))
+    return header_list(read_documents(spark, data_dir))
 
 
 def document_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sections that the standard extraction looks into."""
-    return section_list(parse_documents(read_documents(spark, data_dir)))
+    return section_list(read_documents(spark, data_dir))
 
 
 def observation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observation rows of all document versions before any merge, for backfills."""
-    rows = flat_observations(parse_documents(read_documents(spark, data_dir)))
-    return rows.select("load_id", *model.OBSERVATION_COLUMNS)
+    return observation_list(read_documents(spark, data_dir))
 
 
 def procedure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The procedure rows of all document versions before any merge, for backfills."""
-    rows = flat_procedures(parse_documents(read_documents(spark, data_dir)))
-    return rows.select("load_id", *model.PROCEDURE_COLUMNS)
+    return procedure_list(read_documents(spark, data_dir))

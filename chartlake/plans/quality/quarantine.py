@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chartlake.documents import paths
 from chartlake.documents.flatten import document_items, observation_items, procedure_items
 from chartlake.documents.parse import check_documents, parse_documents
-from chartlake.functions.xml_literal import WHITE_SPACE
+from chartlake.functions.xml_struct import WHITE_SPACE
 from chartlake.functions.xml_variant import CORRUPT_RECORD, plain
 from chartlake.model import LOAD_SEQUENCE
 from chartlake.operators.keyed import join_on

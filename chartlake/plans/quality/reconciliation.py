@@ -1,7 +1,5 @@
 """Per sender, where loads and clinical items are lost between bronze and gold."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,10 @@ from chartlake.documents.flatten import (
     observation_items,
     procedure_items,
 )
-from chartlake.documents.parse import literal_documents, parse_documents, silver_state
-from chartlake.functions.values import sender
-from chartlake.functions.xml_literal import every, is_unrepeated, literal, under
+from chartlake.documents.parse import literal_documents, silver_state
+from chartlake.documents.readers import PlainReader
+from chartlake.functions.values import gather, sender
+from chartlake.functions.xml_struct import every, is_unrepeated, literal, under
 from chartlake.model import DOCUMENT, LOAD_SEQUENCE
 from chartlake.operators.keyed import join_on, latest_per_key
 from chartlake.sources.datasets import read_documents
@@ -29,18 +28,18 @@ FATES = (
 )
 
 
-def reconcile_layers(silver: DataFrame) -> DataFrame:
+def reconcile_layers(bronze: DataFrame) -> DataFrame:
     """Per sender: loads by state, flat rows, and the gold keys that its loads win."""
+    reader = PlainReader((*DOCUMENT, "section_code", "obs_code", "obs_id", "proc_code", "proc_id"))
     tree = F.col("parsed_xml")
-    header = header_columns(tree)
     loads = materialize(
-        silver.select(
+        reader.parse(bronze).select(
             sender(F.col("file_path")).alias("sender"),
             silver_state().alias("state"),
             *LOAD_SEQUENCE,
-            *[header[name].alias(name) for name in DOCUMENT],
-            document_items(tree, observation_items)["obs_id"].alias("observation_ids"),
-            document_items(tree, procedure_items)["proc_id"].alias("procedure_ids"),
+            *header_columns(reader),
+            document_items(tree, observation_items, reader)["obs_id"].alias("observation_ids"),
+            document_items(tree, procedure_items, reader)["proc_id"].alias("procedure_ids"),
         )
     )
     state = F.col("state")
@@ -115,22 +114,18 @@ def _entry_items(entry: Column) -> Column:
     def results(organizer: Column) -> Column:
         reachable, alone = is_unrepeated(entry, "organizer"), is_unrepeated(organizer, "component")
         members = every(organizer, "component")
-        return _gather(members, lambda member: items_in(member, paths.RESULT, reachable, alone))
+        return gather(members, lambda member: items_in(member, paths.RESULT, reachable, alone))
 
     direct = (paths.MEDICATION, paths.ALLERGY, paths.PROCEDURE)
     return F.concat(
-        _gather(every(entry, "organizer"), results),
+        gather(every(entry, "organizer"), results),
         *[items_in(entry, item, F.lit(True), F.lit(False)) for item in direct],
     )
 
 
-def _gather(elements: Column, find: Callable[[Column], Column]) -> Column:
-    return F.flatten(F.transform(elements, find))
-
-
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A balance sheet per sender, from its loads in bronze to its rows in gold."""
-    return reconcile_layers(parse_documents(read_documents(spark, data_dir)))
+    return reconcile_layers(read_documents(spark, data_dir))
 
 
 def extraction_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

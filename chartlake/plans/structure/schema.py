@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from chartlake.documents.parse import check_documents, visit_documents
 from chartlake.functions.values import matches, once
-from chartlake.functions.xml_literal import TEXT_FIELD, WHITE_SPACE, field_name
+from chartlake.functions.xml_struct import TEXT_FIELD, WHITE_SPACE, field_name
 from chartlake.functions.xml_walk import attribute_names, descendants
 from chartlake.sources.datasets import read_documents
 from chartlake.sources.scratch import new_folder

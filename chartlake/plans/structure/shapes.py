@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from chartlake.documents.parse import literal_documents, parse_documents, visit_documents
 from chartlake.documents.paths import BODY_COMPONENTS, HEADER, PATIENT_ROLE, SECTION, TOP_SECTIONS
 from chartlake.functions.values import sender
-from chartlake.functions.xml_literal import every, literal, under
-from chartlake.functions.xml_variant import is_structured, plain, repeated, subtree
+from chartlake.functions.xml_struct import every, literal, under
+from chartlake.functions.xml_variant import is_repeated, is_structured, plain, subtree
 from chartlake.functions.xml_walk import literal_of
 from chartlake.model import LOAD_SEQUENCE
 from chartlake.operators.keyed import join_on, latest_per_key
@@ -35,10 +35,10 @@ def shape(tree: Column, path: str) -> Column:
     """The shape of the element at a path; only a ``scalar`` has a clean plain reading."""
     steps = path.split("/")
     above = ["/".join(steps[:length]) for length in range(1, len(steps))]
-    blocked = reduce(operator.or_, [repeated(tree, p).isNotNull() for p in above], F.lit(False))
+    blocked = reduce(operator.or_, [is_repeated(tree, p) for p in above], F.lit(False))
     return (
         F.when(blocked, "unreachable")
-        .when(repeated(tree, path).isNotNull(), "array")
+        .when(is_repeated(tree, path), "array")
         .when(subtree(tree, path).isNull(), "absent")
         .when(subtree(tree, f"{path}/@nullFlavor").isNotNull(), "null_flavor")
         .when(is_structured(tree, path), "object")

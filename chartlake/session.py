@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Clinical text compresses about tenfold, so a small stretch of a file is worth a task.
     "spark.sql.files.openCostInBytes": "256k",
+    # The JVM never compiles a method larger than this, and flattening would generate some.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -24,6 +26,11 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; master and resources come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every column doubles the time to build a wide plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName("chartlake")
     return configure(builder.config(map={**defaults, **(settings or {})}).getOrCreate())

@@ -5,7 +5,9 @@ notices files that were overwritten in place. It lists and reads in tasks, so no
 holds the list of all files, and only new versions are opened.
 """
 
+import math
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from itertools import batched
 from urllib.parse import quote
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.sources.files import Location
+from chartlake.sources.scratch import materialize_measuring
 
 INPUT_PATH_SETTING = "spark.chartlake.inputPath"
 FILE_VERSION = ("rel_path", "file_modification_time")
@@ -32,7 +35,10 @@ FILE_METADATA = (
 _SHARED_LEVELS = 2
 _ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 256
-_ENTRY = "rel_path string, is_folder boolean, modified_micros bigint"
+# Reading a small file is mostly waiting for the storage, so each task has several under way.
+_READS_PER_TASK = 8
+_BYTES_PER_TASK = 512 * 2**20
+_ENTRY = "rel_path string, is_folder boolean, modified_micros bigint, size bigint"
 _CONTENT = "rel_path string, modified_micros bigint, content binary"
 
 
@@ -65,7 +71,9 @@ def unloaded_files(
     files = _list_files(spark, root).withColumn("file_modification_time", modified)
     if loaded is not None:
         files = files.join(loaded.select(*FILE_VERSION), list(FILE_VERSION), "left_anti")
-    wanted = _deal_out(files.select("rel_path", "modified_micros"))
+    pending, total = materialize_measuring(files, size=F.sum("size"))
+    tasks = math.ceil((total["size"] or 0) / _BYTES_PER_TASK)
+    wanted = _deal_out(pending.select("rel_path", "modified_micros"), tasks)
     size = F.octet_length("content").cast("bigint")
     contents = wanted.mapInArrow(partial(_read, root), _CONTENT).withColumns(
         {
@@ -99,9 +107,10 @@ def _list_files(spark: SparkSession, root: str) -> DataFrame:
     return entries.mapInArrow(partial(_open_folders, root, True), _ENTRY)
 
 
-def _deal_out(entries: DataFrame) -> DataFrame:
-    """Spread paths over a fixed number of tasks; by their bytes alone they would share one."""
-    return entries.repartition(entries.sparkSession.sparkContext.defaultParallelism, "rel_path")
+def _deal_out(entries: DataFrame, tasks: int = 1) -> DataFrame:
+    """Spread paths over all cores, or more tasks; by their own bytes they would share one task."""
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    return entries.repartition(max(tasks, cores), "rel_path")
 
 
 def _open_folders(
@@ -119,6 +128,7 @@ def _open_folders(
                     "rel_path": info.path[len(base) + 1 :],
                     "is_folder": is_folder,
                     "modified_micros": _modified_micros(info),
+                    "size": info.size or 0,
                 }
 
     given = (entry for batch in batches for entry in batch.to_pylist())
@@ -141,9 +151,11 @@ def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         unchanged = _modified_micros(files.get_file_info(path)) == entry["modified_micros"]
         return {**entry, "content": content} if unchanged else None
 
-    read = (with_content(entry) for batch in batches for entry in batch.to_pylist())
-    for chunk in batched(filter(None, read), _FILES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(chunk)
+    entries = (entry for batch in batches for entry in batch.to_pylist())
+    with ThreadPoolExecutor(_READS_PER_TASK) as readers:
+        for chunk in batched(entries, _FILES_PER_BATCH):
+            if read := list(filter(None, readers.map(with_content, chunk))):
+                yield pa.RecordBatch.from_pylist(read)
 
 
 def _file_system(root: str) -> tuple[fs.FileSystem, str]:

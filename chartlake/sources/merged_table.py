@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.operators.keyed import BROADCAST_KEYS, change_feed, latest_per_key, sharing_keys
-from chartlake.sources.table import Table, Transform
+from chartlake.operators.keyed import BROADCAST_KEYS, latest_per_key, sharing_keys
+from chartlake.sources.table import Commit, Table, Transform
 
 
 class MergedTable(Table):
@@ -65,21 +65,19 @@ class MergedTable(Table):
         added = {commit.version: commit.new_rows for commit in commits if commit.new_rows}
         return self._scan(self._existing(until), list(added)), sum(added.values())
 
-    def touched(self, after: int, until: int) -> tuple[DataFrame, DataFrame]:
-        """Both versions of the table, less rows whose key no batch in between has touched."""
-        old, new = self.commit(after), self._existing(until)
-        if old.base_rows == 0:
-            return self._scan(new, []), self.read(until)
-        if new.replaced_at > after:
-            return self.read(after), self.read(until)
-        batches, count = self.batches(after, until)
+    def _touched(self, old: Commit, new: Commit) -> tuple[DataFrame, DataFrame]:
+        batches, count = self.batches(old.version, new.version)
         before = sharing_keys(self._scan(old), batches, self.keys, count)
         before = self._merge(before) if old.appended_rows else before
         return before, self._merge(before.unionByName(batches))
 
 
 class KeyedTable(MergedTable):
-    """One row per key, in which the greatest ``sequence`` wins whole (a type 1 dimension)."""
+    """One row per key, in which the greatest ``sequence`` wins whole (a type 1 dimension).
+
+    ``stamps`` are columns that hold the time of processing. Of two copies of a row the one that
+    was processed first stays, so a repeated delivery changes nothing at all.
+    """
 
     def __init__(
         self,
@@ -87,11 +85,13 @@ class KeyedTable(MergedTable):
         path: str,
         keys: Sequence[str],
         sequence: Sequence[str],
+        stamps: Sequence[str] = (),
         **description,
     ):
-        newest = partial(latest_per_key, keys=keys, sequence=sequence)
+        newest = partial(latest_per_key, keys=keys, sequence=sequence, then_least=stamps)
         super().__init__(spark, path, keys, newest, **description)
         self.sequence = tuple(sequence)
+        self.stamps = tuple(stamps)
 
     def append(
         self, rows: DataFrame, batch_id: int | None = None, source_version: int | None = None
@@ -100,7 +100,3 @@ class KeyedTable(MergedTable):
         name = self.sequence[0]
         required = F.coalesce(name, F.raise_error(F.lit(f"cannot merge a row with null {name}")))
         super().append(rows.withColumn(name, required), batch_id, source_version)
-
-    def changes(self, after: int, until: int) -> DataFrame:
-        """The change feed that turns one version of the table into a later one."""
-        return change_feed(*self.touched(after, until), self.keys)

@@ -11,7 +11,7 @@ at a time. Published files are never changed, so every earlier version stays rea
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
@@ -19,10 +19,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartlake.operators.keyed import change_feed
 from chartlake.sources.files import Location
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# A table names at most this many files as replaced; beyond that it is rewritten whole.
+MAX_RETIRED_FILES = 10_000
+
 _APPENDED = "appended"
 _REWRITTEN = "rewritten"
 _COMMIT_FILE = "_commit.json"
@@ -105,6 +109,21 @@ class Table:
         version = F.regexp_extract("_metadata.file_path", rf"(\d+)/{_APPENDED}/[^/]*$", 1)
         return rows.where(version > f"{after:010d}") if after else rows
 
+    def touched(self, after: int, until: int) -> tuple[DataFrame, DataFrame]:
+        """Two versions of the table, less rows that are known to be the same in both."""
+        old, new = self.commit(after), self._existing(until)
+        if old.base_rows == 0:
+            return self._scan(new, []), self.read(until)
+        if new.replaced_at > after:
+            return self.read(after), self.read(until)
+        return self._touched(old, new)
+
+    def changes(
+        self, after: int, until: int, keys: Sequence[str], ignored: Collection[str] = ()
+    ) -> DataFrame:
+        """The change feed from one version to a later one; ``keys`` must identify a row."""
+        return change_feed(*self.touched(after, until), keys, ignored)
+
     def create(self, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
         if self.version() == 0:
@@ -159,11 +178,19 @@ class Table:
         rows = self._scan(head)
         located = rows.select(*wanted.columns, F.col(_FILE_NAME).alias("_file"))
         holders = located.join(wanted, wanted.columns, "left_semi").select("_file").distinct()
-        files = sorted(name for (name,) in holders.collect())
-        if files:
+        files = sorted(name for (name,) in holders.take(MAX_RETIRED_FILES + 1))
+        if len(head.retired) + len(files) > MAX_RETIRED_FILES:
+            self._rebase(change(rows), head)
+        elif files:
             staging, _ = self._stage(change(rows.where(F.col(_FILE_NAME).isin(files))), _REWRITTEN)
             self._write(staging, replace(head, retired=head.retired + files))
 
+    def _touched(self, old: Commit, new: Commit) -> tuple[DataFrame, DataFrame]:
+        if new.base > old.version:
+            return self._scan(old), self._scan(new)
+        gone = self._scan(old).where(F.col(_FILE_NAME).isin(new.retired[len(old.retired) :]))
+        return gone, self._scan(new, range(old.version + 1, new.version + 1))
+
     def _existing(self, version: int | None = None) -> Commit:
         commit = self.commit(version)
         if commit.version == 0:

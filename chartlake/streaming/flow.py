@@ -6,9 +6,11 @@ Every run works off what is available and then ends, so a scheduler decides how
 """
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -63,6 +65,14 @@ def catch_up(*flows: Flow) -> None:
             running.callback(flow.start().awaitTermination)
 
 
+def rebuild(*flows: Flow) -> None:
+    """Recompute the targets of flows side by side."""
+    with ThreadPoolExecutor(len(flows)) as threads:
+        jobs = [threads.submit(inheritable_thread_target(f.target.spark)(f.rebuild)) for f in flows]
+    for job in jobs:
+        job.result()
+
+
 def stream_feed_in_batches(spark: SparkSession, data_dir: str, name: str, output: str) -> DataFrame:
     """A feed as a stream of several batches, so that a stop loses only part of the work.
 
@@ -75,5 +85,5 @@ def stream_feed_in_batches(spark: SparkSession, data_dir: str, name: str, output
     if files >= BATCHES and not pieces.version():
         return feed
     files_per_batch = max(spark.sparkContext.defaultParallelism // BATCHES, 1)
-    run(feed.repartition(BATCHES * files_per_batch, "arrived_at"), pieces)
+    run(feed.repartition(BATCHES * files_per_batch), pieces)
     return pieces.read_stream(maxFilesPerTrigger=files_per_batch)

@@ -1,6 +1,6 @@
 """The lake: landing folder to bronze text, silver trees and two keyed gold tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chartlake import model
 from chartlake.documents.flatten import ROW_POSITION, flat_observations, flat_procedures
-from chartlake.documents.parse import parse_documents
+from chartlake.documents.readers import SILVER, AnyShapeReader
 from chartlake.functions.xml_variant import CORRUPT_RECORD
 from chartlake.session import configure
 from chartlake.sources.catalog import register_view
@@ -18,6 +18,8 @@ from chartlake.sources.table import Table
 from chartlake.streaming import flow
 from chartlake.streaming.flow import Flow
 
+_PROCESSING_TIMES = ("load_datetime", "insert_date")
+
 
 class Lake:
     """The four tables below ``root`` and the flows between them.
@@ -25,6 +27,9 @@ class Lake:
     In gold the newest file version of a key wins. Ties go to the greater ``load_key``, the bronze
     column that tells loads of the same time apart, then to the row later in the document. Gold
     stores these tie-breakers, so the result does not depend on how rows were batched.
+
+    With ``any_shape`` the gold tables are a second pair, which loses no item to a document's shape,
+    no leading zero and no short time. They are fed from bronze, as silver has lost the zeros.
     ``on_write`` is called with each table that has just published a write.
     """
 
@@ -33,33 +38,38 @@ class Lake:
         spark: SparkSession,
         root: str,
         load_key: str = "rel_path",
+        any_shape: bool = False,
         on_write: Callable[[Table], None] | None = None,
     ):
         self.spark = configure(spark)
+        self._any_shape = any_shape
+        self._load = ("file_modification_time", load_key)
         self._tie_breakers = (load_key, *ROW_POSITION)
-        sequence = ("file_modification_time", *self._tie_breakers)
 
         def layer(name: str, quality: str, comment: str) -> dict:
+            suffix = "_any_shape" if any_shape and quality == "gold" else ""
             described = {"comment": comment, "tags": {"quality": quality}, "on_write": on_write}
-            return {"spark": spark, "path": f"{root}/{name}", **described}
+            return {"spark": spark, "path": f"{root}/{name}{suffix}", **described}
 
         self.bronze = Table(**layer("bronze", "bronze", "Clinical XML files, one row per version"))
         self.silver = Table(**layer("silver", "silver", "Parsed documents, and corrupt texts"))
         self.observations = KeyedTable(
             keys=model.OBSERVATION_KEY,
-            sequence=sequence,
+            sequence=(*self._load, *ROW_POSITION),
+            stamps=["insert_date"],
             **layer(model.OBSERVATIONS, "gold", "Current vitals, labs, medications and allergies"),
         )
         self.procedures = KeyedTable(
             keys=model.PROCEDURE_KEY,
-            sequence=sequence,
+            sequence=(*self._load, *ROW_POSITION),
             **layer(model.PROCEDURES, "gold", "Current procedures"),
         )
         self.tables = (self.bronze, self.silver, self.observations, self.procedures)
 
-        self.silver_flow = Flow(self.bronze, parse_documents, self.silver)
-        self.observation_flow = Flow(self.silver, self._observation_rows, self.observations)
-        self.procedure_flow = Flow(self.silver, self._procedure_rows, self.procedures)
+        documents = self.bronze if any_shape else self.silver
+        self.silver_flow = Flow(self.bronze, SILVER.parse, self.silver)
+        self.observation_flow = Flow(documents, self._observation_rows, self.observations)
+        self.procedure_flow = Flow(documents, self._procedure_rows, self.procedures)
 
     def refresh(self, input_dir: str | None = None, overwrites: bool = True) -> None:
         """Bring all layers up to date with a landing folder, processing only what is new."""
@@ -69,12 +79,18 @@ class Lake:
     def ingest(self, input_dir: str | None = None, overwrites: bool = True) -> None:
         """Append new files to bronze, and overwritten ones again unless ``overwrites`` is off.
 
-        The folder defaults to the setting ``spark.chartlake.inputPath``. Keep to one value of
-        ``overwrites`` for a lake: without it, progress lies in a checkpoint instead of bronze.
+        The folder defaults to the setting ``spark.chartlake.inputPath``. With ``overwrites``,
+        bronze itself records what was loaded; without, a checkpoint does. So a lake can turn
+        ``overwrites`` on at any time, but not off again.
         """
+        head = self.bronze.commit()
         if overwrites:
-            loaded = self.bronze.read() if self.bronze.version() else None
-            self.bronze.append(unloaded_files(self.spark, input_dir, loaded))
+            loaded = self.bronze.read(head.version) if head.version else None
+            files = unloaded_files(self.spark, input_dir, loaded)
+            # Each listing that brings new files counts as a version of the folder.
+            self.bronze.append(files, source_version=head.source_version + 1)
+        elif head.source_version:
+            raise ValueError(f"{self.bronze.path} was loaded with overwrites, and must stay so")
         else:
             flow.run(stream_new_files(self.spark, input_dir), self.bronze)
 
@@ -85,13 +101,36 @@ class Lake:
 
     def full_refresh(self) -> None:
         """Rebuild silver and gold from bronze as it is now; incremental runs go on from there."""
-        for step in (self.silver_flow, self.observation_flow, self.procedure_flow):
-            step.rebuild()
+        self.silver_flow.rebuild()
+        flow.rebuild(self.observation_flow, self.procedure_flow)
 
     def read(self, table: Table, version: int | None = None) -> DataFrame:
         """One of the lake's tables as its users see it, gold without the tie-breakers."""
         return table.read(version).select(*self._visible_columns(table))
 
+    def changes(self, table: Table, after: int, until: int | None = None) -> DataFrame:
+        """The inserts, updates and deletes of one of the tables since a version that was read."""
+        keys = table.keys if isinstance(table, KeyedTable) else self._load
+        until = table.version() if until is None else until
+        images = table.changes(after, until, keys, (*_PROCESSING_TIMES, *self._tie_breakers))
+        return images.select("change_type", *self._visible_columns(table))
+
+    def describe(self) -> DataFrame:
+        """One row per table: its quality tag, comment, version and size."""
+
+        def row(table: Table) -> DataFrame:
+            head = table.commit()
+            return table.read(head.version).agg(
+                F.lit(table.name).alias("table_name"),
+                F.lit(head.tags["quality"]).alias("quality"),
+                F.lit(head.comment).alias("comment"),
+                F.lit(head.version).alias("version"),
+                F.lit(len(self._visible_columns(table))).alias("column_count"),
+                F.count("*").alias("row_count"),
+            )
+
+        return reduce(DataFrame.unionByName, map(row, self.tables))
+
     def sizes(self) -> DataFrame:
         """One row that counts the tables as they are now, to check one layer against another."""
         silver = self.silver.read()
@@ -115,12 +154,19 @@ class Lake:
         hidden = self._tie_breakers if isinstance(table, KeyedTable) else ()
         return [name for name in table.commit().row_type.names if name not in hidden]
 
-    def _observation_rows(self, silver: DataFrame) -> DataFrame:
-        rows = flat_observations(silver).withColumn("insert_date", F.current_timestamp())
-        return self._for_merge(rows, (*model.OBSERVATION_COLUMNS, "insert_date"))
+    def _observation_rows(self, documents: DataFrame) -> DataFrame:
+        rows = self._flat_rows(documents, flat_observations, model.OBSERVATION_COLUMNS)
+        return rows.withColumn("insert_date", F.current_timestamp())
 
-    def _procedure_rows(self, silver: DataFrame) -> DataFrame:
-        return self._for_merge(flat_procedures(silver), model.PROCEDURE_COLUMNS)
+    def _procedure_rows(self, documents: DataFrame) -> DataFrame:
+        return self._flat_rows(documents, flat_procedures, model.PROCEDURE_COLUMNS)
 
-    def _for_merge(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def _flat_rows(
+        self, documents: DataFrame, flatten: Callable[..., DataFrame], columns: tuple[str, ...]
+    ) -> DataFrame:
+        if self._any_shape:
+            reader = AnyShapeReader(columns)
+            rows = flatten(reader.parse(documents), reader)
+        else:
+            rows = flatten(documents)
         return rows.select(*columns, *self._tie_breakers)

@@ -4,37 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import model
+from chartlake.gold import GOLD, observation_table
 from chartlake.operators.keyed import join_on, latest_per_key
 from chartlake.sources.merged_table import KeyedTable, MergedTable
 from chartlake.sources.scratch import new_folder
 from chartlake.streaming import flow
 
-GOLD = {"quality": "gold"}
 SUMMARY_KEY = ("author_org", "data_type", "obs_status")
 
 
-def observation_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(
-        spark,
-        f"{root}/{model.OBSERVATIONS}",
-        model.OBSERVATION_KEY,
-        model.FEED_SEQUENCE,
-        comment="The newest change of each observation",
-        tags=GOLD,
-    )
-
-
-def procedure_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(
-        spark,
-        f"{root}/{model.PROCEDURES}",
-        model.PROCEDURE_KEY,
-        model.FEED_SEQUENCE,
-        comment="The newest change of each procedure",
-        tags=GOLD,
-    )
-
-
 def newest_issues(procedures: DataFrame) -> DataFrame:
     """The merge rule by which a document's newest issue replaces all rows of earlier ones."""
     issued = "file_modification_time"
@@ -44,6 +22,8 @@ def newest_issues(procedures: DataFrame) -> DataFrame:
 
 
 def summary_table(spark: SparkSession, root: str) -> MergedTable:
+    """A table of counts that adds up what it is given; a group that comes to nothing goes."""
+
     def add_up(counts: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("gold_rows", "valued_rows")]
         return counts.groupBy(*SUMMARY_KEY).agg(*sums).where("gold_rows != 0 OR valued_rows != 0")
@@ -84,7 +64,7 @@ def observation_stream_upsert(
     """Merge the stream of observation changes into a table with the newest row of each key."""
     output = output or new_folder(spark, "observation_upsert")
     changes = flow.stream_feed_in_batches(spark, data_dir, "observation_feed", output)
-    table = observation_table(spark, output)
+    table = observation_table(spark, output, stamps=["insert_date"])
     flow.run(changes.drop("arrived_at").withColumn("insert_date", F.current_timestamp()), table)
     return table.read()
 
