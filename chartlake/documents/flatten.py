@@ -45,7 +45,7 @@ def with_headers(silver: DataFrame, reader: Reader = SILVER) -> DataFrame:
 
 def body_components(silver: DataFrame, reader: Reader = SILVER) -> DataFrame:
     """One row per body ``component`` that the reader sees, with header and section columns."""
-    components = reader.members(F.col("parsed_xml"), paths.BODY_COMPONENTS)
+    components = reader.components(F.col("parsed_xml"))
     rows = numbered(with_headers(silver, reader), components, "component").drop("parsed_xml")
     return rows.withColumns(reader.values(F.col("component"), _SECTION))
 
@@ -81,8 +81,7 @@ def _converted(
 
 def document_items(tree: Column, items_of: ItemFinder, reader: Reader = SILVER) -> Column:
     """The item columns of all flat rows of a tree as one array, empty if there are none."""
-    components = reader.members(tree, paths.BODY_COMPONENTS)
-    return gather(components, lambda component: items_of(component, reader))["columns"]
+    return gather(reader.components(tree), lambda component: items_of(component, reader))["columns"]
 
 
 def observation_items(component: Column, reader: Reader) -> Column:

@@ -34,6 +34,10 @@ class Reader(ABC):
         """The wanted ones among some columns, each read from its path below an element."""
         return {n: self.value(element, path) for n, path in columns.items() if n in self.columns}
 
+    def components(self, tree: Column) -> Column:
+        """The body components in whose sections items are looked for, or null."""
+        return self.members(tree, paths.BODY_COMPONENTS)
+
     def time(self, text: Column) -> Column:
         """The instant that a value names, or null."""
         return full_time(text)
@@ -105,6 +109,11 @@ class PlainReader(Reader):
 class AnyShapeReader(Reader):
     """Literal reading: single and repeated elements count alike, and times have any precision."""
 
+    def components(self, tree: Column) -> Column:
+        # Sections that share a component get one each, so that items keep their own section's code.
+        sections = self.members(tree, paths.TOP_SECTIONS)
+        return F.transform(sections, lambda section: record({"section": F.array(section)}))
+
     def time(self, text: Column) -> Column:
         return any_precision_time(text)
 

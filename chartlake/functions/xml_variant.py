@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 CORRUPT_RECORD = "_corrupt_record"
 PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
 
-_REMARK = r"<!--.*?-->|<\?.*?\?>"
-# What looks like a remark but has to stay: a CDATA section, which may merely quote one; the XML
-# declaration; and a remark after "]", since closing the gap could spell the forbidden "]]>".
-_NO_REMARK = rf"<!\[CDATA\[.*?]]>|<\?xml\s.*?\?>|(?<=])(?:{_REMARK})"
+_REMARK = r"(?:<!--.*?-->|<\?.*?\?>)"
+_CDATA = r"<!\[CDATA\[.*?]]>"
+# Pattern and replacement of each pass; group 1 is what only looks like a remark. One that follows
+# "]" leaves an empty CDATA section, since closing the gap could spell the forbidden "]]>".
+_REMOVALS = (
+    (rf"({_CDATA}|<\?xml\s.*?\?>|(?<=]){_REMARK})|{_REMARK}", "$1"),
+    (rf"({_CDATA})|(?<=]){_REMARK}", "$1<![CDATA[]]>"),
+)
 
 
 def is_corrupt(text: Column) -> Column:
@@ -34,12 +38,15 @@ def variant_tree(text: Column) -> Column:
 
 
 def without_remarks(text: Column) -> Column:
-    """Drop comments and processing instructions, as a VARIANT loses the text that follows one.
+    """Drop comments and processing instructions, as the parser loses text that one interrupts.
 
-    A corrupt text is left as it is, since its fault may lie in a remark.
+    A text is left alone if it is corrupt, since the fault may lie in a remark, or if it declares a
+    document type, which may quote anything.
     """
+    stripped = text
+    for pattern, replacement in _REMOVALS:
+        stripped = F.regexp_replace(stripped, f"(?s)(?=<[!?])(?:{pattern})", replacement)
     has_remarks = text.contains("<!--") | F.ltrim(text, F.lit("<")).contains("<?")
-    stripped = F.regexp_replace(text, f"(?s)(?=<[!?])(?:({_NO_REMARK})|{_REMARK})", "$1")
     is_safe = ~text.contains("<!DOCTYPE") & ~is_corrupt(text)
     return F.when(has_remarks & is_safe, stripped).otherwise(text)
 

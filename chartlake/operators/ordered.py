@@ -8,11 +8,12 @@ corrected with what the other slices of its group add up to.
 import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from chartlake.operators.keyed import join_on
+from chartlake.operators.keyed import join_on, telling_first
 from chartlake.sources.scratch import materialize, materialize_measuring
 
 # A group is hot if it exceeds both an even share of a shuffle and this setting's number of rows.
@@ -74,42 +75,64 @@ def _before(rows: WindowSpec) -> WindowSpec:
     return rows.rowsBetween(Window.unboundedPreceding, -1)
 
 
+# Adds running columns, by name, to rows whose groups and order are already agreed.
+AddRunning = Callable[[DataFrame, Mapping[str, Running]], DataFrame]
+
+
 def with_running(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """Add the running ``columns``. ``order`` must tell apart all rows of a group."""
+    return in_order(rows, group, order, lambda part, add: add(part, columns))
+
+
+def in_order(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    work: Callable[[DataFrame, AddRunning], DataFrame],
+) -> DataFrame:
+    """Apply ``work`` to the ordinary and to the hot groups, each with its way of adding columns.
+
+    However often ``work`` adds running columns, the ordinary groups are shuffled once.
+    """
     rows, measured = materialize_measuring(rows, total=F.count("*"))
+    group = telling_first(rows, group)
     hot = _hot_groups(rows, group, measured["total"])
+    windowed, sliced = partial(_windowed, group, order), partial(_sliced, group, order)
     if not hot:
-        return _windowed(rows, group, order, columns)
+        return work(rows, windowed)
     is_hot = F.xxhash64(*group).isin(hot)
-    ordinary = _windowed(rows.where(~is_hot), group, order, columns)
-    return ordinary.unionByName(_sliced(rows.where(is_hot), group, order, columns))
+    return work(rows.where(~is_hot), windowed).unionByName(work(rows.where(is_hot), sliced))
 
 
 def _hot_groups(rows: DataFrame, group: Sequence[str], total: int) -> list[int]:
     """The hashes of the hot groups, of which there are no more than shuffle partitions."""
-    settings = rows.sparkSession.conf
-    even_share = total // int(settings.get("spark.sql.shuffle.partitions"))
-    limit = max(even_share, int(settings.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS))))
+    least = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    limit = max(total // _shuffle_partitions(rows), least)
     if total <= limit:
         return []
     sizes = rows.groupBy(F.xxhash64(*group).alias("hash")).count()
     return [row["hash"] for row in sizes.where(F.col("count") > limit).collect()]
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _windowed(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+    group: Sequence[str], order: Sequence[str], rows: DataFrame, columns: Mapping[str, Running]
 ) -> DataFrame:
     window = Window.partitionBy(*group).orderBy(*order)
     return rows.withColumns({name: c.over(c.value, window) for name, c in columns.items()})
 
 
 def _sliced(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
+    group: Sequence[str], order: Sequence[str], rows: DataFrame, columns: Mapping[str, Running]
 ) -> DataFrame:
     # Range bounds differ from run to run; storing the slices gives both uses the same ones.
-    ranges = rows.repartitionByRange(*group, *order)
+    tasks = _shuffle_partitions(rows)
+    ranges = rows.repartitionByRange(tasks, *group, *order)
     rows = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     slice_key = [*group, "_slice"]
     summaries = rows.groupBy(*slice_key).agg(
@@ -120,9 +143,9 @@ def _sliced(
         *slice_key,
         F.struct(*[c.over(F.col(n), slices).alias(n) for n, c in columns.items()]).alias("_rest"),
     )
-    both = join_on(_windowed(rows, slice_key, order, columns), carried, slice_key)
+    within = _windowed(slice_key, order, rows.repartitionById(tasks, "_slice"), columns)
     whole = {name: c.combine(F.col(name), F.col("_rest")[name]) for name, c in columns.items()}
-    return both.withColumns(whole).drop("_slice", "_rest")
+    return join_on(within, carried, slice_key).withColumns(whole).drop("_slice", "_rest")
 
 
 def medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

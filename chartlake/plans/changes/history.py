@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.times import utc_date
 from chartlake.model import FEED_SEQUENCE, OBSERVATION_KEY, PROCEDURE_KEY
-from chartlake.operators.keyed import change_images, latest_per_key
-from chartlake.operators.ordered import following, previous, sum_before, with_running
+from chartlake.operators.keyed import change_images, latest_per_key, telling_first
+from chartlake.operators.ordered import AddRunning, following, in_order, previous, sum_before
 from chartlake.sources.datasets import read_table
 from chartlake.sources.scratch import new_folder
 from chartlake.sources.table import publish
@@ -22,12 +22,13 @@ def state_history(feed: DataFrame, keys: Sequence[str], state: Sequence[str]) ->
     issues = latest_per_key(feed, [*keys, "file_modification_time"], ["change_id"]).select(
         *keys, *state, F.col("file_modification_time").alias("valid_from")
     )
-    compared = with_running(issues, keys, ["valid_from"], earlier=previous(*state))
-    starts = compared.where(~F.struct(*state).eqNullSafe(F.col("earlier"))).drop("earlier")
-    periods = with_running(
-        starts, keys, ["valid_from"], past=sum_before(F.lit(1)), next=following("valid_from")
-    )
-    return periods.select(
+
+    def periods(rows: DataFrame, add: AddRunning) -> DataFrame:
+        compared = add(rows, {"earlier": previous(*state)})
+        starts = compared.where(~F.struct(*state).eqNullSafe(F.col("earlier"))).drop("earlier")
+        return add(starts, {"past": sum_before(F.lit(1)), "next": following("valid_from")})
+
+    return in_order(issues, keys, ["valid_from"], periods).select(
         *keys,
         (F.col("past") + 1).cast("int").alias("version_no"),
         *state,
@@ -40,8 +41,9 @@ def state_history(feed: DataFrame, keys: Sequence[str], state: Sequence[str]) ->
 def daily_changes(feed: DataFrame, keys: Sequence[str], shown: Sequence[str]) -> DataFrame:
     """The change feed of a table into which each day's arrivals were merged as one commit."""
     day = utc_date(F.col("arrived_at")).alias("commit_day")
-    days = feed.groupBy(*keys, day).agg(F.max(F.struct(*FEED_SEQUENCE, *shown)).alias("after"))
-    pairs = days.withColumn("before", _best_of_earlier_days("after", keys, "commit_day"))
+    key = telling_first(feed, keys)
+    days = feed.groupBy(*key, day).agg(F.max(F.struct(*FEED_SEQUENCE, *shown)).alias("after"))
+    pairs = days.withColumn("before", _best_of_earlier_days("after", key, "commit_day"))
     effective = pairs.where(F.col("before").isNull() | (F.col("after") > F.col("before")))
     return change_images(effective).select(
         "commit_day", "change_type", *keys, "change_id", "file_modification_time", *shown
@@ -51,14 +53,15 @@ def daily_changes(feed: DataFrame, keys: Sequence[str], shown: Sequence[str]) ->
 def daily_merge_counts(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per day of arrival: the rows received, and the keys inserted, updated and ignored."""
     day = utc_date(F.col("arrived_at")).alias("run_day")
-    days = feed.groupBy(*keys, day).agg(
+    key = telling_first(feed, keys)
+    days = feed.groupBy(*key, day).agg(
         F.max(F.struct(*FEED_SEQUENCE)).alias("best"),
         F.count("*").alias("rows"),
         F.count_distinct("change_id").alias("changes"),
     )
     best, stored = F.col("best"), F.col("stored")
     runs = (
-        days.withColumn("stored", _best_of_earlier_days("best", keys, "run_day"))
+        days.withColumn("stored", _best_of_earlier_days("best", key, "run_day"))
         .groupBy("run_day")
         .agg(
             F.sum("rows").alias("received_rows"),

@@ -38,11 +38,11 @@ def vital_profiles(observations: DataFrame, clusters: int = 4) -> DataFrame:
     wide = typical.groupBy(*PATIENT).pivot("vital", list(PROFILE_VITALS)).max("median")
     patients, spread = materialize_measuring(
         wide.dropna(),
-        patients=F.count("*"),
         means=F.array(*map(F.avg, PROFILE_VITALS)),
         deviations=F.array(*map(F.stddev_pop, PROFILE_VITALS)),
     )
-    if spread["patients"] == 0:
+    # MLlib's k-means fails unless there are two different points.
+    if not any(spread["deviations"]):
         return patients.withColumn("cluster_no", F.lit(0))
     scaled = [
         (F.col(name) - mean) / (deviation or 1.0)

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from chartlake.documents.parse import check_documents, visit_documents
 from chartlake.functions.values import matches, once
 from chartlake.functions.xml_struct import TEXT_FIELD, WHITE_SPACE, field_name
+from chartlake.functions.xml_variant import without_remarks
 from chartlake.functions.xml_walk import attribute_names, descendants
 from chartlake.sources.datasets import read_documents
 from chartlake.sources.scratch import new_folder
@@ -53,14 +54,18 @@ def infer_schema(bronze: DataFrame) -> T.StructType:
 
 def _nodes(root: Element) -> Iterator[tuple]:
     """Each element, attribute and piece of text: its path, its position and its value."""
-    yield from ((f"@{name}", 1, root.get(name)) for name in attribute_names(root))
+    yield from _values("", root)
     for path, element, position in descendants(root):
         yield path, position, None
-        for name in attribute_names(element):
-            yield f"{path}/@{name}", 1, element.get(name)
-        pieces = [element.text, *(child.tail for child in element)]
-        for number, piece in enumerate((p for p in pieces if p and p.strip(WHITE_SPACE)), 1):
-            yield f"{path}/{_TEXT}", number, piece
+        yield from _values(f"{path}/", element)
+
+
+def _values(prefix: str, element: Element) -> Iterator[tuple]:
+    for name in attribute_names(element):
+        yield f"{prefix}@{name}", 1, element.get(name)
+    pieces = [element.text, *(child.tail for child in element)]
+    for number, piece in enumerate((p for p in pieces if p and p.strip(WHITE_SPACE)), 1):
+        yield prefix + _TEXT, number, piece
 
 
 def _struct_type(fields: dict[str, Row], children: dict[str, dict]) -> T.StructType:
@@ -85,7 +90,8 @@ def typed_documents(bronze: DataFrame, schema: T.StructType) -> DataFrame:
     parsable = check_documents(bronze.dropna(subset="value")).where(~F.col("corrupt"))
     if not schema.fields:
         return parsable.select("load_id")
-    return parsable.select("load_id", once(F.from_xml("value", schema)).alias("document"))
+    document = F.from_xml(without_remarks(F.col("value")), schema)
+    return parsable.select("load_id", once(document).alias("document"))
 
 
 def document_schema_inference(

@@ -22,9 +22,12 @@ class Location:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def entry_count(self) -> int:
         """How many files and folders lie directly in this folder; 0 if it does not exist."""
-        return len(self._files.listStatus(self._path)) if self._files.exists(self._path) else 0
+        return len(self._files.listStatus(self._path)) if self.exists() else 0
 
     def usage(self) -> tuple[int, int]:
         """The number of files at or below this path, and their bytes."""
@@ -36,7 +39,7 @@ class Location:
 
     def make_temporary_folder(self) -> None:
         """Create a new folder that is removed again when the Spark application ends."""
-        if self._files.exists(self._path):
+        if self.exists():
             raise FileExistsError(self._text)
         self.make_folder()
         self._files.deleteOnExit(self._path)
@@ -58,11 +61,9 @@ class Location:
 
     def rename_folder(self, target: "Location") -> None:
         """Rename this folder in one step; it is an error if the new name is taken."""
-        moved = not self._files.exists(target._path) and self._files.rename(
-            self._path, target._path
-        )
+        moved = not target.exists() and self._files.rename(self._path, target._path)
         # Hadoop moves a folder into a target that another writer has created in the meantime.
-        if not moved or self._files.exists((target / self._path.getName())._path):
+        if not moved or (target / self._path.getName()).exists():
             raise FileExistsError(str(target))
 
     def _java(self, name: str):

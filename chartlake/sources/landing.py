@@ -47,7 +47,10 @@ def input_folder(spark: SparkSession, folder: str | None = None) -> str:
     folder = folder or spark.conf.get(INPUT_PATH_SETTING, None)
     if not folder:
         raise ValueError(f"give an input folder or set {INPUT_PATH_SETTING}")
-    return Location(spark, folder).qualified()
+    location = Location(spark, folder)
+    if not location.exists():
+        raise FileNotFoundError(f"no landing folder at {folder}")
+    return location.qualified()
 
 
 def stream_new_files(spark: SparkSession, folder: str | None = None) -> DataFrame:

@@ -102,6 +102,10 @@ class Table:
         """The rows of a version, by default the newest."""
         return self._scan(self._existing(version))
 
+    def ever_written(self) -> DataFrame:
+        """The rows of all writes so far, those that were later updated or deleted included."""
+        return self._scan(replace(self._existing(), base=1, retired=[]))
+
     def read_stream(self, after: int = 0, **options: str | int) -> DataFrame:
         """Rows appended after a version, as they were appended; updates and deletes never show."""
         reader = self.spark.readStream.schema(self._existing().row_type).options(**options)

@@ -85,7 +85,8 @@ class Lake:
         """
         head = self.bronze.commit()
         if overwrites:
-            loaded = self.bronze.read(head.version) if head.version else None
+            # A load that was erased from bronze must not come back while its file is still there.
+            loaded = self.bronze.ever_written() if head.version else None
             files = unloaded_files(self.spark, input_dir, loaded)
             # Each listing that brings new files counts as a version of the folder.
             self.bronze.append(files, source_version=head.source_version + 1)

@@ -39,6 +39,7 @@ TIMES = [
     "2024-01-02",
     "202401020",
 ]
+POSTAL_CODES = ["02101", "k1a 0b1", "nullflavor", "xNullFlavor"]
 NUMBERS = ["120", "1.50", "10.0", "1E5", "007", "-3", "TRUE", "&lt;5", " 8 ", "trace"]
 SPECIAL_TEXTS = [
     None,
@@ -147,7 +148,7 @@ def random_text(chance):
         time=pick(TIMES),
         born=pick(["19700304000000", "21040101000000", *TIMES]),
         given=pick(["<given>Ana</given>", '<given qualifier="CL">"Bo"</given>']),
-        postal=f"<postalCode>{pick(['02101', 'k1a 0b1', 'nullflavor', 'xNullFlavor'])}</postalCode>",
+        postal=f"<postalCode>{pick(POSTAL_CODES)}</postalCode>",
         organisation=pick(["North Clinic", "Süd Klinik", "007"]),
         document_id=f"d{(number := chance.randrange(40))}",
         replaces=pick([None, f"d{number}", "absent", *[f"d{number - 1}"] * 12, f"d{number + 2}"]),
@@ -277,12 +278,13 @@ def _observation(chance):
         ]
     )
     values = ["139", "140", "140.5", "70", "210", "0", "-1", "98.6", "007"]
+    others = ["<5", ">= 5", " 5", "5.", "1e3", "5\n", "=5", "٣", "", None]
     return {
-        "data_type": pick(["VITAL_SIGNS", "LAB_RESULTS", "LAB_RESULTS", "MEDICATIONS", "ALLERGIES"]),
+        "data_type": pick(["VITAL_SIGNS", *["LAB_RESULTS"] * 2, "MEDICATIONS", "ALLERGIES"]),
         "obs_code": code,
         "obs_name": pick(["Zinc", "zinc", "Éther", None]),
         "obs_date": pick([None, *[_instant(chance)] * 6]),
-        "obs_value": pick([*values * 2, "<5", ">= 5", " 5", "5.", "1e3", "5\n", "=5", "٣", "", None]),
+        "obs_value": pick(values * 2 + others),
         "obs_unit": unit,
         "obs_status": pick(["active", "active", "Active", "completed", None]),
         "obs_id": pick(["a", "A", "b", "c", None]),

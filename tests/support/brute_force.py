@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import json
 import re
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta, timezone
@@ -39,8 +40,8 @@ def top_sections(loads):
             yield {"load_id": load["load_id"], "section_no": number}, root, section
 
 
-def gold(loads, prefix):
-    rows = (row for load in oldest_first(loads) for row in flat_rows(load, prefix))
+def gold(loads, prefix, rows_of=flat_rows):
+    rows = (row for load in oldest_first(loads) for row in rows_of(load, prefix))
     return {tuple(pick(row, (*DOCUMENT, f"{prefix}_id")).values()): row for row in rows}
 
 
@@ -72,6 +73,94 @@ def gold_procedures(loads, _):
     return [pick(row, list(row)[1:]) for row in gold(loads, "proc").values()]
 
 
+def _any_shape_items(section):
+    """(item element, kind, data types) of a section's items, later winners last."""
+    code = section.literal("code/@code")
+    sole = ["DIRECT_PROCEDURE", *["SURGICAL_PROCEDURE"] * (code == "47519-4")]
+    types = {
+        "result": ["VITAL_SIGNS", *["LAB_RESULTS"] * (code in reader.LAB_SECTIONS)],
+        "medication": ["MEDICATIONS"],
+        "allergy": ["ALLERGIES"],
+        "procedure": sole if len(section.all("entry")) == 1 else ["MULTI_ENTRY_PROCEDURE"],
+    }
+    for kind, data_types in types.items():
+        yield from ((item, kind, data_types) for item in section.all(f"entry/{KINDS[kind][0]}"))
+
+
+def _any_shape_rows(load, prefix):
+    for _, root, section in top_sections([load]):
+        context = pick(load, "file_name file_modification_time")
+        context |= {name: root.literal(path) for name, path in HEADER.items()}
+        postal = context["patient_zip"] or ""
+        postal = postal.upper() if prefix == "proc" else postal
+        context["patient_zip"] = None if "nullflavor" in postal[1:].lower() else postal or None
+        context |= named(
+            "section_title section_code section_display_name",
+            *map(section.literal, ("title", "code/@code", "code/@displayName")),
+        )
+        for item, kind, data_types in _any_shape_items(section):
+            columns = reader.item_columns(kind, item.literal)
+            for data_type in data_types if columns.get(f"{prefix}_code") else ():
+                row = context | {"data_type": data_type} | columns
+                times = ("patient_dob", "document_date", f"{prefix}_date")
+                yield row | {name: _any_time(row[name] or "")[0] for name in times}
+
+
+def gold_observations_any_shape(loads, _):
+    return gold(loads, "obs", _any_shape_rows).values()
+
+
+def gold_procedures_any_shape(loads, _):
+    return gold(loads, "proc", _any_shape_rows).values()
+
+
+def _silver(load):
+    root = parse(load["value"])
+    return {
+        "silver_state": "parsed" if root else "corrupt" if is_corrupt(load) else "missing",
+        "parsed_xml": root and json.dumps(root.tree(), sort_keys=True),
+        "_corrupt_record": None if root else load["value"],
+    }
+
+
+def silver_document_parse(loads, _):
+    for load in loads:
+        root = parse(load["value"])
+        yield (
+            pick(load, [name for name in load if name not in ("value", "load_datetime")])
+            | {"bz_load_datetime": load["load_datetime"]}
+            | pick(_silver(load), "parsed_xml _corrupt_record")
+            | {"title": root and root.plain("title")}
+        )
+
+
+def _change_images(old, new):
+    for key, row in old.items():
+        if new.get(key) != row:
+            yield {"change_type": "update_preimage" if key in new else "delete"} | row
+    for key, row in new.items():
+        if old.get(key) != row:
+            yield {"change_type": "update_postimage" if key in old else "insert"} | row
+
+
+def silver_change_feed(loads, edits):
+    old, new = (
+        {load["load_id"]: pick(load, "load_id file_path") | _silver(load) for load in version}
+        for version in (loads, edited(loads, edits))
+    )
+    return _change_images(old, new)
+
+
+def lake_catalog(loads, _):
+    tables = [
+        ("bronze", "bronze", 9, len(loads)),
+        ("silver", "silver", 11, len(loads)),
+        ("observations", "gold", 25, len(gold(loads, "obs"))),
+        ("procedures", "gold", 27, len(gold(loads, "proc"))),
+    ]
+    return [named("table_name quality column_count row_count", *row) for row in tables]
+
+
 def gold_full_refresh(loads, edits):
     return gold_overview(edited(loads, edits))
 
@@ -87,24 +176,20 @@ def silver_skip_change_commits(loads, edits):
         unchanged = final.get(load_id) == load["value"]
         yield {
             "load_id": load_id,
-            "silver_state": "parsed" if root else "corrupt" if is_corrupt(load) else "missing",
+            "silver_state": _silver(load)["silver_state"],
             "patient_street": root and root.plain(HEADER["patient_street"]),
             "bronze_state": ("same" if unchanged else "changed") if load_id in final else "deleted",
         }
 
 
 def full_refresh_change_feed(loads, edits):
-    shown = "obs_id load_id patient_street data_type obs_code obs_date obs_value obs_unit obs_status"
+    shown = """obs_id load_id patient_street data_type obs_code obs_date obs_value obs_unit
+        obs_status"""
     old, new = (
         {key: pick(row, (*DOCUMENT, *shown.split())) for key, row in gold(version, "obs").items()}
         for version in (loads, edited(loads, edits))
     )
-    for key, row in old.items():
-        if new.get(key) != row:
-            yield {"change_type": "update_preimage" if key in new else "delete"} | row
-    for key, row in new.items():
-        if old.get(key) != row:
-            yield {"change_type": "update_postimage" if key in old else "insert"} | row
+    return _change_images(old, new)
 
 
 def file_version_diff(loads, _):

@@ -1,6 +1,8 @@
 """Small clinical documents and loads. All people, places and findings are made up for the tests."""
 
+import os
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 
@@ -46,6 +48,14 @@ def load(load_id, value, path=None, modified=None, loaded=None):
     }
 
 
+def deliver(landing, path, text, modified):
+    """Put a file into a landing folder."""
+    file = Path(landing, path)
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(text.encode())
+    os.utime(file, (modified.timestamp(),) * 2)
+
+
 def bronze(spark, *texts):
     return frame(spark, "bronze_files", [load(n, text) for n, text in enumerate(texts, 1)])
 

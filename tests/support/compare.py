@@ -1,11 +1,15 @@
 """Comparing results as multisets of rows."""
 
 import math
+from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from chartlake.sources.datasets import SCHEMAS
 
@@ -15,6 +19,33 @@ def rows(frame):
     return frame.toArrow().to_pylist()
 
 
+def tuples(frame):
+    """A DataFrame as a multiset of tuples."""
+    return Counter(map(tuple, frame.collect()))
+
+
+def mapped(spark, function, texts):
+    """What a function of a column makes of each text."""
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    results = rows(frame.withColumn("result", function(frame["text"])))
+    return {row["text"]: row["result"] for row in results}
+
+
+def apply_changes(copy, feed):
+    """A multiset of tuples after a change feed, every old image of which must be in it."""
+    gone = F.col("change_type").isin("delete", "update_preimage")
+    old, new = (tuples(feed.where(side).drop("change_type")) for side in (gone, ~gone))
+    assert old <= copy
+    return copy - old + new
+
+
+def plan(frame):
+    """The text of the physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def table(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from decimal import Decimal
 from functools import cache
+from itertools import groupby
 from xml.parsers import expat
 
 SPACE = " \t\r\n"
@@ -99,10 +100,14 @@ class Node:
 
     def tree(self):
         fields = {f"_{name}": typed(value) for name, value in self.attributes.items()}
-        fields |= {child.name: _one_or_many(self.all(child.name)) for child in self.children}
-        if not self.text:
+        fields |= {name: _one_or_many(self.all(name)) for name in {c.name for c in self.children}}
+        runs = groupby(self.content, lambda part: isinstance(part, str))
+        texts = ["".join(parts) for is_text, parts in runs if is_text]
+        values = [typed(text) for text in texts if text.strip(SPACE)]
+        if not values:
             return fields or None
-        return fields | {"_VALUE": typed(self.text)} if fields else typed(self.text)
+        value = values[0] if len(values) == 1 else values
+        return fields | {"_VALUE": value} if fields else value
 
 
 def _one_or_many(nodes):
@@ -198,7 +203,7 @@ def item_columns(kind, read):
     return {
         "obs_code": read(f"{code}/@code"),
         "obs_name": read(f"{code}/@displayName"),
-        "obs_date": read("effectiveTime/@value" if kind == "result" else "effectiveTime/low/@value"),
+        "obs_date": read(f"effectiveTime/{'' if kind == 'result' else 'low/'}@value"),
         "obs_value": read(value),
         "obs_unit": unit,
         "obs_status": read("statusCode/@code"),
