@@ -12,6 +12,7 @@ from chartlake.streaming.lake import Lake
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments, by default those of the process, name."""
     arguments = _parser().parse_args(argv)
     arguments.command(arguments)
 

@@ -79,6 +79,7 @@ def in_standard_units(observations: DataFrame, unit_rules: DataFrame) -> DataFra
 
 
 def has_type(*data_types: str) -> Column:
+    """Whether a row is of one of these data types."""
     return F.col("data_type").isin(*data_types)
 
 

@@ -2,7 +2,8 @@
 
 An element is an array if it repeats in any document, which gives every document the same shape.
 A value is a number only if none of its occurrences would lose a digit, so codes and postal codes
-with leading zeros stay text.
+with leading zeros stay text. Where there are too many paths for one table, the elements found in
+the fewest documents are not broken up into columns but kept whole, as VARIANTs.
 """
 
 from collections import defaultdict
@@ -16,13 +17,13 @@ from pyspark.sql import types as T
 from chartlake.documents.parse import check_documents, visit_documents
 from chartlake.functions.values import matches, once
 from chartlake.functions.xml_struct import TEXT_FIELD, WHITE_SPACE, field_name
-from chartlake.functions.xml_variant import without_remarks
+from chartlake.functions.xml_variant import variant_tree, without_remarks
 from chartlake.functions.xml_walk import attribute_names, descendants
 from chartlake.sources.datasets import read_documents
-from chartlake.sources.scratch import new_folder
+from chartlake.sources.scratch import materialize, new_folder
 from chartlake.sources.table import publish
 
-# A Parquet table with more columns than this is of no use, so inference refuses to go on.
+# A Parquet table with more columns than this is of no use.
 MAX_FIELDS = 10_000
 
 # Each type with the texts that it holds without loss, narrowest first.
@@ -31,66 +32,84 @@ _VALUE_TYPES = {
     T.LongType(): "0|-?[1-9][0-9]{0,17}",
     T.DoubleType(): r"(?=.{1,15}\z)-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?",
 }
+_ROOT = ""
 _TEXT = "text()"
 
 
-def infer_schema(bronze: DataFrame) -> T.StructType:
-    """The narrowest schema that fits every parsable load."""
-    values = visit_documents(bronze, _nodes, "path string, position int, text string")
-    text = F.btrim("text", F.lit(WHITE_SPACE))
-    fields = values.groupBy("path").agg(
-        (F.max("position") > 1).alias("repeats"),
-        F.array(*[F.bool_and(matches(text, p)) for p in _VALUE_TYPES.values()]).alias("fits"),
-    )
-    found = fields.orderBy("path").take(MAX_FIELDS + 1)
-    if len(found) > MAX_FIELDS:
-        raise ValueError(f"the documents have more than {MAX_FIELDS} distinct paths")
+def infer_schema(bronze: DataFrame, max_fields: int = MAX_FIELDS) -> T.DataType:
+    """The narrowest type, of at most ``max_fields`` fields, that fits every parsable load."""
+    found = _fields_by_use(bronze).take(max_fields + 1)
     children = defaultdict(dict)
     for field in found:
-        parent, _, step = field["path"].rpartition("/")
-        children[parent][step] = field
-    return _struct_type(children[""], children)
+        children[field["parent"]][field["path"].rpartition("/")[2]] = field
+    is_complete = len(found) <= max_fields
+    if not is_complete:
+        del children[found[-1]["parent"]]
+
+    def struct_type(path: str) -> T.StructType:
+        struct = T.StructType()
+        for step, field in children[path].items():
+            kind = _value_type(field) if step == _TEXT or step[0] == "@" else element_type(field)
+            name = TEXT_FIELD if step == _TEXT else field_name(step)
+            struct.add(name, T.ArrayType(kind) if field["repeats"] else kind)
+        return struct
+
+    def element_type(field: Row) -> T.DataType:
+        below = children[field["path"]]
+        if not below:
+            return T.StringType() if is_complete else T.VariantType()
+        return _value_type(below[_TEXT]) if below.keys() == {_TEXT} else struct_type(field["path"])
+
+    return struct_type(_ROOT) if children[_ROOT] else T.VariantType()
+
+
+def _fields_by_use(bronze: DataFrame) -> DataFrame:
+    """One row per path. Siblings stand together, those of the most widespread parents first."""
+    nodes = visit_documents(bronze, _nodes, "path string, position int, text string, first boolean")
+    text = F.btrim("text", F.lit(WHITE_SPACE))
+    fields = materialize(
+        nodes.groupBy("path").agg(
+            F.count_if("first").alias("documents"),
+            (F.max("position") > 1).alias("repeats"),
+            F.array(*[F.bool_and(matches(text, p)) for p in _VALUE_TYPES.values()]).alias("fits"),
+        )
+    )
+    parents = fields.select(F.col("path").alias("parent"), F.col("documents").alias("use"))
+    return (
+        fields.withColumn("parent", F.regexp_extract("path", "(.*)/", 1))
+        .join(parents, "parent", "left")
+        .orderBy(F.desc_nulls_first("use"), "parent", "path")
+    )
 
 
 def _nodes(root: Element) -> Iterator[tuple]:
-    """Each element, attribute and piece of text: its path, its position and its value."""
-    yield from _values("", root)
+    """Each element, attribute and piece of text; ``first`` marks one element of each path."""
+    seen = set()
+    yield from _values(_ROOT, root)
     for path, element, position in descendants(root):
-        yield path, position, None
+        yield path, position, None, path not in seen
         yield from _values(f"{path}/", element)
+        seen.add(path)
 
 
 def _values(prefix: str, element: Element) -> Iterator[tuple]:
     for name in attribute_names(element):
-        yield f"{prefix}@{name}", 1, element.get(name)
+        yield f"{prefix}@{name}", 1, element.get(name), False
     pieces = [element.text, *(child.tail for child in element)]
     for number, piece in enumerate((p for p in pieces if p and p.strip(WHITE_SPACE)), 1):
-        yield prefix + _TEXT, number, piece
-
-
-def _struct_type(fields: dict[str, Row], children: dict[str, dict]) -> T.StructType:
-    struct = T.StructType()
-    for step, field in fields.items():
-        data_type = _field_type(field, children)
-        name = TEXT_FIELD if step == _TEXT else field_name(step)
-        struct.add(name, T.ArrayType(data_type) if field["repeats"] else data_type)
-    return struct
+        yield prefix + _TEXT, number, piece, False
 
 
-def _field_type(field: Row, children: dict[str, dict]) -> T.DataType:
-    below = children.get(field["path"], {})
-    if below.keys() - {_TEXT}:
-        return _struct_type(below, children)
-    fits = below.get(_TEXT, field)["fits"]
-    return next((kind for kind, fit in zip(_VALUE_TYPES, fits) if fit), T.StringType())
+def _value_type(field: Row) -> T.DataType:
+    return next((kind for kind, fit in zip(_VALUE_TYPES, field["fits"]) if fit), T.StringType())
 
 
-def typed_documents(bronze: DataFrame, schema: T.StructType) -> DataFrame:
-    """The parsable loads as ``load_id`` and a ``document`` of the given schema."""
-    parsable = check_documents(bronze.dropna(subset="value")).where(~F.col("corrupt"))
-    if not schema.fields:
-        return parsable.select("load_id")
-    document = F.from_xml(without_remarks(F.col("value")), schema)
+def typed_documents(bronze: DataFrame, schema: T.DataType) -> DataFrame:
+    """The parsable loads as ``load_id`` and a ``document`` of an inferred type."""
+    text = F.col("value")
+    is_whole = schema == T.VariantType()
+    document = variant_tree(text) if is_whole else F.from_xml(without_remarks(text), schema)
+    parsable = check_documents(bronze.where(text.isNotNull())).where(~F.col("corrupt"))
     return parsable.select("load_id", once(document).alias("document"))
 
 

@@ -38,6 +38,7 @@ SCHEMAS = {
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
+    """Where an input table lies."""
     return Location(spark, f"{data_dir}/{name}.parquet")
 
 

@@ -25,9 +25,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def entry_count(self) -> int:
-        """How many files and folders lie directly in this folder; 0 if it does not exist."""
-        return len(self._files.listStatus(self._path)) if self.exists() else 0
+    def last_match(self) -> str | None:
+        """The greatest name among the entries that this path matches as a glob."""
+        matches = self._files.globStatus(self._path)
+        return matches[-1].getPath().getName() if matches else None
 
     def usage(self) -> tuple[int, int]:
         """The number of files at or below this path, and their bytes."""

@@ -38,6 +38,7 @@ class MergedTable(Table):
     def replace(
         self, rows: DataFrame, source_version: int = 0, partition_by: Sequence[str] = ()
     ) -> None:
+        """Make the merge of these rows the whole table."""
         super().replace(self._merge(rows), source_version, partition_by)
 
     def compact(self) -> None:

@@ -29,6 +29,7 @@ MAX_RETIRED_FILES = 10_000
 
 _APPENDED = "appended"
 _REWRITTEN = "rewritten"
+_DATA = f"{{{_APPENDED},{_REWRITTEN}}}"
 _COMMIT_FILE = "_commit.json"
 _FILE_NAME = "_metadata.file_name"
 
@@ -79,7 +80,7 @@ class Table:
 
     def version(self) -> int:
         """The newest version, 0 before the table is created."""
-        return Location(self.spark, f"{self.path}/versions").entry_count()
+        return int(Location(self.spark, f"{self.path}/versions/[0-9]*").last_match() or 0)
 
     def commit(self, version: int | None = None) -> Commit:
         """The description of a version, by default the newest."""
@@ -96,7 +97,7 @@ class Table:
     def files_pattern(self, commit: Commit) -> str:
         """One glob for all data folders of a version, for use in SQL."""
         versions = ",".join(f"{v:010d}" for v in range(commit.base, commit.version + 1))
-        return f"{self.path}/versions/{{{versions}}}/{{{_APPENDED},{_REWRITTEN}}}"
+        return f"{self.path}/versions/{{{versions}}}/{_DATA}"
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
@@ -104,7 +105,14 @@ class Table:
 
     def ever_written(self) -> DataFrame:
         """The rows of all writes so far, those that were later updated or deleted included."""
-        return self._scan(replace(self._existing(), base=1, retired=[]))
+        reader = self.spark.read.schema(self._existing().row_type)
+        return reader.parquet(f"{self.path}/versions/*/{_DATA}")
+
+    def obsolete_paths(self) -> list[str]:
+        """Globs for what only earlier versions need, for whoever clears out or erases data."""
+        head = self._existing()
+        retired = [f"{self.path}/versions/*/*/{name}" for name in head.retired]
+        return [*map(self._folder, range(1, head.base)), *retired]
 
     def read_stream(self, after: int = 0, **options: str | int) -> DataFrame:
         """Rows appended after a version, as they were appended; updates and deletes never show."""
@@ -206,7 +214,7 @@ class Table:
 
     def _scan(self, commit: Commit, versions: Sequence[int] | None = None) -> DataFrame:
         versions = range(commit.base, commit.version + 1) if versions is None else versions
-        folders = [f"{self._folder(v)}/{{{_APPENDED},{_REWRITTEN}}}" for v in versions]
+        folders = [f"{self._folder(v)}/{_DATA}" for v in versions]
         rows = self.spark.read.schema(commit.row_type).parquet(*folders)
         if commit.retired:
             rows = rows.where(~F.col(_FILE_NAME).isin(commit.retired))

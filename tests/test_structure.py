@@ -70,10 +70,21 @@ def test_inferred_types_lose_nothing(spark):
     )
 
 
-def test_inference_refuses_a_schema_too_wide_to_store(spark, monkeypatch):
-    monkeypatch.setattr(schema, "MAX_FIELDS", 2)
-    with pytest.raises(ValueError, match="distinct paths"):
-        schema.infer_schema(cda.bronze(spark, "<r><a/><b/><c/></r>"))
+@pytest.mark.parametrize(
+    "max_fields, expected",
+    [
+        (5, "struct<rare:struct<_a:bigint,_b:string>,usual:struct<_id:bigint>>"),
+        (4, "struct<rare:variant,usual:struct<_id:bigint>>"),
+        (1, "variant"),
+    ],
+)
+def test_the_rarest_elements_of_a_wide_schema_are_kept_whole(spark, max_fields, expected):
+    texts = ['<r><usual id="1"/></r>', '<r><rare a="3" b="x"/><usual id="2"/></r>']
+    bronze = cda.bronze(spark, *texts)
+    inferred = schema.infer_schema(bronze, max_fields)
+    assert inferred.simpleString() == expected
+    stored = schema.typed_documents(bronze, inferred).select("load_id", F.to_json("document"))
+    assert dict(stored.collect())[2] == '{"rare":{"_a":3,"_b":"x"},"usual":{"_id":2}}'
 
 
 def assert_holds(stored, node):
