@@ -49,12 +49,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, those added later included."""
-    files, _ = table_location(spark, data_dir, name).usage()
+    location = table_location(spark, data_dir, name)
+    files, _ = location.usage()
     files_per_batch = min(max(math.ceil(files / BATCHES), 1), MAX_FILES_PER_BATCH)
     reader = configure(spark).readStream.schema(SCHEMAS[name])
-    # The braces make a glob; without one the file source takes only folders.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # The file source takes a single file only in the form of a glob, which the braces make.
+    path = str(location) if location.is_folder() else f"{data_dir}/{{{name}.parquet}}"
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

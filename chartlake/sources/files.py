@@ -25,6 +25,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._path).isDirectory()
+
     def last_match(self) -> str | None:
         """The greatest name among the entries that this path matches as a glob."""
         matches = self._files.globStatus(self._path)

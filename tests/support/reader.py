@@ -5,7 +5,7 @@ import re
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from decimal import Decimal
-from functools import cache
+from functools import cache, cached_property
 from itertools import groupby
 from xml.parsers import expat
 
@@ -47,7 +47,7 @@ class Node:
     attributes: dict
     content: list = field(default_factory=list)
 
-    @property
+    @cached_property
     def children(self):
         return [part for part in self.content if isinstance(part, Node)]
 

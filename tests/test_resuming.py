@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from chartlake.jobs import all_jobs
 from chartlake.plans.changes.merges import procedure_batch_merge
+from chartlake.sources.table import Table
 from tests.support.compare import assert_same_rows, rows
 from tests.support.expected import expected_rows
 from tests.support.stops import stopping
@@ -44,6 +45,11 @@ def test_job_resumes(spark, awkward_dir, tmp_path, name):
     assert_same_rows(rows(result), expected_rows(name, awkward_dir))
 
 
+def test_a_feed_of_one_file_is_merged_in_several_batches(spark, sample_dir, tmp_path):
+    all_jobs()["document_replace_merge"](spark, sample_dir, str(tmp_path))
+    assert Table(spark, tmp_path / "issued_procedures").commit().batch_id >= 2
+
+
 def test_merging_a_backlog_again_changes_no_row(spark, awkward_dir, tmp_path):
     first, second = (procedure_batch_merge(spark, awkward_dir, str(tmp_path)) for _ in range(2))
     assert_same_rows(rows(second.drop("outcome")), rows(first.drop("outcome")))
