@@ -40,14 +40,14 @@ def variant_tree(text: Column) -> Column:
 def without_remarks(text: Column) -> Column:
     """Drop comments and processing instructions, as the parser loses text that one interrupts.
 
-    A text is left alone if it is corrupt, since the fault may lie in a remark, or if it declares a
-    document type, which may quote anything.
+    A text is left alone if it is corrupt, since the fault may lie in a remark, or if dropping them
+    would corrupt it, as when its document type quotes the start of one.
     """
     stripped = text
     for pattern, replacement in _REMOVALS:
         stripped = F.regexp_replace(stripped, f"(?s)(?=<[!?])(?:{pattern})", replacement)
     has_remarks = text.contains("<!--") | F.ltrim(text, F.lit("<")).contains("<?")
-    is_safe = ~text.contains("<!DOCTYPE") & ~is_corrupt(text)
+    is_safe = ~is_corrupt(text) & ~(text.contains("<!DOCTYPE") & is_corrupt(stripped))
     return F.when(has_remarks & is_safe, stripped).otherwise(text)
 
 

@@ -29,8 +29,9 @@ def all_jobs() -> dict[str, Job]:
 
 
 def _is_job(function: Callable) -> bool:
-    parameters = list(inspect.signature(function).parameters)
-    return parameters[:2] == ["spark", "data_dir"] and not function.__name__.startswith("_")
+    parameters = inspect.signature(function).parameters.values()
+    required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
 
 def restating_sql(job: Job) -> str | None:

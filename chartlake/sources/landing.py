@@ -8,7 +8,7 @@ holds the list of all files, and only new versions are opened.
 import math
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 from itertools import batched
 from urllib.parse import quote
 
@@ -21,7 +21,6 @@ from chartlake.sources.files import Location
 from chartlake.sources.scratch import materialize_measuring
 
 INPUT_PATH_SETTING = "spark.chartlake.inputPath"
-FILE_VERSION = ("rel_path", "file_modification_time")
 FILE_METADATA = (
     "file_path",
     "file_name",
@@ -31,15 +30,15 @@ FILE_METADATA = (
     "file_modification_time",
 )
 
-# Folders down to this depth are dealt out to tasks one by one; below it a task walks on alone.
-_SHARED_LEVELS = 2
+# So many levels of folders are opened before the job looks whether any are left.
+_LEVELS_PER_PASS = 3
 _ENTRIES_PER_BATCH = 10_000
 _FILES_PER_BATCH = 256
 # Reading a small file is mostly waiting for the storage, so each task has several under way.
 _READS_PER_TASK = 8
 _BYTES_PER_TASK = 512 * 2**20
-_ENTRY = "rel_path string, is_folder boolean, modified_micros bigint, size bigint"
-_CONTENT = "rel_path string, modified_micros bigint, content binary"
+_ENTRY = "rel_path string, is_folder boolean, modified_millis bigint, size bigint"
+_CONTENT = "rel_path string, modified_millis bigint, content binary"
 
 
 def input_folder(spark: SparkSession, folder: str | None = None) -> str:
@@ -70,13 +69,9 @@ def unloaded_files(
 ) -> DataFrame:
     """One bronze row per non-empty file whose path and modification time ``loaded`` lacks."""
     root = input_folder(spark, folder)
-    modified = F.timestamp_micros("modified_micros")
-    files = _list_files(spark, root).withColumn("file_modification_time", modified)
-    if loaded is not None:
-        files = files.join(loaded.select(*FILE_VERSION), list(FILE_VERSION), "left_anti")
-    pending, total = materialize_measuring(files, size=F.sum("size"))
-    tasks = math.ceil((total["size"] or 0) / _BYTES_PER_TASK)
-    wanted = _deal_out(pending.select("rel_path", "modified_micros"), tasks)
+    pending, pending_bytes = _pending_files(spark, root, loaded)
+    tasks = math.ceil(pending_bytes / _BYTES_PER_TASK)
+    wanted = _deal_out(pending.select("rel_path", "modified_millis"), tasks)
     size = F.octet_length("content").cast("bigint")
     contents = wanted.mapInArrow(partial(_read, root), _CONTENT).withColumns(
         {
@@ -84,7 +79,7 @@ def unloaded_files(
             "file_size": size,
             "file_block_start": F.lit(0).cast("bigint"),
             "file_block_length": size,
-            "file_modification_time": modified,
+            "file_modification_time": F.timestamp_millis("modified_millis"),
         }
     )
     return _bronze_rows(contents, root)
@@ -101,13 +96,39 @@ def _bronze_rows(files: DataFrame, root: str) -> DataFrame:
     return named.select("rel_path", "value", *FILE_METADATA, "load_datetime")
 
 
-def _list_files(spark: SparkSession, root: str) -> DataFrame:
-    entries = spark.range(1, numPartitions=1).select(
-        F.lit("").alias("rel_path"), F.lit(True).alias("is_folder")
+def _pending_files(
+    spark: SparkSession, root: str, loaded: DataFrame | None
+) -> tuple[DataFrame, int]:
+    """The entries of the files to load, and their bytes.
+
+    Folders are dealt out anew at every level, so no task walks the tree of a large sender alone.
+    """
+    open_folders = partial(_open_folders, root)
+    folders = spark.range(1, numPartitions=1).selectExpr("'' AS rel_path", "true AS is_folder")
+    files, total_bytes = [], 0
+    while True:
+        entries = folders.mapInArrow(open_folders, _ENTRY)
+        for _ in range(_LEVELS_PER_PASS - 1):
+            entries = _deal_out(entries).mapInArrow(open_folders, _ENTRY)
+        entries, found = materialize_measuring(
+            entries if loaded is None else _without_loaded(entries, loaded),
+            bytes=F.sum("size"),
+            folders=F.count_if("is_folder"),
+        )
+        files.append(entries.where("NOT is_folder"))
+        total_bytes += found["bytes"] or 0
+        if not found["folders"]:
+            return reduce(DataFrame.unionByName, files), total_bytes
+        folders = _deal_out(entries.where("is_folder"))
+
+
+def _without_loaded(entries: DataFrame, loaded: DataFrame) -> DataFrame:
+    known = loaded.select(
+        "rel_path",
+        F.lit(False).alias("is_folder"),
+        F.unix_millis("file_modification_time").alias("modified_millis"),
     )
-    for _ in range(_SHARED_LEVELS):
-        entries = _deal_out(entries.mapInArrow(partial(_open_folders, root, False), _ENTRY))
-    return entries.mapInArrow(partial(_open_folders, root, True), _ENTRY)
+    return entries.join(known, known.columns, "left_anti")
 
 
 def _deal_out(entries: DataFrame, tasks: int = 1) -> DataFrame:
@@ -116,21 +137,18 @@ def _deal_out(entries: DataFrame, tasks: int = 1) -> DataFrame:
     return entries.repartition(max(tasks, cores), "rel_path")
 
 
-def _open_folders(
-    root: str, recursive: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by its entries, or by all files below it; files pass through."""
+def _open_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each folder by its subfolders and non-empty files; files pass through."""
     files, base = _file_system(root)
 
     def entries_of(folder: str) -> Iterator[dict]:
-        selector = fs.FileSelector(f"{base}/{folder}", bool(folder), recursive)
-        for info in files.get_file_info(selector):
+        for info in files.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True)):
             is_folder = info.type == fs.FileType.Directory
-            if (is_folder and not recursive) or (info.is_file and info.size):
+            if is_folder or (info.is_file and info.size):
                 yield {
                     "rel_path": info.path[len(base) + 1 :],
                     "is_folder": is_folder,
-                    "modified_micros": _modified_micros(info),
+                    "modified_millis": _modified_millis(info),
                     "size": info.size or 0,
                 }
 
@@ -151,7 +169,7 @@ def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 content = stream.read()
         except FileNotFoundError:
             return None
-        unchanged = _modified_micros(files.get_file_info(path)) == entry["modified_micros"]
+        unchanged = _modified_millis(files.get_file_info(path)) == entry["modified_millis"]
         return {**entry, "content": content} if unchanged else None
 
     entries = (entry for batch in batches for entry in batch.to_pylist())
@@ -165,5 +183,6 @@ def _file_system(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
-def _modified_micros(info: fs.FileInfo) -> int:
-    return (info.mtime_ns or 0) // 1000
+def _modified_millis(info: fs.FileInfo) -> int:
+    """As precise as Spark's file source, so that both ways of loading see the same version."""
+    return (info.mtime_ns or 0) // 1_000_000

@@ -70,7 +70,7 @@ def test_an_overwritten_file_loads_again_if_its_time_is_new(lake, landing, overw
 
 
 def test_overwrites_can_be_turned_on_but_not_off_again(lake, landing):
-    cda.deliver(landing, "a.xml", "a", at())
+    cda.deliver(landing, "a.xml", "a", at(microseconds=123_456))
     lake.ingest(landing, overwrites=False)
     cda.deliver(landing, "b.xml", "b", at())
     lake.ingest(landing)
