@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.gold import observation_table, procedure_table
-from chartlake.operators.keyed import merge_outcomes
+from chartlake.operators.keyed import latest_per_key, merge_outcomes
 from chartlake.sources.datasets import read_table
 from chartlake.sources.merged_table import KeyedTable
-from chartlake.sources.scratch import new_folder
+from chartlake.sources.scratch import materialize, new_folder
 
 
 def merge_backlog(table: KeyedTable, backlog: DataFrame) -> DataFrame:
-    """Merge one batch, and return the whole table with each key's ``outcome``."""
+    """Merge one batch, and return the whole table with each key's ``outcome``.
+
+    Only rows that win are written, so merging the same batch again publishes nothing.
+    """
     table.create(backlog.schema)
-    before = table.version()
-    table.append(backlog)
-    merged, _ = table.batches(before, table.version())
-    return merge_outcomes(table.read(before), merged, table.keys, table.sequence)
+    newest = latest_per_key(backlog, table.keys, table.sequence)
+    merged = materialize(merge_outcomes(table.read(), newest, table.keys, table.sequence))
+    table.append(merged.where(F.col("outcome").isin("inserted", "updated")).drop("outcome"))
+    return merged
 
 
 def split_by_arrival(feed: DataFrame, cut: datetime) -> tuple[DataFrame, DataFrame]:
@@ -36,7 +39,7 @@ def procedure_batch_merge(
     """Catch a stored procedures table up with a backlog, and report the outcome for every key."""
     table = procedure_table(spark, output or new_folder(spark, "procedure_batch_merge"))
     earlier, backlog = split_by_arrival(read_table(spark, data_dir, "procedure_feed"), backlog_from)
-    table.append(earlier)
+    table.append(earlier, batch_id=0)
     return merge_backlog(table, backlog)
 
 

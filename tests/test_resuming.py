@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chartlake.gold import procedure_table
 from chartlake.jobs import all_jobs
 from chartlake.plans.changes.merges import procedure_batch_merge
 from chartlake.sources.table import Table
@@ -50,7 +51,12 @@ def test_a_feed_of_one_file_is_merged_in_several_batches(spark, sample_dir, tmp_
     assert Table(spark, tmp_path / "issued_procedures").commit().batch_id >= 2
 
 
-def test_merging_a_backlog_again_changes_no_row(spark, awkward_dir, tmp_path):
-    first, second = (procedure_batch_merge(spark, awkward_dir, str(tmp_path)) for _ in range(2))
+def test_merging_a_backlog_again_changes_nothing(spark, awkward_dir, tmp_path):
+    table = procedure_table(spark, str(tmp_path))
+    first = procedure_batch_merge(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(rows(table.read()), rows(first.drop("outcome")))
+    version = table.version()
+    second = procedure_batch_merge(spark, awkward_dir, str(tmp_path))
+    assert table.version() == version
     assert_same_rows(rows(second.drop("outcome")), rows(first.drop("outcome")))
     assert {row["outcome"] for row in rows(second)} == {"ignored", "untouched"}
