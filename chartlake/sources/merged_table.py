@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.operators.keyed import BROADCAST_KEYS, latest_per_key, sharing_keys
+from chartlake.operators.keyed import latest_per_key, sharing_keys
 from chartlake.sources.table import Commit, Table, Transform
 
 
@@ -53,22 +53,16 @@ class MergedTable(Table):
         rows = self._scan(commit)
         if commit.appended_rows == 0:
             return rows
-        if commit.appended_rows > min(BROADCAST_KEYS, commit.base_rows // 4):
+        if commit.appended_rows > commit.base_rows // 4:
             return self._merge(rows)
         batches = self._scan(commit, range(commit.base + 1, commit.version + 1))
-        settled = sharing_keys(rows, batches, self.keys, commit.appended_rows, "left_anti")
-        touched = sharing_keys(rows, batches, self.keys, commit.appended_rows)
-        return settled.unionByName(self._merge(touched))
-
-    def batches(self, after: int, until: int) -> tuple[DataFrame, int]:
-        """The rows of the batches stored between two versions, and how many they are."""
-        commits = (self.commit(version) for version in range(after + 1, until + 1))
-        added = {commit.version: commit.new_rows for commit in commits if commit.new_rows}
-        return self._scan(self._existing(until), list(added)), sum(added.values())
+        settled = sharing_keys(rows, batches, self.keys, "left_anti")
+        return settled.unionByName(self._merge(sharing_keys(rows, batches, self.keys)))
 
     def _touched(self, old: Commit, new: Commit) -> tuple[DataFrame, DataFrame]:
-        batches, count = self.batches(old.version, new.version)
-        before = sharing_keys(self._scan(old), batches, self.keys, count)
+        between = range(old.version + 1, new.version + 1)
+        batches = self._scan(new, [version for version in between if self.commit(version).new_rows])
+        before = sharing_keys(self._scan(old), batches, self.keys)
         before = self._merge(before) if old.appended_rows else before
         return before, self._merge(before.unionByName(batches))
 

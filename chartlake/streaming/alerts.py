@@ -15,7 +15,7 @@ from chartlake.model import ALLERGIES, LAB_RESULTS, MEDICATIONS, PATIENT
 from chartlake.operators.keyed import join_on, sharing_keys
 from chartlake.sources.datasets import stream_table
 from chartlake.sources.merged_table import MergedTable
-from chartlake.sources.scratch import materialize, materialize_measuring, new_folder
+from chartlake.sources.scratch import materialize, new_folder
 from chartlake.sources.table import Table
 from chartlake.streaming import flow
 
@@ -74,8 +74,8 @@ def track_labs_after_procedures(procedures: DataFrame, observations: DataFrame,
     matches.create(labs_after(events, events).schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch, size = materialize_measuring(batch.distinct(), events=F.count("*"))
-        known = materialize(sharing_keys(seen.read(), batch, _STAY, size["events"]))
+        batch = materialize(batch.distinct())
+        known = materialize(sharing_keys(seen.read(), batch, _STAY))
         new = batch.join(known, batch.columns, "left_anti")
         found = labs_after(new, known.unionByName(new)).unionByName(labs_after(known, new))
         # In this order a stop between the two writes leaves the events new for the replay.

@@ -55,13 +55,17 @@ def test_merge_outcomes(spark):
     }
 
 
-@pytest.mark.parametrize("batch_rows", [2, keyed.BROADCAST_KEYS + 1])
-def test_keys_are_broadcast_only_for_a_small_batch(spark, batch_rows):
-    table = versions(spark, ("a", 1, ""), ("b", 1, ""), (None, 1, ""))
-    batch = versions(spark, ("a", 2, ""), (None, 2, ""))
-    shared = keyed.sharing_keys(table, batch, ["key"], batch_rows)
-    assert {row.key for row in shared.collect()} == {"a", None}
-    assert ("BroadcastHashJoin" in plan(shared)) == (batch_rows == 2)
+@pytest.mark.parametrize("words, most_strays", [(keyed.FILTER_WORDS, 0), (200, 400), (1, 19_000)])
+def test_a_key_filter_of_any_size_keeps_all_wanted_keys(spark, monkeypatch, words, most_strays):
+    monkeypatch.setattr(keyed, "FILTER_WORDS", words)
+    table, batch = (spark.range(n).selectExpr("nullif(id, 0) AS key") for n in (20_000, 1_000))
+    shared = keyed.sharing_keys(table, batch, ["key"])
+    rest = keyed.sharing_keys(table, batch, ["key"], "left_anti")
+    assert tuples(batch) <= tuples(shared)
+    assert shared.count() <= 1_000 + most_strays
+    assert tuples(shared) + tuples(rest) == tuples(table)
+    assert "BroadcastHashJoin" in plan(shared)
+    assert "BroadcastHashJoin" in plan(rest)
 
 
 def groups_of_values():
