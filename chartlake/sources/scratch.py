@@ -4,9 +4,14 @@ import tempfile
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake.sources.files import Location
 
+# A lookup table is sent to every executor only up to this setting's number of rows.
+BROADCAST_ROWS_SETTING = "spark.chartlake.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 250_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may leave it unset."""
@@ -43,3 +48,14 @@ def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFram
     seen = Observation()
     stored = materialize(rows.observe(seen, *[m.alias(name) for name, m in measures.items()]))
     return stored, seen.get
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Store and count narrow rows that a larger table is about to be joined with.
+
+    Few enough rows are broadcast, so that the large table stays where it is. More rows meet it in
+    a shuffle, where adaptive execution can split hot keys because both sides are plain scans.
+    """
+    stored, measured = materialize_measuring(rows, total=F.count("*"))
+    limit = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
+    return F.broadcast(stored) if measured["total"] <= int(limit) else stored
