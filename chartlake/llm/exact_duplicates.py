@@ -109,7 +109,7 @@ def _fingerprints(texts: DataFrame, polynomial: Polynomial, label: Callable) ->
         return struct_of(
             label=pa.array(map(label, whole), pa.string()),
             size=pa.array(map(len, whole), pa.int64()),
-            lanes=pa.array([term(data, 0) if len(data) <= limit else None for data in whole], LANES),
+            lanes=pa.array([term(d, 0) if len(d) <= limit else None for d in whole], LANES),
             chunks=pa.array([polynomial.cut(d) if len(d) > limit else None for d in whole], CHUNKS),
         )
 

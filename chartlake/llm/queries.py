@@ -5,20 +5,26 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm.corpus import read_corpus, whole_text
+from chartlake.llm.corpus import in_fold, read_corpus, whole_text
 from chartlake.llm.exact_duplicates import exact_duplicate_groups
+from chartlake.llm.language_model import score_documents
 from chartlake.llm.mixing import mix_schedule
+from chartlake.llm.near_duplicates import near_duplicate_classes
+from chartlake.llm.neighbours import build_index
 from chartlake.llm.packing import cut_documents, pack_pieces
 from chartlake.llm.secret_scan import NOVEL, RULES, find_secrets
 from chartlake.llm.segments import tokenizer_path
 from chartlake.llm.sharding import assign_shards
 from chartlake.llm.token_counts import count_tokens
+from chartlake.llm.toxicity import ToxicityModel, score_toxicity, train_classifier
 
 CONTEXT_TOKENS = 2048
 END_ID = 0
 SHARDS = 8
+NEIGHBOURS = 10
 COUNTING_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+SCORING_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +44,44 @@ def packing_manifest(documents: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class of near duplicates, and mark the one of each that stays."""
+    return near_duplicate_classes(read_corpus(spark, data_dir)).drop("key")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw as many tokens as the corpus has, with the sources' weights evened out."""
     return mix_schedule(read_corpus(spark, data_dir)).drop("key")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity, with a fifth of the labels held out for evaluation."""
+    documents = read_corpus(spark, data_dir)
+    return score_toxicity(documents, toxicity_model(documents, data_dir)).select(
+        "doc_id",
+        _label_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(documents: DataFrame, data_dir: str) -> ToxicityModel:
+    """The classifier learnt from these documents and those of the folder's labels not held out."""
+    labels = documents.sparkSession.read.parquet(f"{data_dir}/labels.parquet")
+    return train_classifier(documents, labels.where(~_label_held_out()))
+
+
+def _label_held_out() -> Column:
+    return in_fold(0, folds=5)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the ten nearest to each whose id is divisible by 100."""
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    index = build_index(embeddings, k=NEIGHBOURS)
+    return index.search(embeddings.where(F.col("vec_id") % 100 == 0), NEIGHBOURS)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the credentials in each document, with counts and a digest of the known kinds."""
 
@@ -88,3 +127,9 @@ def stratified_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "source",
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's probability under models learnt from six sevenths of the corpus."""
+    documents = read_corpus(spark, data_dir)
+    return score_documents(documents, in_fold(2, folds=7), tokenizer_path(SCORING_TOKENIZER))
