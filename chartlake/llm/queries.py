@@ -133,3 +133,17 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's probability under models learnt from six sevenths of the corpus."""
     documents = read_corpus(spark, data_dir)
     return score_documents(documents, in_fold(2, folds=7), tokenizer_path(SCORING_TOKENIZER))
+
+
+JOBS = (
+    token_counts,
+    packed_sequences,
+    near_duplicates,
+    source_mix,
+    toxicity_scores,
+    nearest_neighbours,
+    secret_spans,
+    exact_duplicates,
+    stratified_shards,
+    language_model_scores,
+)

@@ -6,24 +6,11 @@ import pytest
 
 import corpus_pipeline
 from chartlake.llm import queries
+from chartlake.llm.__main__ import main
 from chartlake.sources.scratch import materialize
 from tests.llm.corpora import odd_rows, prose, write_folder
 from tests.support.compare import rows, tuples
 
-JOBS = [
-    queries.token_counts,
-    queries.packed_sequences,
-    queries.near_duplicates,
-    queries.source_mix,
-    queries.toxicity_scores,
-    queries.nearest_neighbours,
-    queries.secret_spans,
-    queries.exact_duplicates,
-    queries.stratified_shards,
-    queries.language_model_scores,
-    corpus_pipeline.run,
-]
-
 
 def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     clean = [(n, prose(n, 150), "web" if n % 4 else "news") for n in range(100, 200)]
@@ -50,6 +37,11 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert firsts == Counter(doc_id for doc_id, _, _ in mixed.elements())
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [*queries.JOBS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus_dir, job):
     assert rows(job(spark, empty_corpus_dir)) == []
+
+
+def test_the_command_line_writes_the_result_of_a_job(spark, odd_corpus_dir, tmp_path):
+    main(["secret_spans", "--data", odd_corpus_dir, "--output", str(tmp_path / "spans")])
+    assert spark.read.parquet(str(tmp_path / "spans")).count() == len(odd_rows())
