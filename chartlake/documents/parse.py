@@ -60,9 +60,7 @@ def literal_sections(documents: DataFrame) -> DataFrame:
 
 def visit_documents(bronze: DataFrame, visitor: Visitor, fields: str) -> DataFrame:
     """One row per finding of ``visitor`` in a parsable load, with the load's other columns."""
-    parsable = check_documents(bronze).where(~F.col("corrupt"))
-    found = parsable.select("*", F.inline(visit(F.col("value"), visitor, fields)))
-    return found.drop("value", "corrupt")
+    return bronze.select("*", F.inline(visit(F.col("value"), visitor, fields))).drop("value")
 
 
 def numbered(rows: DataFrame, elements: Column, name: str) -> DataFrame:

@@ -33,22 +33,24 @@ def variant_tree(text: Column) -> Column:
     The VARIANT parser fails the job on corrupt text in every mode, hence the check. It is called
     inside a lambda because Spark 4.1 cannot compile it, and would otherwise try to in every task.
     """
-    well_formed = F.when(~is_corrupt(text), F.array(without_remarks(text)))
+    well_formed = F.when(~is_corrupt(text), F.array(without_remarks(text, checked=True)))
     return F.transform(well_formed, lambda xml: F.from_xml(xml, "variant"))[0]
 
 
-def without_remarks(text: Column) -> Column:
+def without_remarks(text: Column, checked: bool = False) -> Column:
     """Drop comments and processing instructions, as the parser loses text that one interrupts.
 
     A text is left alone if it is corrupt, since the fault may lie in a remark, or if dropping them
-    would corrupt it, as when its document type quotes the start of one.
+    would corrupt it, as when its document type quotes the start of one. ``checked`` says that the
+    text is known to be well-formed, which saves a parse.
     """
     stripped = text
     for pattern, replacement in _REMOVALS:
         stripped = F.regexp_replace(stripped, f"(?s)(?=<[!?])(?:{pattern})", replacement)
     has_remarks = text.contains("<!--") | F.ltrim(text, F.lit("<")).contains("<?")
-    is_safe = ~is_corrupt(text) & ~(text.contains("<!DOCTYPE") & is_corrupt(stripped))
-    return F.when(has_remarks & is_safe, stripped).otherwise(text)
+    is_sound = F.lit(True) if checked else ~is_corrupt(text)
+    stays_sound = ~(text.contains("<!DOCTYPE") & is_corrupt(stripped))
+    return F.when(has_remarks & is_sound & stays_sound, stripped).otherwise(text)
 
 
 def plain(tree: Column, path: str) -> Column:

@@ -33,17 +33,34 @@ def visit(text: Column, visitor: Visitor, fields: str) -> Column:
     return visit_documents(text.cast("binary"))
 
 
-def _root(content: bytes) -> Element | None:
-    """Parse as leniently as Spark does: names as written, and anything after the root ignored."""
-    builder = TreeBuilder()
+def _root(content: bytes, may_have_type: bool = True) -> Element | None:
+    """Parse by Spark's rules, but to any depth.
+
+    Names count as written and anything after the root is ignored. So is what a document type
+    declares, which makes the use of its entities an error.
+    """
+    builder, text, type_end = TreeBuilder(), content.decode(errors="replace"), []
     holder = builder.start("", {})
     parser = expat.ParserCreate()
-    parser.specified_attributes = True
+
+    def check_declaration(version: str, *_) -> None:
+        if version not in ("1.0", "1.1"):
+            raise expat.ExpatError(version)
+
+    def stop_after_type() -> None:
+        type_end.append(parser.CurrentByteIndex + 1)
+        raise expat.ExpatError("document type")
+
+    parser.buffer_text = True
+    parser.XmlDeclHandler = check_declaration
+    parser.EndDoctypeDeclHandler = stop_after_type
     parser.StartElementHandler = builder.start
     parser.EndElementHandler = builder.end
     parser.CharacterDataHandler = builder.data
     with suppress(expat.ExpatError):
-        parser.Parse(content.decode(errors="replace"), True)
+        parser.Parse(text, True)
+    if type_end:
+        return _root(b" " + text.encode()[type_end[0] :], False) if may_have_type else None
     root_was_closed = builder.end("") is holder
     return holder[0] if root_was_closed and len(holder) else None
 

@@ -1,139 +1,336 @@
-"""The rules of HL7 CDA Release 2 and its common templates, for the elements that senders use.
+"""The classes, data types and narrative elements of HL7 CDA Release 2, and common templates.
 
 The standard's schema files are not distributed with this library, so its rules are restated here.
-A rule's key is an element name, or ``parent/name`` where the name alone is ambiguous. Members are
-listed in the order that the standard demands: plain for exactly one, ``?`` for at most one, ``*``
-for any number, ``+`` for at least one, and ``|`` between alternatives.
+A type lists its children in the order that the standard demands, and its ``@attributes``. A member
+is plain for exactly one, ``?`` for at most one, ``*`` for any number and ``+`` for at least one,
+with ``|`` between alternatives. ``name:Type`` gives a child's type, which is otherwise the one in
+``USUAL_TYPES``, else the type of the child's own name. ``@name=pattern`` limits an attribute's
+values, which are otherwise those in ``USUAL_VALUES``. ``#text*`` allows text.
 """
 
-# The key of the rule for what stands at the top of a file.
+# The type of what stands at the top of a file.
 FILE = "/"
 
-_BASE = "realmCode* typeId? templateId*"
+_UID = (
+    r"[0-2](\.(0|[1-9][0-9]*))*+"
+    "|[0-9a-zA-Z]{8}(-[0-9a-zA-Z]{4}){3}-[0-9a-zA-Z]{12}"
+    "|[A-Za-z][A-Za-z0-9-]*"
+)
+_TIME = r"[0-9]{1,8}|([0-9]{9,14}|[0-9]{14}\.[0-9]+)([+-][0-9]{1,4})?"
+_REAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_BOOLEAN = "true|false"
+
+USUAL_VALUES = {
+    "nullFlavor": "NI|NA|MSK|OTH|NINF|PINF|UNK|ASKU|NAV|NASK|TRC|NP",
+    "root codeSystem": _UID,
+    "code unit classCode typeCode mediaType language ID IDREF": r"\S+",
+    "moodCode": r"EVN|INT|APT|ARQ|DEF|GOL|PRMS|PRP|RQO|SLOT|OPT|PERM|PERMRQ|EVN\.CRT",
+    "negationInd inversionInd contextConductionInd inclusive inverted": _BOOLEAN,
+    "institutionSpecified displayable isNotOrdered unsorted": _BOOLEAN,
+    "contextControlCode": "OP",
+    "determinerCode": "INSTANCE",
+    "representation": "B64|TXT",
+    "operator": "A|E|H|I|P",
+}
+
+USUAL_TYPES = {
+    "II": "id setId templateId",
+    "CS": "realmCode languageCode signatureCode",
+    "CD": """
+        code functionCode confidentialityCode maritalStatusCode religiousAffiliationCode raceCode
+        ethnicGroupCode administrativeGenderCode standardIndustryClassCode priorityCode methodCode
+        interpretationCode targetSiteCode approachSiteCode routeCode administrationUnitCode
+        awarenessCode dischargeDispositionCode modeCode proficiencyLevelCode translation""",
+    "ED": "text originalText desc thumbnail",
+    "ST": "title derivationExpr lotNumberText",
+    "SC": "manufacturerModelName softwareName",
+    "BL": "seperatableInd preferenceInd",
+    "INT": "versionNumber sequenceNumber",
+    "TS": "birthTime copyTime",
+    "IVL_TS": "effectiveTime time validTime useablePeriod",
+    "IVL_PQ": "doseQuantity rateQuantity",
+    "IVL_INT": "repeatNumber",
+    "AD": "addr",
+    "TEL": "telecom",
+    "EN": "name",
+    "Person": "assignedPerson associatedPerson guardianPerson maintainingPerson relatedPerson",
+    "Organization": """
+        representedOrganization providerOrganization manufacturerOrganization scopingOrganization
+        guardianOrganization receivedOrganization serviceProviderOrganization wholeOrganization""",
+}
+
+_ANY = "@nullFlavor?"
+_CODED = f"{_ANY} @code? @codeSystem? @codeSystemName? @codeSystemVersion? @displayName?"
+_STRING = f"{_ANY} #text* @representation? @mediaType? @language?"
+_QUANTITIES = {
+    "TS": f"{_ANY} @value?={_TIME}",
+    "INT": f"{_ANY} @value?=[+-]?[0-9]+",
+    "REAL": f"{_ANY} @value?={_REAL}",
+    "MO": f"{_ANY} @value?={_REAL} @currency?",
+    "PQ": f"{_ANY} @value?={_REAL} @unit? translation*:PQR",
+}
+_ADDRESS_PARTS = """
+    delimiter country state county city postalCode streetAddressLine houseNumber
+    houseNumberNumeric direction streetName streetNameBase streetNameType additionalLocator unitID
+    unitType careOf censusTract deliveryAddressLine deliveryInstallationType
+    deliveryInstallationArea deliveryInstallationQualifier deliveryMode deliveryModeIdentifier
+    buildingNumberSuffix postBox precinct""".split()
+
+DATA_TYPES = {
+    "BL": f"{_ANY} @value?={_BOOLEAN}",
+    "II": f"{_ANY} @root? @extension? @assigningAuthorityName? @displayable?",
+    "CS": f"{_ANY} @code?",
+    "CD CE CV CO": f"{_CODED} originalText? qualifier*:CR translation*",
+    "CR": f"{_ANY} @inverted? name?:CD value?:CD",
+    "PQR": f"{_CODED} @value?={_REAL} originalText?",
+    "ST": _STRING,
+    "SC": f"{_STRING} {_CODED}",
+    "ED": f"""
+        {_STRING} @compression? @integrityCheck? @integrityCheckAlgorithm? reference?:TEL
+        thumbnail?""",
+    "TEL URL": f"{_ANY} @value? @use? useablePeriod*",
+    "AD": f"{_ANY} #text* @use? @isNotOrdered? {'|'.join(_ADDRESS_PARTS)}*:ADXP useablePeriod*",
+    "ADXP": f"{_STRING} @partType?",
+    "EN PN ON TN": f"{_ANY} #text* @use? delimiter|family|given|prefix|suffix*:ENXP validTime?",
+    "ENXP": f"{_STRING} @partType? @qualifier?",
+    **_QUANTITIES,
+    **{f"IVXB_{name}": f"{members} @inclusive?" for name, members in _QUANTITIES.items()},
+    **{
+        f"IVL_{name} SXCM_{name}": f"""
+            {members} @operator? low?:IVXB_{name} center?:{name} width?:{name.replace("TS", "PQ")}
+            high?:IVXB_{name}"""
+        for name, members in _QUANTITIES.items()
+    },
+    "PIVL_TS": f"""
+        {_QUANTITIES["TS"]} @operator? @alignment? @institutionSpecified? phase?:IVL_TS
+        period?:PQ""",
+    "EIVL_TS": f"{_QUANTITIES['TS']} @operator? event?:CD offset?:IVL_PQ",
+    "SXPR_TS": f"{_QUANTITIES['TS']} @operator? comp+:IVL_TS",
+    "RTO RTO_QTY_QTY RTO_PQ_PQ RTO_MO_PQ": f"{_ANY} numerator?:PQ denominator?:PQ",
+}
+
+_STYLED = "@ID? @language? @styleCode?"
+_ALIGNED = f"{_STYLED} @align?=left|center|right|justify|char @char? @charoff? @valign?"
+_INLINE = "content|linkHtml|sub|sup|br|footnote|footnoteRef|renderMultiMedia"
+
+NARRATIVE = {
+    "Narrative": f"{_STYLED} @mediaType? #text* {_INLINE}|paragraph|list|table*",
+    "content": f"{_STYLED} @revised?=insert|delete #text* {_INLINE}*",
+    "linkHtml": f"{_STYLED} @name? @href? @rel? @rev? @title? #text* footnote|footnoteRef*",
+    "sub sup": "#text*",
+    "br": "",
+    "footnote": f"""
+        {_STYLED} #text* content|linkHtml|sub|sup|br|renderMultiMedia|paragraph|list|table*""",
+    "footnoteRef": f"{_STYLED} @IDREF",
+    "renderMultiMedia": f"{_STYLED} @referencedObject caption?",
+    "paragraph": f"{_STYLED} #text* caption? {_INLINE}*",
+    "list": f"{_STYLED} @listType?=ordered|unordered caption? item+",
+    "item": f"{_STYLED} #text* caption? {_INLINE}|paragraph|list|table*",
+    "caption": f"{_STYLED} #text* linkHtml|sub|sup|footnote|footnoteRef*",
+    "table": f"""
+        {_STYLED} @summary? @width? @border? @frame? @rules? @cellspacing? @cellpadding? caption?
+        col|colgroup* thead? tfoot? tbody+""",
+    "col": f"{_ALIGNED} @span? @width?",
+    "colgroup": f"{_ALIGNED} @span? @width? col*",
+    "thead tfoot tbody": f"{_ALIGNED} tr+",
+    "tr": f"{_ALIGNED} th|td+",
+    "th td": f"""
+        {_ALIGNED} @abbr? @axis? @headers? @scope? @rowspan? @colspan? #text*
+        {_INLINE}|paragraph|list*""",
+}
+
 _STATEMENT = (
     "act|encounter|observation|observationMedia|organizer|procedure|regionOfInterest"
     "|substanceAdministration|supply"
 )
-_PEOPLE = "performer* author* informant* participant*"
+_PEOPLE = "subject? specimen* performer* author* informant* participant*"
 _LINKS = "entryRelationship* reference* precondition*"
+_ENTITY = "@classCode? @determinerCode?"
+_MATERIAL = "@classCode?=MMAT @determinerCode?=KIND code? name?"
+_EVENT = "@classCode? @moodCode?=EVN"
 
-# The children that the schema allows.
-CONTENT = {
+# What every class begins with, and the two elements that narrow a data type.
+CLASS_BASE = f"{_ANY} realmCode* typeId? templateId*"
+NARROWED = {
     FILE: "ClinicalDocument",
+    "typeId": r"@root=2\.16\.840\.1\.113883\.1\.3 @extension",
+    "statusCode": f"""
+        {_ANY}
+        @code?=normal|aborted|active|cancelled|completed|held|new|suspended|nullified|obsolete""",
+}
+
+CLASSES = {
     "ClinicalDocument": """
-        realmCode* typeId templateId* id code title? effectiveTime confidentialityCode
-        languageCode? setId? versionNumber? copyTime? recordTarget+ author+ dataEnterer?
-        informant* custodian informationRecipient* legalAuthenticator? authenticator* participant*
-        inFulfillmentOf* documentationOf* relatedDocument* authorization* componentOf? component""",
-    "recordTarget": f"{_BASE} patientRole",
-    "patientRole": f"{_BASE} id+ addr* telecom* patient? providerOrganization?",
-    "patient": f"""
-        {_BASE} id? name* administrativeGenderCode? birthTime? maritalStatusCode?
-        religiousAffiliationCode? raceCode? ethnicGroupCode? guardian* birthplace?
-        languageCommunication*""",
-    "author": f"{_BASE} functionCode? time assignedAuthor",
-    "assignedAuthor": f"""
-        {_BASE} id+ code? addr* telecom* assignedPerson|assignedAuthoringDevice?
+        @classCode?=DOCCLIN @moodCode?=EVN typeId id code title? effectiveTime:TS
+        confidentialityCode languageCode? setId? versionNumber? copyTime? recordTarget+ author+
+        dataEnterer? informant* custodian informationRecipient* legalAuthenticator? authenticator*
+        participant*:Participant inFulfillmentOf* documentationOf* relatedDocument* authorization*
+        componentOf? component:Body""",
+    "recordTarget": "@typeCode?=RCT @contextControlCode? patientRole",
+    "patientRole": "@classCode?=PAT id+ addr* telecom* patient? providerOrganization?",
+    "patient": """
+        @classCode?=PSN @determinerCode? id? name* administrativeGenderCode? birthTime?
+        maritalStatusCode? religiousAffiliationCode? raceCode? ethnicGroupCode? guardian*
+        birthplace? languageCommunication*""",
+    "guardian": "@classCode?=GUARD id* code? addr* telecom* guardianPerson|guardianOrganization",
+    "birthplace": "@classCode?=BIRTHPL place",
+    "place": "@classCode?=PLC @determinerCode? name? addr?",
+    "languageCommunication": "languageCode? modeCode? proficiencyLevelCode? preferenceInd?",
+    "Person": "@classCode?=PSN @determinerCode? name*",
+    "Organization": """
+        @classCode?=ORG @determinerCode? id* name* telecom* addr* standardIndustryClassCode?
+        asOrganizationPartOf?""",
+    "asOrganizationPartOf": """
+        @classCode?=PART id* code? statusCode?:CS effectiveTime? wholeOrganization?""",
+    "author": "@typeCode?=AUT @contextControlCode? functionCode? time:TS assignedAuthor",
+    "assignedAuthor": """
+        @classCode?=ASSIGNED id+ code? addr* telecom* assignedPerson|assignedAuthoringDevice?
         representedOrganization?""",
-    "representedOrganization": f"""
-        {_BASE} id* name* telecom* addr* standardIndustryClassCode? asOrganizationPartOf?""",
-    "custodian": f"{_BASE} assignedCustodian",
-    "relatedDocument": f"{_BASE} parentDocument",
-    "parentDocument": f"{_BASE} id+ code? text? setId? versionNumber?",
-    "ClinicalDocument/component": f"{_BASE} nonXMLBody|structuredBody",
-    "nonXMLBody": f"{_BASE} text confidentialityCode? languageCode?",
-    "structuredBody": f"{_BASE} confidentialityCode? languageCode? component+",
-    "structuredBody/component": f"{_BASE} section",
-    "section/component": f"{_BASE} section",
-    "section": f"""
-        {_BASE} id? code? title? text? confidentialityCode? languageCode? subject? author*
-        informant* entry* component*""",
-    "entry": f"{_BASE} {_STATEMENT}",
-    "entryRelationship": f"{_BASE} sequenceNumber? seperatableInd? {_STATEMENT}",
-    "organizer/component": f"{_BASE} sequenceNumber? seperatableInd? {_STATEMENT}",
-    "organizer": f"""
-        {_BASE} id* code? statusCode effectiveTime? subject? specimen* {_PEOPLE} reference*
-        precondition* component*""",
-    "observation": f"""
-        {_BASE} id* code derivationExpr? text? statusCode? effectiveTime? priorityCode?
-        repeatNumber? languageCode? value* interpretationCode* methodCode* targetSiteCode*
-        subject? specimen* {_PEOPLE} {_LINKS} referenceRange*""",
-    "substanceAdministration": f"""
-        {_BASE} id* code? text? statusCode? effectiveTime* priorityCode? repeatNumber? routeCode?
-        approachSiteCode* doseQuantity? rateQuantity? maxDoseQuantity? administrationUnitCode?
-        subject? specimen* consumable {_PEOPLE} {_LINKS}""",
-    "consumable": f"{_BASE} manufacturedProduct",
-    "manufacturedProduct": f"""
-        {_BASE} id* manufacturedLabeledDrug|manufacturedMaterial manufacturerOrganization?""",
-    "manufacturedMaterial": f"{_BASE} code? name? lotNumberText?",
+    "assignedAuthoringDevice": """
+        @classCode?=DEV @determinerCode? code? manufacturerModelName? softwareName?
+        asMaintainedEntity*""",
+    "asMaintainedEntity": "@classCode?=MNT effectiveTime? maintainingPerson",
+    "assignedEntity": """
+        @classCode?=ASSIGNED id+ code? addr* telecom* assignedPerson? representedOrganization?""",
+    "dataEnterer": "@typeCode?=ENT @contextControlCode? time?:TS assignedEntity",
+    "informant": "@typeCode?=INF @contextControlCode? assignedEntity|relatedEntity",
+    "relatedEntity": "@classCode code? addr* telecom* effectiveTime? relatedPerson?",
+    "custodian": "@typeCode?=CST assignedCustodian",
+    "assignedCustodian": "@classCode?=ASSIGNED representedCustodianOrganization",
+    "representedCustodianOrganization": "@classCode?=ORG @determinerCode? id+ name? telecom? addr?",
+    "informationRecipient": "@typeCode?=PRCP|TRC intendedRecipient",
+    "intendedRecipient": """
+        @classCode?=ASSIGNED|HLTHCHRT id* addr* telecom* informationRecipient?:Person
+        receivedOrganization?""",
+    "legalAuthenticator": "@typeCode?=LA @contextControlCode? time:TS signatureCode assignedEntity",
+    "authenticator": "@typeCode?=AUTHEN time:TS signatureCode assignedEntity",
+    "Participant": "@typeCode @contextControlCode? functionCode? time? associatedEntity",
+    "associatedEntity": """
+        @classCode id* code? addr* telecom* associatedPerson? scopingOrganization?""",
+    "inFulfillmentOf": "@typeCode?=FLFS order",
+    "order": "@classCode? @moodCode?=RQO id+ code? priorityCode?",
+    "documentationOf": "@typeCode?=DOC serviceEvent",
+    "serviceEvent": f"{_EVENT} id* code? effectiveTime? performer*:Performer",
+    "Performer": "@typeCode=PRF|PPRF|SPRF functionCode? time? assignedEntity",
+    "relatedDocument": "@typeCode=APND|RPLC|XFRM parentDocument",
+    "parentDocument": "@classCode?=DOCCLIN @moodCode?=EVN id+ code? text? setId? versionNumber?",
+    "authorization": "@typeCode?=AUTH consent",
+    "consent": "@classCode?=CONS @moodCode?=EVN id* code? statusCode",
+    "componentOf": "@typeCode?=COMP encompassingEncounter",
+    "encompassingEncounter": """
+        @classCode?=ENC @moodCode?=EVN id* code? effectiveTime dischargeDispositionCode?
+        responsibleParty? encounterParticipant* location?""",
+    "responsibleParty": "@typeCode?=RESP assignedEntity",
+    "encounterParticipant": "@typeCode=ADM|ATND|CON|DIS|REF time? assignedEntity",
+    "location": "@typeCode?=LOC healthCareFacility",
+    "healthCareFacility": "@classCode? id* code? location?:place serviceProviderOrganization?",
+    "Body": "@typeCode?=COMP @contextConductionInd?=true nonXMLBody|structuredBody",
+    "nonXMLBody": "@classCode?=DOCBODY @moodCode?=EVN text confidentialityCode? languageCode?",
+    "structuredBody": """
+        @classCode?=DOCBODY @moodCode?=EVN confidentialityCode? languageCode? component+""",
+    "component": "@typeCode?=COMP @contextConductionInd?=true section",
+    "section": """
+        @ID? @classCode?=DOCSECT @moodCode?=EVN id? code? title? text?:Narrative
+        confidentialityCode? languageCode? subject? author* informant* entry* component*""",
+    "entry": f"@typeCode?=COMP|DRIV @contextConductionInd?=true {_STATEMENT}",
+    "entryRelationship": f"""
+        @typeCode=XCRPT|COMP|RSON|SPRT|CAUS|GEVL|MFST|REFR|SAS|SUBJ @inversionInd?
+        @contextConductionInd? @negationInd? sequenceNumber? seperatableInd? {_STATEMENT}""",
     "act": f"""
-        {_BASE} id* code text? statusCode? effectiveTime? priorityCode? languageCode? subject?
-        specimen* {_PEOPLE} {_LINKS}""",
-    "observation/participant": f"{_BASE} time? awarenessCode? participantRole",
-    "participantRole": f"""
-        {_BASE} id* code? addr* telecom* playingDevice|playingEntity? scopingEntity?""",
-    "playingEntity": f"{_BASE} code? quantity* name* desc?",
+        @classCode=ACT|ACCM|CONS|CTTEVENT|INC|INFRM|PCPR|REG|SPCTRT @moodCode @negationInd? id* code
+        text? statusCode? effectiveTime? priorityCode? languageCode? {_PEOPLE} {_LINKS}""",
+    "encounter": f"""
+        @classCode=ENC @moodCode id* code? text? statusCode? effectiveTime? priorityCode? {_PEOPLE}
+        {_LINKS}""",
+    "observation": f"""
+        @classCode=OBS|ALRT|CASE|CLNTRL|CNOD|COND|DGIMG|INVSTG|OBSCOR|OBSSER|OUTB|SPCOBS @moodCode
+        @negationInd? id* code derivationExpr? text? statusCode? effectiveTime? priorityCode?
+        repeatNumber? languageCode? value*:ANY interpretationCode* methodCode* targetSiteCode*
+        {_PEOPLE} {_LINKS} referenceRange*""",
+    "referenceRange": "@typeCode?=REFV observationRange",
+    "observationRange criterion": r"""
+        @classCode? @moodCode?=EVN\.CRT code? text? value?:ANY interpretationCode?""",
+    "observationMedia": f"@ID? @classCode @moodCode id* languageCode? value:ED {_PEOPLE} {_LINKS}",
+    "regionOfInterest": f"""
+        @ID? @classCode=ROIOVL @moodCode=EVN id+ code:CS value+:INT {_PEOPLE} {_LINKS}""",
+    "organizer": f"""
+        @classCode=BATTERY|CLUSTER @moodCode id* code? statusCode effectiveTime? {_PEOPLE}
+        reference* precondition* component*:Member""",
+    "Member": f"""
+        @typeCode?=COMP @contextConductionInd?=true sequenceNumber? seperatableInd? {_STATEMENT}""",
     "procedure": f"""
-        {_BASE} id* code? text? statusCode? effectiveTime? priorityCode? languageCode? methodCode*
-        approachSiteCode* targetSiteCode* subject? specimen* {_PEOPLE} {_LINKS}""",
+        @classCode=PROC @moodCode @negationInd? id* code? text? statusCode? effectiveTime?
+        priorityCode? languageCode? methodCode* approachSiteCode* targetSiteCode* {_PEOPLE}
+        {_LINKS}""",
+    "substanceAdministration": f"""
+        @classCode=SBADM @moodCode=EVN|INT|PRMS|PRP|RQO @negationInd? id* code? text? statusCode?
+        effectiveTime* priorityCode? repeatNumber? routeCode? approachSiteCode* doseQuantity?
+        rateQuantity? maxDoseQuantity?:RTO administrationUnitCode? subject? specimen* consumable
+        {_PEOPLE} {_LINKS}""",
+    "supply": f"""
+        @classCode=SPLY @moodCode=EVN|INT|PRMS|PRP|RQO id* code? text? statusCode? effectiveTime*
+        priorityCode* repeatNumber? independentInd?:BL quantity?:PQ expectedUseTime?:IVL_TS subject?
+        specimen* product? {_PEOPLE} {_LINKS}""",
+    "consumable": "@typeCode?=CSM manufacturedProduct",
+    "product": "@typeCode?=PRD manufacturedProduct",
+    "manufacturedProduct": """
+        @classCode?=MANU id* manufacturedLabeledDrug|manufacturedMaterial
+        manufacturerOrganization?""",
+    "manufacturedLabeledDrug": _MATERIAL,
+    "manufacturedMaterial": f"{_MATERIAL} lotNumberText?",
+    "subject": "@typeCode?=SBJ @contextControlCode? awarenessCode? relatedSubject",
+    "relatedSubject": "@classCode?=PAT|PRS code? addr* telecom* subject?:SubjectPerson",
+    "SubjectPerson": "@classCode?=PSN @determinerCode? name* administrativeGenderCode? birthTime?",
+    "specimen": "@typeCode?=SPC specimenRole",
+    "specimenRole": "@classCode?=SPEC id* specimenPlayingEntity?:playingEntity",
+    "performer": "@typeCode?=PRF time? modeCode? assignedEntity",
+    "participant": "@typeCode @contextControlCode? time? awarenessCode? participantRole",
+    "participantRole": """
+        @classCode? id* code? addr* telecom* playingDevice|playingEntity? scopingEntity?""",
+    "playingDevice": f"{_ENTITY} code? manufacturerModelName? softwareName?",
+    "playingEntity": f"{_ENTITY} code? quantity*:PQ name* desc?",
+    "scopingEntity": f"{_ENTITY} id* code? desc?",
+    "precondition": "@typeCode?=PRCN criterion",
+    "reference": """
+        @typeCode=XCRPT|RPLC|SPRT|ELNK|REFR|SUBJ seperatableInd?
+        externalAct|externalObservation|externalProcedure|externalDocument""",
+    "externalAct externalObservation externalProcedure": f"{_EVENT} id* code? text?",
+    "externalDocument": f"{_EVENT} id* code? text? setId? versionNumber?",
 }
 
-# Children that the schema leaves optional but templates demand, unless there is a nullFlavor.
-TEMPLATE_CONTENT = {
-    "ClinicalDocument": "realmCode templateId title languageCode",
-    "patientRole": "addr telecom patient",
-    "patient": "name administrativeGenderCode birthTime",
-    "patient/name": "given family",
-    "addr": "streetAddressLine city",
-    "section": "code title text",
-    "organizer": "id code component",
-    "component/observation": "id statusCode effectiveTime value",
-    "substanceAdministration": "id statusCode effectiveTime doseQuantity",
-    "entry/act": "id statusCode effectiveTime",
-    "procedure": "id code statusCode",
-}
+_CONSOLIDATED = "2.16.840.1.113883.10.20.22"
+_RESULT = "@classCode=OBS @moodCode=EVN id code statusCode effectiveTime value"
+_ROLE = "recordTarget/patientRole"
+# The LOINC codes of the medication, result, vital sign, allergy and procedure sections.
+_SECTION_CODES = {1: "10160-0", 3: "30954-2", 4: "8716-3", 6: "48765-2", 7: "47519-4"}
 
-# Attributes that the schema demands.
-REQUIRED_ATTRIBUTES = {
-    "relatedDocument": "typeCode",
-    "entryRelationship": "typeCode",
-    "participant": "typeCode",
-    "organizer": "classCode moodCode",
-    "observation": "classCode moodCode",
-    "substanceAdministration": "classCode moodCode",
-    "act": "classCode moodCode",
-    "procedure": "classCode moodCode",
+# Per templateId of Consolidated CDA: the element that may claim it, and then the paths that it
+# demands below that element. A nullFlavor on the way excuses what lies beyond it.
+TEMPLATES = {
+    f"{_CONSOLIDATED}.1.1": f"""
+        ClinicalDocument realmCode/@code=US typeId/@extension=POCD_HD000040 title languageCode
+        {_ROLE}/addr/streetAddressLine {_ROLE}/addr/city {_ROLE}/telecom {_ROLE}/patient/name/given
+        {_ROLE}/patient/name/family {_ROLE}/patient/administrativeGenderCode/@code=F|M|UN
+        {_ROLE}/patient/birthTime author/assignedAuthor/addr author/assignedAuthor/telecom""",
+    **{
+        f"{_CONSOLIDATED}.2.{number}{variant}": f"section code/@code={code} title text {entries}"
+        for number, code in _SECTION_CODES.items()
+        for variant, entries in {"": "", ".1": "entry"}.items()
+    },
+    f"{_CONSOLIDATED}.4.1": "organizer @moodCode=EVN id code component/observation",
+    f"{_CONSOLIDATED}.4.2": f"observation {_RESULT}",
+    f"{_CONSOLIDATED}.4.7": f"""
+        observation {_RESULT} code/@code=ASSERTION statusCode/@code=completed
+        participant/@typeCode=CSM participant/participantRole/playingEntity/code""",
+    f"{_CONSOLIDATED}.4.14": "procedure @classCode=PROC id code statusCode",
+    f"{_CONSOLIDATED}.4.16": """
+        substanceAdministration @moodCode=EVN|INT id statusCode effectiveTime doseQuantity""",
+    f"{_CONSOLIDATED}.4.23": "manufacturedProduct @classCode=MANU manufacturedMaterial/code",
+    f"{_CONSOLIDATED}.4.26": """
+        organizer @classCode=CLUSTER @moodCode=EVN id code statusCode/@code=completed effectiveTime
+        component/observation""",
+    f"{_CONSOLIDATED}.4.27": f"observation {_RESULT} statusCode/@code=completed value/@unit",
+    f"{_CONSOLIDATED}.4.30": """
+        act @classCode=ACT @moodCode=EVN id statusCode effectiveTime
+        entryRelationship/observation""",
 }
-
-_UID = (
-    r"[0-2](\.(0|[1-9][0-9]*))*+"
-    "|[0-9a-zA-Z]{8}(-[0-9a-zA-Z]{4}){3}-[0-9a-zA-Z]{12}"
-    "|[A-Za-z][A-Za-z0-9-]*"
-)
-_TIME = r"[0-9]{1,8}|([0-9]{9,14}|[0-9]{14}\.[0-9]+)([+-][0-9]{1,4})?"
-_REAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
-
-# Attribute, the elements it is checked on (none for all), and the values that it may have.
-ATTRIBUTE_VALUES = (
-    ("nullFlavor", "", "NI|NA|MSK|OTH|NINF|PINF|UNK|ASKU|NAV|NASK|TRC|NP"),
-    ("root", "", _UID),
-    ("codeSystem", "", _UID),
-    ("code", "", r"\S+"),
-    ("unit", "", r"\S+"),
-    ("moodCode", "", "EVN|INT|APT|ARQ|DEF|GOL|PRMS|PRP|RQO"),
-    ("classCode", "organizer", "BATTERY|CLUSTER"),
-    ("classCode", "substanceAdministration", "SBADM"),
-    ("typeCode", "entry", "COMP|DRIV"),
-    ("typeCode", "relatedDocument", "APND|RPLC|XFRM"),
-    ("code", "administrativeGenderCode", "F|M|UN"),
-    (
-        "code",
-        "statusCode",
-        "normal|aborted|active|cancelled|completed|held|new|suspended|nullified|obsolete",
-    ),
-    ("value", "effectiveTime birthTime time", _TIME),
-    ("value", "doseQuantity rateQuantity", _REAL),
-    ("representation", "text", "B64|TXT"),
-)
-# The values allowed in an element's value attribute, by the data type that xsi:type names.
-TYPED_VALUES = {"PQ": _REAL, "REAL": _REAL, "INT": "[+-]?[0-9]+", "BL": "true|false", "TS": _TIME}

@@ -1,123 +1,137 @@
-"""Conformance to the CDA standard: each element is joined with its rules and checked in Spark."""
+"""Conformance to the CDA standard. Documents are checked where they are read, without a shuffle."""
 
-from collections.abc import Iterator
+import re
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from functools import partial
+from typing import NamedTuple
 from xml.etree.ElementTree import Element
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.documents.parse import visit_documents
-from chartlake.functions.values import matches
+from chartlake.functions.xml_struct import WHITE_SPACE
+from chartlake.functions.xml_walk import literal_of
 from chartlake.plans.quality import cda_rules
-from chartlake.plans.quality.cda_rules import FILE
 from chartlake.sources.datasets import read_documents
 
+_MEMBER = re.compile(r"(@?)([#\w|]+)([?*+]?)(?:[:=](\S+))?")
+# The kind of a violation, and what it concerns.
+Fault = tuple[str, str]
 
-def violations(bronze: DataFrame) -> DataFrame:
-    """One row per fault in a parsable load: where it is, of what kind, and what it concerns."""
-    fields = """
-        location string, parent string, name string, children array<string>,
-        attributes map<string, string>"""
-    elements = visit_documents(bronze, _elements, fields)
-    rules = F.broadcast(_rule_table(bronze.sparkSession))
-    keys = {"by_name": F.col("name"), "by_parent": F.concat_ws("/", "parent", "name")}
-    for rule, key in keys.items():
-        elements = elements.join(rules.toDF("key", rule), key == F.col("key"), "left").drop("key")
-    faults = F.concat(*[_content_faults(F.col(rule)) for rule in keys], _value_faults())
-    return elements.select("load_id", "location", F.inline(faults))
 
+class Rule(NamedTuple):
+    """What a type allows."""
 
-def _elements(root: Element) -> Iterator[tuple]:
-    yield FILE, None, FILE, [root.tag], []
-    pending = [(f"/{root.tag}", FILE, root)]
+    # The alternatives at each place among the children, with how often they may occur.
+    places: dict[str, str]
+    # Each child's place and type, and the values of each attribute.
+    children: dict[str, tuple[int, str]]
+    values: dict[str, re.Pattern]
+    required_attributes: list[str]
+
+
+def violations(bronze: DataFrame, templates: Mapping[str, str] = cda_rules.TEMPLATES) -> DataFrame:
+    """One row per fault in a parsable load: where it is, of what kind, and what it concerns.
+
+    Nothing passes for lack of a rule: an element that has no type, and a template that is not among
+    ``templates``, are reported too. Only extensions, whose names have a prefix, are left alone.
+    """
+    check = partial(_faults, compile_rules(), dict(templates))
+    found = visit_documents(bronze, check, "location string, violation string, subject string")
+    return found.select("load_id", "location", "violation", "subject")
+
+
+def compile_rules() -> dict[str, Rule]:
+    """The rule of every type in ``cda_rules``."""
+    types = {name: kind for kind, names in cda_rules.USUAL_TYPES.items() for name in names.split()}
+    values = {name: v for names, v in cda_rules.USUAL_VALUES.items() for name in names.split()}
+
+    def compiled(members: str) -> Rule:
+        rule = Rule({}, {}, {}, [])
+        for is_attribute, names, times, given in _MEMBER.findall(members):
+            if is_attribute:
+                rule.values[names] = re.compile(given or values.get(names, "(?s).*"))
+                rule.required_attributes.extend([] if times else [names])
+                continue
+            rule.places[names] = times
+            for name in names.split("|"):
+                rule.children[name] = list(rule.places).index(names), given or types.get(name, name)
+        return rule
+
+    classes = {names: f"{cda_rules.CLASS_BASE} {own}" for names, own in cda_rules.CLASSES.items()}
+    stated = cda_rules.DATA_TYPES | cda_rules.NARRATIVE | cda_rules.NARROWED | classes
+    return {name: compiled(members) for names, members in stated.items() for name in names.split()}
+
+
+def _faults(rules: dict[str, Rule], templates: dict[str, str], root: Element) -> Iterator[tuple]:
+    file = Element(cda_rules.FILE)
+    file.append(root)
+    pending = [("", cda_rules.FILE, file)]
     while pending:
-        location, parent, element = pending.pop()
-        yield location, parent, element.tag, [child.tag for child in element], element.items()
-        seen = {}
-        for child in element:
-            seen[child.tag] = position = seen.get(child.tag, 0) + 1
-            pending.append((f"{location}/{child.tag}[{position}]", element.tag, child))
-
-
-def _rule_table(spark: SparkSession) -> DataFrame:
-    """One row per key of ``cda_rules``, a few dozen in all."""
-
-    def rule(key: str) -> tuple:
-        members = cda_rules.CONTENT.get(key, "").split()
-        choices = {member: member.rstrip("?*+").split("|") for member in members}
-        return (
-            [name for names in choices.values() for name in names] or None,
-            [names for member, names in choices.items() if member[-1] not in "?*"],
-            [names for member, names in choices.items() if member[-1] not in "*+"],
-            cda_rules.TEMPLATE_CONTENT.get(key, "").split(),
-            cda_rules.REQUIRED_ATTRIBUTES.get(key, "").split(),
-        )
-
-    keys = {*cda_rules.CONTENT, *cda_rules.TEMPLATE_CONTENT, *cda_rules.REQUIRED_ATTRIBUTES}
-    schema = """
-        key string,
-        rule struct<
-            allowed: array<string>, required: array<array<string>>, single: array<array<string>>,
-            expected: array<string>, attributes: array<string>>"""
-    return spark.createDataFrame([(key, rule(key)) for key in sorted(keys)], schema)
-
-
-def _content_faults(rule: Column) -> Column:
-    children, attributes = F.col("children"), F.col("attributes")
-
-    def count(names: Column) -> Column:
-        return F.size(F.filter(children, lambda child: F.array_contains(names, child)))
-
-    def spelt(choices: Column) -> Column:
-        return F.transform(choices, lambda names: F.array_join(names, "|"))
-
-    absent = F.filter(rule["required"], lambda names: ~F.arrays_overlap(names, children))
-    repeated = F.filter(rule["single"], lambda names: count(names) > 1)
-    # Elements in other namespaces are extensions, which the standard permits anywhere.
-    foreign = F.filter(F.array_except(children, rule["allowed"]), lambda name: ~name.contains(":"))
-    known = F.filter(children, lambda child: F.array_contains(rule["allowed"], child))
-    places = F.transform(known, lambda child: F.array_position(rule["allowed"], child))
-    misplaced = F.when(
-        places != F.sort_array(places), F.array(F.array_join(F.array_distinct(known), " "))
-    )
-    unmet = F.when(attributes["nullFlavor"].isNull(), F.array_except(rule["expected"], children))
-    faults = F.concat(
-        _faults("missing_element", spelt(absent)),
-        _faults("repeated_element", spelt(repeated)),
-        _faults("unexpected_element", foreign),
-        _faults("wrong_order", misplaced),
-        _faults("missing_template_element", unmet),
-        _faults("missing_attribute", F.array_except(rule["attributes"], F.map_keys(attributes))),
-    )
-    return F.when(rule.isNotNull(), faults).otherwise(F.array())
-
-
-def _value_faults() -> Column:
-    attributes = F.col("attributes")
-
-    def invalid(attribute: str, applies: Column, pattern: str) -> Column:
-        value = F.trim(attributes[attribute])
-        return F.when(applies & ~matches(value, pattern), F.concat(F.lit(f"{attribute}="), value))
-
-    by_name = [
-        invalid(attribute, F.col("name").isin(names.split()) if names else F.lit(True), pattern)
-        for attribute, names, pattern in cda_rules.ATTRIBUTE_VALUES
-    ]
-    by_type = [
-        invalid("value", attributes["xsi:type"] == data_type, pattern)
-        for data_type, pattern in cda_rules.TYPED_VALUES.items()
-    ]
-    found = F.array_distinct(F.array_compact(F.array(*by_name, *by_type)))
-    return _faults("invalid_value", F.when(F.size(attributes) > 0, found))
-
-
-def _faults(kind: str, subjects: Column) -> Column:
-    return F.transform(
-        F.coalesce(subjects, F.array()),
-        lambda subject: F.struct(F.lit(kind).alias("violation"), subject.alias("subject")),
-    )
+        location, kind, element = pending.pop()
+        if kind not in rules:
+            yield location, "unknown_type", kind
+            continue
+        rule, seen = rules[kind], Counter()
+        children = [child for child in element if ":" not in child.tag or child is root]
+        faults = [*_content_faults(rule, element, children), *_attribute_faults(rule, element)]
+        for child in children:
+            seen[child.tag] += 1
+            if child.tag == "templateId":
+                faults += _template_faults(element, child.get("root", ""), templates)
+            if child.tag in rule.children:
+                kind = child.get("xsi:type", rule.children[child.tag][1])
+                pending.append((f"{location}/{child.tag}[{seen[child.tag]}]", kind, child))
+        yield from ((location or cda_rules.FILE, *fault) for fault in dict.fromkeys(faults))
+
+
+def _content_faults(rule: Rule, element: Element, children: list[Element]) -> Iterator[Fault]:
+    known = [child.tag for child in children if child.tag in rule.children]
+    yield from (("unexpected_element", c.tag) for c in children if c.tag not in rule.children)
+    places = [rule.children[name][0] for name in known]
+    for place, (names, times) in enumerate(rule.places.items()):
+        if times in ("", "+") and place not in places:
+            yield "missing_element", names
+        if times in ("", "?") and places.count(place) > 1:
+            yield "repeated_element", names
+    if places != sorted(places):
+        yield "wrong_order", " ".join(dict.fromkeys(known))
+    if "#text" not in rule.children and literal_of(element, ""):
+        yield "unexpected_text", element.tag
+
+
+def _attribute_faults(rule: Rule, element: Element) -> Iterator[Fault]:
+    for name, value in element.items():
+        if name in rule.values:
+            if not rule.values[name].fullmatch(value.strip(WHITE_SPACE)):
+                yield "invalid_value", f"{name}={value}"
+        elif ":" not in name and name != "xmlns":
+            yield "unexpected_attribute", name
+    for name in rule.required_attributes:
+        if name not in element.attrib:
+            yield "missing_attribute", name
+
+
+def _template_faults(element: Element, template: str, templates: dict[str, str]) -> list[Fault]:
+    if template not in templates:
+        return [("unknown_template", template)]
+    claimant, *demands = templates[template].split()
+    if element.tag != claimant:
+        return [("misplaced_template", template)]
+    return [("unmet_template_rule", demand) for demand in demands if not _meets(element, demand)]
+
+
+def _meets(element: Element, demand: str) -> bool:
+    if not demand or "nullFlavor" in element.attrib:
+        return True
+    if demand.startswith("@"):
+        name, _, pattern = demand.partition("=")
+        return bool(re.fullmatch(pattern or ".+", literal_of(element, name) or ""))
+    step, _, rest = demand.partition("/")
+    return any(_meets(child, rest) for child in element.iterfind(step))
 
 
 def document_standard_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each place where a document departs from the CDA schema or its usual templates."""
+    """List each place where a document departs from the CDA schema or the templates it claims."""
     return violations(read_documents(spark, data_dir))

@@ -2,12 +2,11 @@
 
 An element is an array if it repeats in any document, which gives every document the same shape.
 A value is a number only if none of its occurrences would lose a digit, so codes and postal codes
-with leading zeros stay text. Where there are too many paths for one table, the elements found in
-the fewest documents are not broken up into columns but kept whole, as VARIANTs.
+with leading zeros stay text. Every path gets its field, however many there are.
 """
 
+import re
 from collections import defaultdict
-from collections.abc import Iterator
 from xml.etree.ElementTree import Element
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,100 +14,95 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartlake.documents.parse import check_documents, visit_documents
-from chartlake.functions.values import matches, once
+from chartlake.functions.values import once
 from chartlake.functions.xml_struct import TEXT_FIELD, WHITE_SPACE, field_name
 from chartlake.functions.xml_variant import variant_tree, without_remarks
 from chartlake.functions.xml_walk import attribute_names, descendants
 from chartlake.sources.datasets import read_documents
-from chartlake.sources.scratch import materialize, new_folder
+from chartlake.sources.scratch import new_folder
 from chartlake.sources.table import publish
 
-# A Parquet table with more columns than this is of no use.
-MAX_FIELDS = 10_000
+# Spark's parser, which fills the table, takes a document of more levels for corrupt.
+PARSER_DEPTH = 1000
 
 # Each type with the texts that it holds without loss, narrowest first.
 _VALUE_TYPES = {
-    T.BooleanType(): "true|false",
-    T.LongType(): "0|-?[1-9][0-9]{0,17}",
-    T.DoubleType(): r"(?=.{1,15}\z)-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?",
+    T.BooleanType(): re.compile("true|false"),
+    T.LongType(): re.compile("0|-?[1-9][0-9]{0,17}"),
+    T.DoubleType(): re.compile(r"(?=.{1,15}\Z)-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?"),
 }
 _ROOT = ""
 _TEXT = "text()"
 
 
-def infer_schema(bronze: DataFrame, max_fields: int = MAX_FIELDS) -> T.DataType:
-    """The narrowest type, of at most ``max_fields`` fields, that fits every parsable load."""
-    found = _fields_by_use(bronze).take(max_fields + 1)
+def infer_schema(bronze: DataFrame) -> T.DataType:
+    """The narrowest type that fits every parsable load."""
+    paths = visit_documents(bronze, _paths, "path string, repeats boolean, misfits int")
+    fields = paths.groupBy("path").agg(
+        F.bool_or("repeats").alias("repeats"), F.bit_or("misfits").alias("misfits")
+    )
     children = defaultdict(dict)
-    for field in found:
-        children[field["parent"]][field["path"].rpartition("/")[2]] = field
-    is_complete = len(found) <= max_fields
-    if not is_complete:
-        del children[found[-1]["parent"]]
+    for field in sorted(fields.collect()):
+        parent, _, step = field["path"].rpartition("/")
+        children[parent][step] = field
 
     def struct_type(path: str) -> T.StructType:
-        struct = T.StructType()
+        members = []
         for step, field in children[path].items():
             kind = _value_type(field) if step == _TEXT or step[0] == "@" else element_type(field)
             name = TEXT_FIELD if step == _TEXT else field_name(step)
-            struct.add(name, T.ArrayType(kind) if field["repeats"] else kind)
-        return struct
+            members.append(T.StructField(name, T.ArrayType(kind) if field["repeats"] else kind))
+        return T.StructType(members)
 
     def element_type(field: Row) -> T.DataType:
         below = children[field["path"]]
         if not below:
-            return T.StringType() if is_complete else T.VariantType()
+            return T.StringType()
         return _value_type(below[_TEXT]) if below.keys() == {_TEXT} else struct_type(field["path"])
 
     return struct_type(_ROOT) if children[_ROOT] else T.VariantType()
 
 
-def _fields_by_use(bronze: DataFrame) -> DataFrame:
-    """One row per path. Siblings stand together, those of the most widespread parents first."""
-    nodes = visit_documents(bronze, _nodes, "path string, position int, text string, first boolean")
-    text = F.btrim("text", F.lit(WHITE_SPACE))
-    fields = materialize(
-        nodes.groupBy("path").agg(
-            F.count_if("first").alias("documents"),
-            (F.max("position") > 1).alias("repeats"),
-            F.array(*[F.bool_and(matches(text, p)) for p in _VALUE_TYPES.values()]).alias("fits"),
-        )
-    )
-    parents = fields.select(F.col("path").alias("parent"), F.col("documents").alias("use"))
-    return (
-        fields.withColumn("parent", F.regexp_extract("path", "(.*)/", 1))
-        .join(parents, "parent", "left")
-        .orderBy(F.desc_nulls_first("use"), "parent", "path")
-    )
+def _paths(root: Element) -> list[tuple]:
+    """Each path of a document, whether it repeats, and a bit for each type that a value misfits."""
+    values, repeated = defaultdict(set), set()
 
+    def note_values(prefix: str, element: Element) -> None:
+        for name in attribute_names(element):
+            values[f"{prefix}@{name}"].add(element.get(name))
+        pieces = [element.text, *(child.tail for child in element)]
+        if pieces := [piece for piece in pieces if piece and piece.strip(WHITE_SPACE)]:
+            values[prefix + _TEXT].update(pieces)
+        if len(pieces) > 1:
+            repeated.add(prefix + _TEXT)
 
-def _nodes(root: Element) -> Iterator[tuple]:
-    """Each element, attribute and piece of text; ``first`` marks one element of each path."""
-    seen = set()
-    yield from _values(_ROOT, root)
+    note_values(_ROOT, root)
     for path, element, position in descendants(root):
-        yield path, position, None, path not in seen
-        yield from _values(f"{path}/", element)
-        seen.add(path)
+        if path not in values and path.count("/") + 2 > PARSER_DEPTH:
+            return []
+        values.setdefault(path, set())
+        note_values(f"{path}/", element)
+        if position > 1:
+            repeated.add(path)
+    return [(path, path in repeated, _misfits(texts)) for path, texts in values.items()]
 
 
-def _values(prefix: str, element: Element) -> Iterator[tuple]:
-    for name in attribute_names(element):
-        yield f"{prefix}@{name}", 1, element.get(name), False
-    pieces = [element.text, *(child.tail for child in element)]
-    for number, piece in enumerate((p for p in pieces if p and p.strip(WHITE_SPACE)), 1):
-        yield prefix + _TEXT, number, piece, False
+def _misfits(texts: set[str]) -> int:
+    trimmed = [text.strip(WHITE_SPACE) for text in texts]
+    patterns = enumerate(_VALUE_TYPES.values())
+    return sum(1 << bit for bit, pattern in patterns if not all(map(pattern.fullmatch, trimmed)))
 
 
 def _value_type(field: Row) -> T.DataType:
-    return next((kind for kind, fit in zip(_VALUE_TYPES, field["fits"]) if fit), T.StringType())
+    fitting = (kind for bit, kind in enumerate(_VALUE_TYPES) if not field["misfits"] >> bit & 1)
+    return next(fitting, T.StringType())
 
 
 def typed_documents(bronze: DataFrame, schema: T.DataType) -> DataFrame:
     """The parsable loads as ``load_id`` and a ``document`` of an inferred type."""
     text = F.col("value")
-    is_whole = schema == T.VariantType()
-    document = variant_tree(text) if is_whole else F.from_xml(without_remarks(text), schema)
+    is_whole, bare = schema == T.VariantType(), without_remarks(text, checked=True)
+    document = variant_tree(text) if is_whole else F.from_xml(bare, schema)
     parsable = check_documents(bronze.where(text.isNotNull())).where(~F.col("corrupt"))
     return parsable.select("load_id", once(document).alias("document"))
 

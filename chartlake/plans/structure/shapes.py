@@ -1,6 +1,7 @@
 """The shapes that senders give to header elements and sections."""
 
 import operator
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 from xml.etree.ElementTree import Element
@@ -100,15 +101,20 @@ def section_tree(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _nested_sections(
-    parent: Element, numbers: tuple[int, ...] = (), parent_code: str | None = None
-) -> Iterator[tuple]:
-    sections = parent.iterfind("component/section" if numbers else TOP_SECTIONS)
-    for number, section in enumerate(sections, 1):
-        code = literal_of(section, SECTION["section_code"]) or parent_code
-        below = list(_nested_sections(section, (*numbers, number), code))
-        yield (*numbers, number), literal_of(section, SECTION["section_title"]), code, len(below)
-        yield from below
+def _nested_sections(root: Element) -> Iterator[tuple]:
+    found, pending = [], [((), None, root)]
+    while pending:
+        numbers, code, parent = pending.pop()
+        sections = parent.iterfind("component/section" if numbers else TOP_SECTIONS)
+        for number, section in enumerate(sections, 1):
+            own_code = literal_of(section, SECTION["section_code"]) or code
+            found.append(((*numbers, number), own_code, section))
+            pending.append(found[-1])
+    # A section is found before those inside it, so going backwards counts them first.
+    below = Counter()
+    for numbers, code, section in reversed(found):
+        below[numbers[:-1]] += below[numbers] + 1
+        yield numbers, literal_of(section, SECTION["section_title"]), code, below[numbers]
 
 
 def element_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:

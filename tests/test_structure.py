@@ -1,42 +1,79 @@
 """The inferred schema and the conformance check."""
 
-import pytest
 from pyspark.sql import functions as F
 
-from chartlake.plans.quality.conformance import document_standard_conformance, violations
+from chartlake.plans.quality.conformance import (
+    compile_rules,
+    document_standard_conformance,
+    violations,
+)
 from chartlake.plans.structure import schema
+from chartlake.plans.structure.shapes import section_tree
 from tests.support import cda
 from tests.support.brute_force import parsed
 from tests.support.compare import rows, table
 from tests.support.reader import SPACE
 
-# Made up for the test: about the least that the standard accepts.
-CONFORMING = """<ClinicalDocument xmlns="urn:hl7-org:v3"><realmCode code="US"/><typeId root="2.1"/>
-    <templateId root="2.2"/><id root="2.3"/><code code="1-1"/><title>Note</title>
+HEADER, VITAL_SIGN = (f"2.16.840.1.113883.10.20.22.{number}" for number in ("1.1", "4.27"))
+# Made up for the test: about the least that the standard and two of its templates accept.
+CONFORMING = f"""<ClinicalDocument xmlns="urn:hl7-org:v3"
+    xmlns:xsi="http://www.w3.org/2001/XMLSchema-instance"><realmCode code="US"/>
+    <typeId root="2.16.840.1.113883.1.3" extension="POCD_HD000040"/><templateId root="{HEADER}"/>
+    <id root="2.3"/><code code="34133-9"/><title>Note</title>
     <effectiveTime value="20240102"/><confidentialityCode code="N"/><languageCode code="en"/>
     <recordTarget><patientRole><id root="2.4"/><addr nullFlavor="UNK"/><telecom nullFlavor="UNK"/>
     <patient><name><given>Ana</given><family>Roe</family></name>
     <administrativeGenderCode code="F"/><birthTime value="1970"/></patient></patientRole>
-    </recordTarget><author><time value="2024"/><assignedAuthor><id root="2.5"/></assignedAuthor>
-    </author><custodian><assignedCustodian/></custodian><component><structuredBody><component>
-    <section><code code="8716-3"/><title>Vitals</title><text>Well</text><entry>
-    <observation classCode="OBS" moodCode="EVN"><code code="2-2"/><value xsi:type="PQ" value="7"/>
+    </recordTarget><author><time value="2024"/><assignedAuthor><id root="2.5"/>
+    <addr nullFlavor="UNK"/><telecom nullFlavor="UNK"/>
+    <assignedPerson><name>Bo Lee</name></assignedPerson></assignedAuthor></author>
+    <custodian><assignedCustodian><representedCustodianOrganization><id root="2.6"/>
+    <name>North Clinic</name><telecom nullFlavor="UNK"/><addr nullFlavor="UNK"/>
+    </representedCustodianOrganization></assignedCustodian></custodian>
+    <component><structuredBody><component><section><code code="8716-3"/><title>Vitals</title>
+    <text>Well<list><item>Pulse <content ID="n1">7</content></item></list></text><entry>
+    <observation classCode="OBS" moodCode="EVN"><code code="2-2"/>
+    <effectiveTime><low value="2023"/></effectiveTime><value xsi:type="PQ" value="7"/>
     </observation></entry></section></component></structuredBody></component></ClinicalDocument>"""
-TITLE, TIME = "<title>Note</title>", '<time value="2024"/>'
+TITLE, TIME, LOW = "<title>Note</title>", '<time value="2024"/>', '<low value="2023"/>'
 # A replacement in the conforming document, and the last step, kind and subject of its violation.
 FAULTS = [
     (TIME, "", "author[1] missing_element time"),
-    (TITLE, TITLE * 2, "ClinicalDocument repeated_element title"),
+    (TITLE, TITLE * 2, "ClinicalDocument[1] repeated_element title"),
     (TIME, f"{TIME}<fax/><ext:fax/>", "author[1] unexpected_element fax"),
     (TIME, f"{TIME}<functionCode/>", "author[1] wrong_order time functionCode assignedAuthor"),
-    ("<family>Roe</family>", "", "name[1] missing_template_element family"),
+    (TIME, f"{TIME}words", "author[1] unexpected_text author"),
+    (TIME, '<time value="2024" zone="Z"/>', "time[1] unexpected_attribute zone"),
+    ("</assignedCus", "<bogus/></assignedCus", "assignedCustodian[1] unexpected_element bogus"),
+    ("<item>", "<item><b/>", "item[1] unexpected_element b"),
     (' moodCode="EVN"', "", "observation[1] missing_attribute moodCode"),
-    ('code="F"', 'code="female"', "administrativeGenderCode[1] invalid_value code=female"),
+    ('"OBS"', '"NOPE"', "observation[1] invalid_value classCode=NOPE"),
+    ('"2.16.840.1.113883.1.3"', '"2.1"', "typeId[1] invalid_value root=2.1"),
+    (LOW, '<low value="yesterday"/>', "low[1] invalid_value value=yesterday"),
+    (LOW, f'<high value="2024"/>{LOW}', "effectiveTime[1] wrong_order high low"),
     ('"20240102"', '"2024-01-02"', "effectiveTime[1] invalid_value value=2024-01-02"),
     ('value="7"', 'value="trace"', "value[1] invalid_value value=trace"),
+    (' xsi:type="PQ"', "", "value[1] unknown_type ANY"),
+    (TITLE, "", "ClinicalDocument[1] unmet_template_rule title"),
+    ('"US"', '"XX"', "ClinicalDocument[1] unmet_template_rule realmCode/@code=US"),
+    (HEADER, "2.9", "ClinicalDocument[1] unknown_template 2.9"),
+    (TIME, f'<templateId root="{HEADER}"/>{TIME}', f"author[1] misplaced_template {HEADER}"),
 ]
 
 
+def test_every_type_that_the_rules_name_has_a_rule():
+    rules = compile_rules()
+    named = {kind for rule in rules.values() for _, kind in rule.children.values()}
+    assert named - rules.keys() == {"#text", "ANY"}
+
+
+def test_a_template_binds_only_the_elements_that_claim_it(spark):
+    code = '<code code="2-2"/>'
+    claiming = CONFORMING.replace(code, f'<templateId root="{VITAL_SIGN}"/>{code}')
+    unmet = {row.subject for row in violations(cda.bronze(spark, claiming)).collect()}
+    assert unmet == {"id", "statusCode", "statusCode/@code=completed", "value/@unit"}
+
+
 def test_each_fault_gives_its_one_violation_and_a_sound_document_none(spark):
     texts = [CONFORMING.replace(old, new) for old, new, _ in FAULTS] + [CONFORMING, "<cut", None]
     step = F.substring_index("location", "/", -1)
@@ -70,21 +107,21 @@ def test_inferred_types_lose_nothing(spark):
     )
 
 
-@pytest.mark.parametrize(
-    "max_fields, expected",
-    [
-        (5, "struct<rare:struct<_a:bigint,_b:string>,usual:struct<_id:bigint>>"),
-        (4, "struct<rare:variant,usual:struct<_id:bigint>>"),
-        (1, "variant"),
-    ],
-)
-def test_the_rarest_elements_of_a_wide_schema_are_kept_whole(spark, max_fields, expected):
-    texts = ['<r><usual id="1"/></r>', '<r><rare a="3" b="x"/><usual id="2"/></r>']
-    bronze = cda.bronze(spark, *texts)
-    inferred = schema.infer_schema(bronze, max_fields)
-    assert inferred.simpleString() == expected
-    stored = schema.typed_documents(bronze, inferred).select("load_id", F.to_json("document"))
-    assert dict(stored.collect())[2] == '{"rare":{"_a":3,"_b":"x"},"usual":{"_id":2}}'
+def test_a_schema_of_over_ten_thousand_paths_keeps_every_value(spark):
+    attributes = " ".join(f'a{number}="1"' for number in range(100))
+    wide = "".join(f"<e{number} {attributes}/>" for number in range(101))
+    bronze = cda.bronze(spark, f"<r>{wide}</r>", '<r><rare zip="02101" dose="1E5"/></r>')
+    inferred = schema.infer_schema(bronze)
+    assert inferred.simpleString().count(":") > 10_000
+    stored = schema.typed_documents(bronze, inferred).where("load_id = 2")
+    assert stored.select("document.rare.*").collect() == [("1E5", "02101")]
+
+
+def test_sections_are_walked_to_any_depth(spark):
+    nested = "<component><section>" * 1200 + "</section></component>" * 1200
+    bronze = cda.bronze(spark, cda.document(f"<section>{nested}</section>"))
+    found = section_tree(bronze).select("depth", "descendants").collect()
+    assert sorted(found) == [(depth, 1201 - depth) for depth in range(1, 1202)]
 
 
 def assert_holds(stored, node):
