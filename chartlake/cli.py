@@ -28,7 +28,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--compact", action="store_true", help="fold gold's pending batches")
     refresh.add_argument("--write-once", action="store_true", help="ignore overwritten files")
     refresh.add_argument("--any-shape", action="store_true", help="keep the lossless gold tables")
-    refresh.add_argument("--database", help="catalog database in which to show the tables")
+    refresh.add_argument("--database", help="catalog database in which to keep the tables current")
     refresh.set_defaults(command=_refresh)
 
     run = commands.add_parser("run", help="run a job and store its result in OUTPUT/result")
@@ -43,6 +43,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _refresh(arguments: argparse.Namespace) -> None:
     lake = Lake(build_session(), arguments.output, any_shape=arguments.any_shape, on_write=_report)
+    if arguments.database:
+        lake.register(arguments.database)
     lake.ingest(arguments.input, overwrites=not arguments.write_once)
     if arguments.full:
         lake.full_refresh()
@@ -51,8 +53,6 @@ def _refresh(arguments: argparse.Namespace) -> None:
     if arguments.compact:
         lake.observations.compact()
         lake.procedures.compact()
-    if arguments.database:
-        lake.register(arguments.database)
 
 
 def _report(table: Table) -> None:

@@ -58,6 +58,7 @@ RESULT = Item(
         "obs_unit": "value/@unit",
         "obs_status": "statusCode/@code",
         "obs_id": "id/@root",
+        "obs_id_extension": "id/@extension",
     },
 )
 MEDICATION = Item(
@@ -70,6 +71,7 @@ MEDICATION = Item(
         "obs_value": "doseQuantity/@value",
         "obs_status": "statusCode/@code",
         "obs_id": "id/@root",
+        "obs_id_extension": "id/@extension",
     },
     fixed_unit="dose",
 )
@@ -83,6 +85,7 @@ ALLERGY = Item(
         "obs_value": "entryRelationship/observation/value/@displayName",
         "obs_status": "statusCode/@code",
         "obs_id": "id/@root",
+        "obs_id_extension": "id/@extension",
     },
     fixed_unit="allergy",
 )
@@ -96,6 +99,7 @@ PROCEDURE = Item(
         "proc_date": "effectiveTime/@value",
         "proc_status": "statusCode/@code",
         "proc_id": "id/@root",
+        "proc_id_extension": "id/@extension",
         "proc_text_ref": "text/@reference",
         "proc_class": "@classCode",
         "proc_mood": "@moodCode",

@@ -75,6 +75,11 @@ def utc_date(instant: Column) -> Column:
     return F.date_from_unix_date(time_bucket(instant, timedelta(days=1)).cast("int"))
 
 
+def utc_month(instant: Column) -> Column:
+    """The first day of an instant's UTC month."""
+    return F.trunc(utc_date(instant), "month")
+
+
 def utc_year(instant: Column) -> Column:
     """The UTC year of an instant."""
     return F.year(utc_date(instant))

@@ -12,6 +12,8 @@ from chartlake.sources.datasets import read_table
 from chartlake.sources.merged_table import KeyedTable
 
 GOLD = {"quality": "gold"}
+# How a gold table whose key includes the document is described and laid out.
+GOLD_BY_MONTH = {"tags": GOLD, "by_month": "document_date"}
 
 _ITEM_FIELDS = ("id", "code", "name", "date", "status")
 
@@ -20,14 +22,16 @@ def observation_table(spark: SparkSession, root: str, stamps: Sequence[str] = ()
     """The stored table below ``root`` into which observation changes are merged."""
     path, key = f"{root}/{model.OBSERVATIONS}", model.OBSERVATION_KEY
     comment = "The newest change of each observation"
-    return KeyedTable(spark, path, key, model.FEED_SEQUENCE, stamps, comment=comment, tags=GOLD)
+    return KeyedTable(
+        spark, path, key, model.FEED_SEQUENCE, stamps, comment=comment, **GOLD_BY_MONTH
+    )
 
 
 def procedure_table(spark: SparkSession, root: str) -> KeyedTable:
     """The stored table below ``root`` into which procedure changes are merged."""
     path, key = f"{root}/{model.PROCEDURES}", model.PROCEDURE_KEY
     comment = "The newest change of each procedure"
-    return KeyedTable(spark, path, key, model.FEED_SEQUENCE, comment=comment, tags=GOLD)
+    return KeyedTable(spark, path, key, model.FEED_SEQUENCE, comment=comment, **GOLD_BY_MONTH)
 
 
 def current_observations(spark: SparkSession, data_dir: str) -> DataFrame:

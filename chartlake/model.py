@@ -6,6 +6,12 @@ PATIENT = ("patient_first_name", "patient_last_name", "patient_dob")
 OBSERVATION_KEY = (*DOCUMENT, "obs_id")
 PROCEDURE_KEY = (*DOCUMENT, "proc_id")
 
+# The lossless tables tell items apart by their patient and whole id, and number those that a
+# document gives the same id, or none.
+OCCURRENCE = "id_occurrence"
+FULL_OBSERVATION_KEY = (*DOCUMENT, *PATIENT, "obs_id", "obs_id_extension", OCCURRENCE)
+FULL_PROCEDURE_KEY = (*DOCUMENT, *PATIENT, "proc_id", "proc_id_extension", OCCURRENCE)
+
 # Of two loads, or two change rows, the greater in these columns is the newer version.
 LOAD_SEQUENCE = ("file_modification_time", "load_id")
 FEED_SEQUENCE = ("file_modification_time", "change_id")

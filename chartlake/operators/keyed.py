@@ -6,9 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-# The most rows, of two longs each, that a key filter broadcasts.
-FILTER_WORDS = 4_000_000
-
 
 def telling_first(rows: DataFrame, keys: Sequence[str]) -> list[str]:
     """Key columns, given from general to specific, in the order by which Spark sorts fastest.
@@ -50,25 +47,6 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
-def sharing_keys(
-    rows: DataFrame, batch: DataFrame, keys: Sequence[str], how: str = "left_semi"
-) -> DataFrame:
-    """Narrow a large table to a batch's keys and some strays, or with ``left_anti`` to the rest.
-
-    The table is not shuffled. The batch is reduced to a blocked Bloom filter, whose size is bounded
-    however large the batch is: each key sets three bits in one of ``FILTER_WORDS`` words. About one
-    other key in eighty passes as well if the batch has 20 million, and one in four at 80 million.
-    """
-    key_hash = F.xxhash64(*keys)
-    word, one = F.pmod(key_hash, FILTER_WORDS), F.lit(1).cast("bigint")
-    places = [F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58)]
-    first, second, third = (F.call_function("shiftleft", one, place) for place in places)
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(words), passes, how)
-
-
 def change_feed(
     old: DataFrame, new: DataFrame, keys: Sequence[str], ignored: Collection[str] = ()
 ) -> DataFrame:

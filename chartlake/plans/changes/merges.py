@@ -1,6 +1,8 @@
 """Batch merges into stored gold tables, and what they changed."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,19 +11,45 @@ from chartlake.gold import observation_table, procedure_table
 from chartlake.operators.keyed import latest_per_key, merge_outcomes
 from chartlake.sources.datasets import read_table
 from chartlake.sources.merged_table import KeyedTable
-from chartlake.sources.scratch import materialize, new_folder
+from chartlake.sources.scratch import as_lookup, materialize, new_folder
+
+HALF_YEARS = tuple(datetime(*month, 1, tzinfo=UTC) for month in [(2023, 7), (2024, 1), (2024, 7)])
 
 
 def merge_backlog(table: KeyedTable, backlog: DataFrame) -> DataFrame:
     """Merge one batch, and return the whole table with each key's ``outcome``.
 
-    Only rows that win are written, so merging the same batch again publishes nothing.
+    Only the stored rows that share a key with the batch are ranked, and only rows that win are
+    written. So the others stay where they are, and merging the same batch again publishes nothing.
     """
     table.create(backlog.schema)
-    newest = latest_per_key(backlog, table.keys, table.sequence)
-    merged = materialize(merge_outcomes(table.read(), newest, table.keys, table.sequence))
+    newest = as_lookup(latest_per_key(backlog, table.keys, table.sequence))
+    contested, untouched = table.split(newest)
+    merged = materialize(merge_outcomes(contested, newest, table.keys, table.sequence))
     table.append(merged.where(F.col("outcome").isin("inserted", "updated")).drop("outcome"))
-    return merged
+    return merged.unionByName(untouched.withColumn("outcome", F.lit("untouched")))
+
+
+def version_after(table: KeyedTable, batch_id: int) -> int:
+    """The last stored version that holds no batch later than this one."""
+    commits = map(table.commit, range(table.version(), -1, -1))
+    return next(commit.version for commit in commits if commit.batch_id <= batch_id)
+
+
+def commit_feed(table: KeyedTable, after: int = 0, until: int | None = None) -> DataFrame:
+    """What each numbered batch in a range changed, from the stored versions alone.
+
+    ``commit_version`` is the batch's number, which compactions and empty batches do not shift.
+    """
+    last = table.version() if until is None else version_after(table, until)
+    commits = map(table.commit, range(version_after(table, after) + 1, last + 1))
+    steps = [(c.batch_id, c.version - 1, c.version) for c in commits if c.new_rows]
+
+    def changes(number: int, old: int, new: int) -> DataFrame:
+        numbered = F.lit(number).cast("bigint").alias("commit_version")
+        return table.changes(old, new, table.keys).select(numbered, "*")
+
+    return reduce(DataFrame.unionByName, [changes(*step) for step in steps or [(0, last, last)]])
 
 
 def split_by_arrival(feed: DataFrame, cut: datetime) -> tuple[DataFrame, DataFrame]:
@@ -52,7 +80,22 @@ def observation_change_feed(
     """The inserts and updates that bring a consumer's copy of gold observations up to date."""
     table = observation_table(spark, output or new_folder(spark, "observation_change_feed"))
     synced, later = split_by_arrival(read_table(spark, data_dir, "observation_feed"), last_sync)
-    table.append(synced)
-    synced_version = table.version()
-    table.append(later)
-    return table.changes(synced_version, table.version(), table.keys)
+    table.append(synced, batch_id=0)
+    table.append(later, batch_id=1)
+    return table.changes(version_after(table, 0), table.version(), table.keys)
+
+
+def procedure_commit_feed(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cuts: Sequence[datetime] = HALF_YEARS,
+) -> DataFrame:
+    """Merge the procedures in one commit per period of arrival, and list each commit's changes."""
+    table = procedure_table(spark, output or new_folder(spark, "procedure_commit_feed"))
+    rest = read_table(spark, data_dir, "procedure_feed")
+    for number, cut in enumerate(cuts, 1):
+        table.append(split_by_arrival(rest, cut)[0], batch_id=number)
+        rest = rest.where(F.col("arrived_at") >= cut)
+    table.append(rest.drop("arrived_at"), batch_id=len(cuts) + 1)
+    return commit_feed(table)

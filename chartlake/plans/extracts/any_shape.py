@@ -10,8 +10,6 @@ from chartlake.functions.times import any_precision_time, has_zone, time_precisi
 from chartlake.functions.xml_struct import every, literal, under
 from chartlake.sources.datasets import read_documents
 
-ID_EXTENSION = "id/@extension"
-
 # Paths below a procedure; the first that has a value fills the column.
 _PROCEDURE_PATHS = {
     "proc_code": [paths.PROCEDURE.columns["proc_code"]],
@@ -20,7 +18,7 @@ _PROCEDURE_PATHS = {
     "proc_time": [paths.PROCEDURE.columns["proc_date"], "effectiveTime/low/@value"],
     "proc_status": [paths.PROCEDURE.columns["proc_status"]],
     "proc_id": [paths.PROCEDURE.columns["proc_id"]],
-    "proc_id_extension": [ID_EXTENSION],
+    "proc_id_extension": [paths.PROCEDURE.columns["proc_id_extension"]],
     "proc_mood": [paths.PROCEDURE.columns["proc_mood"]],
     "proc_template_id": [paths.PROCEDURE.columns["proc_template_id"]],
 }
@@ -34,11 +32,7 @@ def all_observations(bronze: DataFrame) -> DataFrame:
         (paths.MEDICATION, F.lit(model.MEDICATIONS)),
         (paths.ALLERGY, F.lit(model.ALLERGIES)),
     ]
-    wanted = [
-        path
-        for item, _ in kinds
-        for path in under(f"entry/{item.path}", [*item.columns.values(), ID_EXTENSION])
-    ]
+    wanted = [p for item, _ in kinds for p in under(f"entry/{item.path}", item.columns.values())]
     entries = numbered(_sections(bronze, wanted), F.col("section.entry"), "entry")
     items = F.concat(*[_observations(F.col("entry"), item, data_type) for item, data_type in kinds])
     rows = entries.select("*", F.inline(items)).where(F.col("columns.obs_code").isNotNull())
@@ -58,10 +52,7 @@ def _observations(entry: Column, item: paths.Item, data_type: Column) -> Column:
     def row(element: Column, index: Column) -> Column:
         values = {name: literal(element, path) for name, path in item.columns.items()}
         values.setdefault("obs_unit", F.lit(item.fixed_unit))
-        columns = F.struct(
-            *[values[name].alias(name) for name in paths.RESULT.columns],
-            literal(element, ID_EXTENSION).alias("obs_id_extension"),
-        )
+        columns = F.struct(*[values[name].alias(name) for name in paths.RESULT.columns])
         return F.struct(
             (index + 1).alias("item_no"), data_type.alias("data_type"), columns.alias("columns")
         )

@@ -2,7 +2,8 @@
 
 import hashlib
 import os
-import secrets
+from collections.abc import Sequence
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 
 from chartlake.functions.times import utc_year
 from chartlake.gold import current_observations, with_amount
+from chartlake.sources.files import Location
 from chartlake.sources.scratch import new_folder
-from chartlake.sources.table import publish
 
 SECRET_VARIABLE = "CHARTLAKE_EXPORT_SECRET"
 
@@ -49,17 +50,34 @@ def hmac_sha256(spark: SparkSession, message: Column, secret: str) -> Column:
     return F.sha2(F.concat(keys[1], F.unhex(inner)), 256)
 
 
+def replace_export(rows: DataFrame, root: str, folders: Sequence[str]) -> DataFrame:
+    """Make ``root/export`` a plain Parquet folder of just these rows, and return them as stored.
+
+    The new export is complete before it takes that name. An earlier one is kept for the owner in
+    ``root/earlier``, so share only ``root/export``: two exports together link their pseudonyms.
+    """
+    home, run = Location(rows.sparkSession, root), uuid4().hex
+    staging, export, earlier = home / f"staging-{run}", home / "export", home / "earlier"
+    staging.make_temporary_folder()
+    rows.hint("rebalance", *folders).write.parquet(str(staging), "append", list(folders))
+    if export.exists():
+        earlier.make_folder()
+        export.rename_folder(earlier / run)
+    staging.rename_folder(export)
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(export)).select(*rows.columns)
+
+
 def gold_pseudonymous_export(
     spark: SparkSession, data_dir: str, output: str | None = None, secret: str | None = None
 ) -> DataFrame:
     """Publish the observations for researchers, in folders by data type and year.
 
-    The secret is the argument, else the environment variable ``CHARTLAKE_EXPORT_SECRET``. With
-    neither, a random one is used once, and this export's keys match no other's. A rerun replaces
-    the export.
+    The secret is the argument, else the environment variable ``CHARTLAKE_EXPORT_SECRET``, and it
+    is an error to give neither. A rerun replaces what ``output/export`` holds.
     """
-    secret = secret or os.environ.get(SECRET_VARIABLE) or secrets.token_hex()
-    folders = ("data_type", "obs_year")
-    rows = pseudonymise(current_observations(spark, data_dir), secret).hint("rebalance", *folders)
-    path = output or new_folder(spark, "research_export")
-    return publish(rows, path, "Pseudonymous observations", folders, quality="export")
+    secret = secret or os.environ.get(SECRET_VARIABLE)
+    if not secret:
+        raise ValueError(f"give a secret for the pseudonyms, or set {SECRET_VARIABLE}")
+    rows = pseudonymise(current_observations(spark, data_dir), secret)
+    root = output or new_folder(spark, "research_export")
+    return replace_export(rows, root, ("data_type", "obs_year"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.gold import current_items, current_observations
+from chartlake.gold import as_items, current_items, current_observations
 from chartlake.model import DOCUMENT, OBSERVATION_KEY, PATIENT, TIME_COLUMNS
 from chartlake.operators.keyed import join_on
 from chartlake.sources.datasets import read_table
@@ -47,9 +47,9 @@ def key_collisions(feed: DataFrame) -> DataFrame:
     )
 
 
-def stale_rows(items: DataFrame) -> DataFrame:
-    """The gold rows that are older than the newest issue of their document in either table."""
-    issues = items.groupBy(*DOCUMENT).agg(F.max("file_modification_time").alias("reissued_at"))
+def stale_rows(items: DataFrame, changes: DataFrame) -> DataFrame:
+    """The gold rows that are older than the newest issue of their document among the changes."""
+    issues = changes.groupBy(*DOCUMENT).agg(F.max("file_modification_time").alias("reissued_at"))
     dated = join_on(items, issues, DOCUMENT)
     return dated.where(F.col("file_modification_time") < F.col("reissued_at")).select(
         "gold_table",
@@ -113,7 +113,8 @@ def merge_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_gold_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold rows that a re-issue of their document no longer lists; the merge never deletes them."""
-    return stale_rows(current_items(spark, data_dir))
+    feeds = [read_table(spark, data_dir, name) for name in ("observation_feed", "procedure_feed")]
+    return stale_rows(current_items(spark, data_dir), as_items(*feeds))
 
 
 def gold_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

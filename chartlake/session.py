@@ -4,29 +4,47 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+CASE_SETTING = "spark.sql.caseSensitive"
 SETTINGS = {
-    # Spark's XML parser tells <title> from <Title> only in a case-sensitive session.
-    "spark.sql.caseSensitive": "true",
     # Split a hot join key over several tasks even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Clinical text compresses about tenfold, so a small stretch of a file is worth a task.
     "spark.sql.files.openCostInBytes": "256k",
     # The JVM never compiles a method larger than this, and flattening would generate some.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming state lies on disk, so it need not fit in the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Files keep the times that their senders gave them, so none is too old for a stream to be new.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``SETTINGS`` to a running session, leaving alone those that its owner has set."""
-    for name, value in SETTINGS.items():
+    # Spark would otherwise look up each of many named files in a task of its own.
+    cores = str(spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    for name, value in (SETTINGS | listing).items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
 
 
+def configure_for_xml(spark: SparkSession) -> SparkSession:
+    """``configure`` a session that parses XML, which has to be case-sensitive."""
+    if spark.conf.get(CASE_SETTING, "true").lower() != "true":
+        raise ValueError(f"with {CASE_SETTING}=false Spark's parser would read <Title> as <title>")
+    spark.conf.set(CASE_SETTING, "true")
+    return configure(spark)
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; master and resources come from ``spark-submit`` or ``settings``."""
     defaults = {
+        CASE_SETTING: "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         # Recording the Python call site of every column doubles the time to build a wide plan.

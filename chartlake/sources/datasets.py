@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from chartlake.model import OBSERVATION_COLUMNS, PROCEDURE_COLUMNS, TIME_COLUMNS
-from chartlake.session import configure
+from chartlake.session import ANY_FILE_AGE, configure, configure_for_xml
 from chartlake.sources.files import Location
 
 # A backlog is streamed in about this many batches, and in more where these would be too large.
@@ -42,17 +42,21 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
     return Location(spark, f"{data_dir}/{name}.parquet")
 
 
+def _prepared(spark: SparkSession, name: str) -> SparkSession:
+    return configure_for_xml(spark) if name == "bronze_files" else configure(spark)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return configure(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _prepared(spark, name).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of its files, those added later included."""
+    """An input table as a stream of its files, those added later included, however old they are."""
     location = table_location(spark, data_dir, name)
     files, _ = location.usage()
     files_per_batch = min(max(math.ceil(files / BATCHES), 1), MAX_FILES_PER_BATCH)
-    reader = configure(spark).readStream.schema(SCHEMAS[name])
+    reader = _prepared(spark, name).readStream.schema(SCHEMAS[name]).options(**ANY_FILE_AGE)
     # The file source takes a single file only in the form of a glob, which the braces make.
     path = str(location) if location.is_folder() else f"{data_dir}/{{{name}.parquet}}"
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -1,7 +1,12 @@
 """The few file operations that stored tables need, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
+# A file's path with its scheme, and its modification time in milliseconds.
+File = tuple[str, int]
+
 
 class Location:
     """A file or folder, accessed through the session's Hadoop configuration."""
@@ -33,6 +38,21 @@ class Location:
         matches = self._files.globStatus(self._path)
         return matches[-1].getPath().getName() if matches else None
 
+    def matches(self) -> list[str]:
+        """The paths, with their scheme, that this path matches as a glob."""
+        return [found.getPath().toString() for found in self._files.globStatus(self._path) or []]
+
+    def filled_files(self) -> Iterator[File]:
+        """The non-empty files at any depth below this folder, fetched from the storage in pages."""
+        open_folders = [self._files.listStatusIterator(self._path)]
+        while open_folders:
+            if not open_folders[-1].hasNext():
+                open_folders.pop()
+            elif (entry := open_folders[-1].next()).isDirectory():
+                open_folders.append(self._files.listStatusIterator(entry.getPath()))
+            elif entry.getLen():
+                yield entry.getPath().toString(), entry.getModificationTime()
+
     def usage(self) -> tuple[int, int]:
         """The number of files at or below this path, and their bytes."""
         summary = self._files.getContentSummary(self._path)
@@ -48,13 +68,23 @@ class Location:
         self.make_folder()
         self._files.deleteOnExit(self._path)
 
-    def read_text(self) -> str:
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._path)
         try:
-            return stream.readAllBytes().decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_version(self, millis: int) -> bytes | None:
+        """The file's bytes, unless it has gone or its modification time is no longer this one."""
+        if not self.exists():
+            return None
+        content, status = self.read_bytes(), self._files.getFileStatus(self._path)
+        return content if status.getModificationTime() == millis else None
+
     def write_text(self, text: str) -> None:
         """Write a new file; it is an error if one exists."""
         stream = self._files.create(self._path, False)

@@ -1,44 +1,46 @@
 """Loading whole files from a landing folder into bronze rows.
 
-``stream_new_files`` uses Spark's file source, which reads each path once. ``unloaded_files`` also
-notices files that were overwritten in place. It lists and reads in tasks, so no machine ever
-holds the list of all files, and only new versions are opened.
+The folder is reached through the session's Hadoop settings, so it may lie on any storage that Spark
+is set up for. It is listed page by page, the listing is compared with what was loaded in a join,
+and Spark reads only the new versions, a bounded group at a time. So no machine ever holds the list
+of a whole folder. Unlike Spark's file stream, this notices files that were overwritten in place,
+and passes over no file for its name or its age.
 """
 
-import math
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
-from itertools import batched
-from urllib.parse import quote
+from collections.abc import Iterator, Sequence
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.sources.files import Location
-from chartlake.sources.scratch import materialize_measuring
+from chartlake.sources.files import File, Location
+from chartlake.sources.scratch import materialize, materialize_parts
 
 INPUT_PATH_SETTING = "spark.chartlake.inputPath"
-FILE_METADATA = (
-    "file_path",
-    "file_name",
-    "file_size",
-    "file_block_start",
-    "file_block_length",
-    "file_modification_time",
-)
-
-# So many levels of folders are opened before the job looks whether any are left.
-_LEVELS_PER_PASS = 3
-_ENTRIES_PER_BATCH = 10_000
-_FILES_PER_BATCH = 256
-# Reading a small file is mostly waiting for the storage, so each task has several under way.
-_READS_PER_TASK = 8
-_BYTES_PER_TASK = 512 * 2**20
-_ENTRY = "rel_path string, is_folder boolean, modified_millis bigint, size bigint"
-_CONTENT = "rel_path string, modified_millis bigint, content binary"
+BRONZE_SCHEMA = """
+    rel_path string, value string, file_path string, file_name string, file_size bigint,
+    file_block_start bigint, file_block_length bigint, file_modification_time timestamp,
+    load_datetime timestamp"""
+# What tells the versions of files apart.
+FILE_VERSION = ("rel_path", "file_modification_time")
+
+FILES_PER_PAGE = 100_000
+FILES_PER_GROUP = 100_000
+HIDDEN_FILES_PER_GROUP = 256
+
+# The names that Spark's file sources take for their own bookkeeping and refuse to read.
+_HIDDEN = r"/[_.][^/]*$|\._COPYING_$"
+_READ_OPTIONS = {
+    "ignoreMissingFiles": "true",
+    # Brackets and stars in a name are not patterns.
+    "__globPaths__": "false",
+    # Senders write no checksum files, and Hadoop cannot name one for a file with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def input_folder(spark: SparkSession, folder: str | None = None) -> str:
@@ -49,140 +51,72 @@ def input_folder(spark: SparkSession, folder: str | None = None) -> str:
     location = Location(spark, folder)
     if not location.exists():
         raise FileNotFoundError(f"no landing folder at {folder}")
-    return location.qualified()
-
-
-def stream_new_files(spark: SparkSession, folder: str | None = None) -> DataFrame:
-    """A stream with one bronze row per non-empty file, for folders whose files never change."""
-    root = input_folder(spark, folder)
-    # Senders keep their own modification times, so no file is too old to be new.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    texts = reader.text(root, wholetext=True, recursiveFileLookup=True)
-    files = texts.select("value", *[f"_metadata.{name}" for name in FILE_METADATA])
-    path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    rel_path = F.substr(path, F.length(F.lit(root)) + 2)
-    return _bronze_rows(files.where(F.col("file_size") > 0).withColumn("rel_path", rel_path), root)
+    return location.qualified().rstrip("/")
 
 
 def unloaded_files(
     spark: SparkSession, folder: str | None = None, loaded: DataFrame | None = None
-) -> DataFrame:
-    """One bronze row per non-empty file whose path and modification time ``loaded`` lacks."""
-    root = input_folder(spark, folder)
-    pending, pending_bytes = _pending_files(spark, root, loaded)
-    tasks = math.ceil(pending_bytes / _BYTES_PER_TASK)
-    wanted = _deal_out(pending.select("rel_path", "modified_millis"), tasks)
-    size = F.octet_length("content").cast("bigint")
-    contents = wanted.mapInArrow(partial(_read, root), _CONTENT).withColumns(
-        {
-            "value": F.col("content").cast("string"),
-            "file_size": size,
-            "file_block_start": F.lit(0).cast("bigint"),
-            "file_block_length": size,
-            "file_modification_time": F.timestamp_millis("modified_millis"),
-        }
-    )
-    return _bronze_rows(contents, root)
-
+) -> Iterator[DataFrame]:
+    """Groups of bronze rows for all non-empty files that ``loaded`` lacks.
 
-def _bronze_rows(files: DataFrame, root: str) -> DataFrame:
-    named = files.withColumns(
-        {
-            "file_path": F.concat(F.lit(f"{root}/"), "rel_path"),
-            "file_name": F.substring_index("rel_path", "/", -1),
-            "load_datetime": F.current_timestamp(),
-        }
-    )
-    return named.select("rel_path", "value", *FILE_METADATA, "load_datetime")
-
-
-def _pending_files(
-    spark: SparkSession, root: str, loaded: DataFrame | None
-) -> tuple[DataFrame, int]:
-    """The entries of the files to load, and their bytes.
-
-    Folders are dealt out anew at every level, so no task walks the tree of a large sender alone.
+    ``loaded`` has the columns ``FILE_VERSION``, or only ``rel_path`` if a path is to load just
+    once. A file that changes or goes between the listing and its turn is left to the next load.
     """
-    open_folders = partial(_open_folders, root)
-    folders = spark.range(1, numPartitions=1).selectExpr("'' AS rel_path", "true AS is_folder")
-    files, total_bytes = [], 0
-    while True:
-        entries = folders.mapInArrow(open_folders, _ENTRY)
-        for _ in range(_LEVELS_PER_PASS - 1):
-            entries = _deal_out(entries).mapInArrow(open_folders, _ENTRY)
-        entries, found = materialize_measuring(
-            entries if loaded is None else _without_loaded(entries, loaded),
-            bytes=F.sum("size"),
-            folders=F.count_if("is_folder"),
-        )
-        files.append(entries.where("NOT is_folder"))
-        total_bytes += found["bytes"] or 0
-        if not found["folders"]:
-            return reduce(DataFrame.unionByName, files), total_bytes
-        folders = _deal_out(entries.where("is_folder"))
-
-
-def _without_loaded(entries: DataFrame, loaded: DataFrame) -> DataFrame:
-    known = loaded.select(
+    root = input_folder(spark, folder)
+    pages = batched(Location(spark, root).filled_files(), FILES_PER_PAGE)
+    listing = materialize_parts((_listed(spark, page) for page in pages), _listed(spark, []))
+    pending = _with_versions(listing, root)
+    if loaded is not None:
+        pending = pending.join(loaded, loaded.columns, "left_anti")
+    hidden = F.col("path").rlike(_HIDDEN)
+    files = pending.select(hidden.alias("hidden"), "path", F.unix_millis("modificationTime"))
+    in_turn = materialize(files.sortWithinPartitions("hidden", "path")).toLocalIterator()
+    for is_hidden, alike in groupby(in_turn, itemgetter(0)):
+        read = _read_one_by_one if is_hidden else _read_in_tasks
+        for group in batched(alike, HIDDEN_FILES_PER_GROUP if is_hidden else FILES_PER_GROUP):
+            yield _bronze_rows(_with_versions(read(spark, [file[1:] for file in group]), root))
+
+
+def _listed(spark: SparkSession, files: Sequence[File], **more: pa.Array) -> DataFrame:
+    paths = pa.array([path for path, _ in files], pa.string())
+    times = pa.array([millis * 1000 for _, millis in files], pa.timestamp("us", "UTC"))
+    return spark.createDataFrame(pa.table({"path": paths, "modificationTime": times, **more}))
+
+
+def _read_in_tasks(spark: SparkSession, files: Sequence[File]) -> DataFrame:
+    reader = spark.read.format("binaryFile").options(**_READ_OPTIONS)
+    try:
+        contents = reader.load([path for path, _ in files])
+    except AnalysisException:
+        left = [file for file in files if Location(spark, file[0]).exists()]
+        if len(left) == len(files):
+            raise
+        return _read_in_tasks(spark, left)
+    listed = F.broadcast(_listed(spark, files))
+    return contents.join(listed, listed.columns, "left_semi")
+
+
+def _read_one_by_one(spark: SparkSession, files: Sequence[File]) -> DataFrame:
+    found = {file: Location(spark, file[0]).read_version(file[1]) for file in files}
+    read = {file: content for file, content in found.items() if content}
+    return _listed(spark, list(read), content=pa.array(read.values(), pa.binary()))
+
+
+def _with_versions(files: DataFrame, root: str) -> DataFrame:
+    rel_path = F.substr("path", F.lit(len(root) + 2))
+    return files.withColumns(dict(zip(FILE_VERSION, [rel_path, F.col("modificationTime")])))
+
+
+def _bronze_rows(files: DataFrame) -> DataFrame:
+    size = F.octet_length("content").cast("bigint")
+    return files.select(
         "rel_path",
-        F.lit(False).alias("is_folder"),
-        F.unix_millis("file_modification_time").alias("modified_millis"),
+        F.col("content").cast("string").alias("value"),
+        F.col("path").alias("file_path"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        size.alias("file_size"),
+        F.lit(0).cast("bigint").alias("file_block_start"),
+        size.alias("file_block_length"),
+        "file_modification_time",
+        F.current_timestamp().alias("load_datetime"),
     )
-    return entries.join(known, known.columns, "left_anti")
-
-
-def _deal_out(entries: DataFrame, tasks: int = 1) -> DataFrame:
-    """Spread paths over all cores, or more tasks; by their own bytes they would share one task."""
-    cores = entries.sparkSession.sparkContext.defaultParallelism
-    return entries.repartition(max(tasks, cores), "rel_path")
-
-
-def _open_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each folder by its subfolders and non-empty files; files pass through."""
-    files, base = _file_system(root)
-
-    def entries_of(folder: str) -> Iterator[dict]:
-        for info in files.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True)):
-            is_folder = info.type == fs.FileType.Directory
-            if is_folder or (info.is_file and info.size):
-                yield {
-                    "rel_path": info.path[len(base) + 1 :],
-                    "is_folder": is_folder,
-                    "modified_millis": _modified_millis(info),
-                    "size": info.size or 0,
-                }
-
-    given = (entry for batch in batches for entry in batch.to_pylist())
-    found = (e for g in given for e in (entries_of(g["rel_path"]) if g["is_folder"] else [g]))
-    for chunk in batched(found, _ENTRIES_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(chunk)
-
-
-def _read(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each file's bytes. One that changed since the listing is left to the next load."""
-    files, base = _file_system(root)
-
-    def with_content(entry: dict) -> dict | None:
-        path = f"{base}/{entry['rel_path']}"
-        try:
-            with files.open_input_stream(path, compression=None) as stream:
-                content = stream.read()
-        except FileNotFoundError:
-            return None
-        unchanged = _modified_millis(files.get_file_info(path)) == entry["modified_millis"]
-        return {**entry, "content": content} if unchanged else None
-
-    entries = (entry for batch in batches for entry in batch.to_pylist())
-    with ThreadPoolExecutor(_READS_PER_TASK) as readers:
-        for chunk in batched(entries, _FILES_PER_BATCH):
-            if read := list(filter(None, readers.map(with_content, chunk))):
-                yield pa.RecordBatch.from_pylist(read)
-
-
-def _file_system(root: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(root.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
-def _modified_millis(info: fs.FileInfo) -> int:
-    """As precise as Spark's file source, so that both ways of loading see the same version."""
-    return (info.mtime_ns or 0) // 1_000_000

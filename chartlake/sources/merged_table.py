@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.operators.keyed import latest_per_key, sharing_keys
-from chartlake.sources.table import Commit, Table, Transform
+from chartlake.operators.keyed import join_on, latest_per_key
+from chartlake.sources.scratch import broadcast_rows
+from chartlake.sources.table import Commit, Table, Transform, months_of
 
 
 class MergedTable(Table):
@@ -17,12 +18,16 @@ class MergedTable(Table):
     or "add up" do. A batch is merged within itself and stored next to the table's base; reading
     finishes the merge. Once such batches outgrow the base they are folded into a new one, so
     each row is rewritten only a few times on average, however many batches there are.
+
+    With ``by_month``, which must be one of the keys, a batch is compared only with its own months.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], merge: Transform, **description
     ):
         super().__init__(spark, path, **description)
+        if self._by_month and self._by_month not in keys:
+            raise ValueError(f"{self._by_month} is no key, so a key's rows could lie in two months")
         self.keys = tuple(keys)
         self._merge = merge
 
@@ -48,22 +53,50 @@ class MergedTable(Table):
             self._rebase(self.read(head.version), head)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The merged rows of a version. Where batches are small, only their keys are shuffled."""
+        """The merged rows of a version.
+
+        Months that no pending batch touches are a plain scan. Where the batches are small, so are
+        the rows of other keys in the remaining months.
+        """
         commit = self._existing(version)
-        rows = self._scan(commit)
         if commit.appended_rows == 0:
-            return rows
+            return self._scan(commit)
         if commit.appended_rows > commit.base_rows // 4:
-            return self._merge(rows)
+            return self._merge(self._scan(commit))
         batches = self._scan(commit, range(commit.base + 1, commit.version + 1))
-        settled = sharing_keys(rows, batches, self.keys, "left_anti")
-        return settled.unionByName(self._merge(sharing_keys(rows, batches, self.keys)))
+        if commit.appended_rows <= broadcast_rows(self.spark):
+            contested, settled = self._split(commit, F.broadcast(batches))
+        else:
+            contested, settled = self._split_by_month(commit, batches)
+        return settled.unionByName(self._merge(contested))
+
+    def unmerged(self) -> DataFrame:
+        """All rows in the files of the newest version, those that a merge would drop included."""
+        return super().read()
+
+    def split(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The merged rows that share a key with a batch, from its months alone, and all others."""
+        head = self._existing()
+        others = join_on(self.read(head.version), batch.select(*self.keys), self.keys, "left_anti")
+        return self._sharing_keys(head, batch), others
+
+    def _sharing_keys(self, commit: Commit, batch: DataFrame) -> DataFrame:
+        rows, _ = self._split(commit, batch)
+        return self._merge(rows) if commit.appended_rows else rows
+
+    def _split(self, commit: Commit, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        near, far = self._split_by_month(commit, batch)
+        matched = partial(join_on, near, batch.select(*self.keys), self.keys)
+        return matched("left_semi"), far.unionByName(matched("left_anti"))
+
+    def _split_by_month(self, commit: Commit, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        months = months_of(batch, F.col(commit.by_month)) if commit.by_month else []
+        return self._scan(commit, months=months), self._scan(commit, months=months, outside=True)
 
     def _touched(self, old: Commit, new: Commit) -> tuple[DataFrame, DataFrame]:
         between = range(old.version + 1, new.version + 1)
         batches = self._scan(new, [version for version in between if self.commit(version).new_rows])
-        before = sharing_keys(self._scan(old), batches, self.keys)
-        before = self._merge(before) if old.appended_rows else before
+        before = self._sharing_keys(old, batches)
         return before, self._merge(before.unionByName(batches))
 
 

@@ -1,6 +1,7 @@
 """Working folders in the shared location that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -36,11 +37,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache this survives the loss of executors. It also cuts the lineage, and gives the
     planner the true size of the rows for choosing a join strategy.
     """
-    spark = rows.sparkSession
+    return materialize_parts([rows], rows)
+
+
+def materialize_parts(parts: Iterable[DataFrame], like: DataFrame) -> DataFrame:
+    """``materialize`` any number of parts with the schema of ``like``, one after the other."""
+    spark = like.sparkSession
     folder = Location(spark, new_folder(spark, "step"))
     folder.make_temporary_folder()
-    rows.write.mode("append").parquet(str(folder))
-    return spark.read.schema(rows.schema).parquet(str(folder))
+    for part in parts:
+        part.write.mode("append").parquet(str(folder))
+    return spark.read.schema(like.schema).parquet(str(folder))
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -57,5 +64,9 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     a shuffle, where adaptive execution can split hot keys because both sides are plain scans.
     """
     stored, measured = materialize_measuring(rows, total=F.count("*"))
-    limit = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
-    return F.broadcast(stored) if measured["total"] <= int(limit) else stored
+    return F.broadcast(stored) if measured["total"] <= broadcast_rows(rows.sparkSession) else stored
+
+
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most narrow rows that are ever broadcast at once."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))

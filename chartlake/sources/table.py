@@ -6,8 +6,11 @@ Each write goes to a staging folder, which one rename turns into the next number
     versions/0000000002/appended/       new rows; streams read these folders and no others
     versions/0000000003/rewritten/      rows that take the place of earlier files
 
+A table that is laid out by a time column has a folder for each UTC month within those.
+
 Like Spark's streaming checkpoints, this needs a file system with atomic renames and one writer
-at a time. Published files are never changed, so every earlier version stays readable.
+at a time. Published files are never changed, so an earlier version stays readable until its files
+are removed.
 """
 
 import json
@@ -15,11 +18,13 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chartlake.functions.times import utc_date
 from chartlake.operators.keyed import change_feed
+from chartlake.session import ANY_FILE_AGE
 from chartlake.sources.files import Location
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -32,6 +37,18 @@ _REWRITTEN = "rewritten"
 _DATA = f"{{{_APPENDED},{_REWRITTEN}}}"
 _COMMIT_FILE = "_commit.json"
 _FILE_NAME = "_metadata.file_name"
+_MONTH = "stored_month"
+
+
+def months_of(rows: DataFrame, *instants: Column) -> list[int]:
+    """The months in which any of these instants of any row lies. The calendar bounds the list."""
+    months = rows.select(F.explode(F.array(*map(_month, instants)))).distinct()
+    return sorted(month for (month,) in months.collect())
+
+
+def _month(instant: Column) -> Column:
+    """A number such as 202401, and 0 for null."""
+    return F.coalesce(F.year(utc_date(instant)) * 100 + F.month(utc_date(instant)), F.lit(0))
 
 
 @dataclass(frozen=True)
@@ -42,6 +59,8 @@ class Commit:
     schema: dict = field(default_factory=dict)
     comment: str = ""
     tags: dict[str, str] = field(default_factory=dict)
+    # The time column by whose month the files are laid out, if any.
+    by_month: str = ""
     # The rows lie in the folders of versions base to version, except in the retired files.
     base: int = 1
     retired: list[str] = field(default_factory=list)
@@ -70,6 +89,7 @@ class Table:
         comment: str = "",
         tags: Mapping[str, str] | None = None,
         on_write: Callable[["Table"], None] | None = None,
+        by_month: str = "",
     ):
         self.spark = spark
         self.path = str(path).rstrip("/")
@@ -77,6 +97,8 @@ class Table:
         self._comment = comment
         self._tags = dict(tags or {})
         self._on_write = on_write
+        self._by_month = by_month
+        self._published: list[str] = []
 
     def version(self) -> int:
         """The newest version, 0 before the table is created."""
@@ -87,7 +109,7 @@ class Table:
         version = self.version() if version is None else version
         if version == 0:
             return Commit()
-        text = Location(self.spark, f"{self._folder(version)}/{_COMMIT_FILE}").read_text()
+        text = Location(self.spark, f"{self._folder(version)}/{_COMMIT_FILE}").read_bytes()
         return Commit(**json.loads(text))
 
     def checkpoint(self) -> str:
@@ -97,27 +119,42 @@ class Table:
     def files_pattern(self, commit: Commit) -> str:
         """One glob for all data folders of a version, for use in SQL."""
         versions = ",".join(f"{v:010d}" for v in range(commit.base, commit.version + 1))
-        return f"{self.path}/versions/{{{versions}}}/{_DATA}"
+        return f"{self.path}/versions/{{{versions}}}/{_DATA}{_month_folders(commit)}"
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
         return self._scan(self._existing(version))
 
+    def read_months(self, months: Sequence[int]) -> DataFrame:
+        """At least the stored rows of these ``months_of``; no other month's folder is read."""
+        return self._scan(self._existing(), months=months)
+
     def ever_written(self) -> DataFrame:
         """The rows of all writes so far, those that were later updated or deleted included."""
         reader = self.spark.read.schema(self._existing().row_type)
-        return reader.parquet(f"{self.path}/versions/*/{_DATA}")
+        return reader.parquet(f"{self.path}/versions/*/{_DATA}", recursiveFileLookup=True)
 
     def obsolete_paths(self) -> list[str]:
         """Globs for what only earlier versions need, for whoever clears out or erases data."""
         head = self._existing()
-        retired = [f"{self.path}/versions/*/*/{name}" for name in head.retired]
+        retired = [f"{self.path}/versions/*/*{_month_folders(head)}/{n}" for n in head.retired]
         return [*map(self._folder, range(1, head.base)), *retired]
 
+    def remove_obsolete(self) -> list[str]:
+        """Remove the obsolete paths that this very object wrote, and return all the others."""
+        own, others = tuple(self._published), []
+        for pattern in self.obsolete_paths():
+            for path in Location(self.spark, pattern).matches():
+                if path.startswith(own):
+                    Location(self.spark, path).remove()
+                else:
+                    others.append(path)
+        return others
+
     def read_stream(self, after: int = 0, **options: str | int) -> DataFrame:
         """Rows appended after a version, as they were appended; updates and deletes never show."""
         reader = self.spark.readStream.schema(self._existing().row_type).options(**options)
-        rows = reader.parquet(f"{self.path}/versions/*/{_APPENDED}")
+        rows = reader.options(**ANY_FILE_AGE).parquet(f"{self.path}/versions/*/{_APPENDED}")
         version = F.regexp_extract("_metadata.file_path", rf"(\d+)/{_APPENDED}/[^/]*$", 1)
         return rows.where(version > f"{after:010d}") if after else rows
 
@@ -141,7 +178,8 @@ class Table:
         if self.version() == 0:
             staging = self._staging()
             (staging / _REWRITTEN).make_folder()
-            self._publish(staging, Commit(schema=schema.toNullable().jsonValue()))
+            empty = Commit(schema=schema.toNullable().jsonValue(), by_month=self._by_month)
+            self._publish(staging, empty)
 
     def append(
         self, rows: DataFrame, batch_id: int | None = None, source_version: int | None = None
@@ -153,7 +191,7 @@ class Table:
             return
         if dict(rows.dtypes) != {f.name: f.dataType.simpleString() for f in head.row_type}:
             raise ValueError(f"{self.path} holds {head.row_type.simpleString()}, not {rows}")
-        staging, count = self._stage(rows, _APPENDED)
+        staging, count = self._stage(rows, head, _APPENDED)
         if count == 0:
             return
         if head.base_rows == 0:
@@ -175,6 +213,7 @@ class Table:
         fresh = replace(
             self.commit(version),
             schema=schema,
+            by_month=self._by_month,
             replaced_at=version + 1,
             batch_id=-1,
             source_version=source_version,
@@ -194,7 +233,8 @@ class Table:
         if len(head.retired) + len(files) > MAX_RETIRED_FILES:
             self._rebase(change(rows), head)
         elif files:
-            staging, _ = self._stage(change(rows.where(F.col(_FILE_NAME).isin(files))), _REWRITTEN)
+            changed = change(rows.where(F.col(_FILE_NAME).isin(files)))
+            staging, _ = self._stage(changed, head, _REWRITTEN)
             self._write(staging, replace(head, retired=head.retired + files))
 
     def _touched(self, old: Commit, new: Commit) -> tuple[DataFrame, DataFrame]:
@@ -212,13 +252,26 @@ class Table:
     def _folder(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}"
 
-    def _scan(self, commit: Commit, versions: Sequence[int] | None = None) -> DataFrame:
+    def _scan(
+        self,
+        commit: Commit,
+        versions: Sequence[int] | None = None,
+        months: Sequence[int] | None = None,
+        outside: bool = False,
+    ) -> DataFrame:
+        """The stored rows, or those in or ``outside`` the folders of some months."""
         versions = range(commit.base, commit.version + 1) if versions is None else versions
         folders = [f"{self._folder(v)}/{_DATA}" for v in versions]
-        rows = self.spark.read.schema(commit.row_type).parquet(*folders)
+        schema = commit.row_type.add(_MONTH, "integer") if commit.by_month else commit.row_type
+        # The option lets the months of several versions' folders count as one table's partitions.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        rows = reader.parquet(*folders)
         if commit.retired:
             rows = rows.where(~F.col(_FILE_NAME).isin(commit.retired))
-        return rows
+        if months is not None:
+            inside = F.col(_MONTH).isin(months) if commit.by_month else F.lit(True)
+            rows = rows.where(~inside if outside else inside)
+        return rows.drop(_MONTH) if commit.by_month else rows
 
     def _staging(self) -> Location:
         staging = Location(self.spark, f"{self.path}/staging/{uuid4().hex}")
@@ -226,15 +279,17 @@ class Table:
         return staging
 
     def _stage(
-        self, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()
+        self, rows: DataFrame, head: Commit, kind: str, partition_by: Sequence[str] = ()
     ) -> tuple[Location, int]:
         staging, written = self._staging(), Observation()
+        if head.by_month:
+            rows, partition_by = rows.withColumn(_MONTH, _month(F.col(head.by_month))), [_MONTH]
         counted = rows.observe(written, F.count("*").alias("rows"))
         counted.write.partitionBy(*partition_by).parquet(f"{staging}/{kind}")
         return staging, written.get["rows"]
 
     def _rebase(self, rows: DataFrame, head: Commit, partition_by: Sequence[str] = ()) -> None:
-        staging, count = self._stage(rows, _REWRITTEN, partition_by)
+        staging, count = self._stage(rows, head, _REWRITTEN, partition_by)
         whole = replace(head, base=head.version + 1, retired=[], base_rows=count, appended_rows=0)
         self._write(staging, whole)
 
@@ -252,7 +307,13 @@ class Table:
         )
         (staging / _COMMIT_FILE).write_text(json.dumps(asdict(commit)))
         Location(self.spark, f"{self.path}/versions").make_folder()
-        staging.rename_folder(Location(self.spark, self._folder(commit.version)))
+        folder = Location(self.spark, self._folder(commit.version))
+        staging.rename_folder(folder)
+        self._published.append(folder.qualified())
+
+
+def _month_folders(commit: Commit) -> str:
+    return f"/{_MONTH}=*" if commit.by_month else ""
 
 
 def publish(

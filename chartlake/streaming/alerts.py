@@ -1,7 +1,7 @@
 """Clinical findings that arise when rows of the streams meet, however far apart they arrive.
 
-No watermark can bound such a wait, so what was seen is kept in stored tables, which unlike Spark's
-state store are not tied to the executors' memory or to a number of partitions.
+No watermark can bound such a wait, so nothing that was seen is ever forgotten. A batch still looks
+up only its own part of it: its keys in Spark's state store, or its months in a stored table.
 """
 
 from datetime import timedelta
@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from chartlake.functions.times import elapsed, shifted, time_bucket
 from chartlake.gold import has_type, of_known_patients
 from chartlake.model import ALLERGIES, LAB_RESULTS, MEDICATIONS, PATIENT
-from chartlake.operators.keyed import join_on, sharing_keys
+from chartlake.operators.keyed import join_on
 from chartlake.sources.datasets import stream_table
 from chartlake.sources.merged_table import MergedTable
 from chartlake.sources.scratch import materialize, new_folder
-from chartlake.sources.table import Table
+from chartlake.sources.table import Table, months_of
 from chartlake.streaming import flow
 
 LAB_SPAN = timedelta(hours=48)
@@ -34,29 +34,22 @@ def track_allergy_conflicts(observations: DataFrame, root: str) -> MergedTable:
         *_SUBSTANCE,
         *[F.when(has_type(kind), F.col("arrived_at")).alias(n) for n, kind in _SEEN_AT.items()],
     )
-    seen = MergedTable(
-        spark, f"{root}/reports", _SUBSTANCE, _first_reports, comment="First reports per substance"
-    )
+    conflicts = _first_alerts(reports).dropna(subset=list(_SEEN_AT))
     alerts = MergedTable(
         spark, f"{root}/alerts", _SUBSTANCE, _first_alerts, comment="Drugs taken despite an allergy"
     )
-    alerts.create(_first_alerts(reports).schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        seen.append(batch, batch_id)
-        _, touched = seen.touched(alerts.commit().source_version, seen.version())
-        alerts.append(touched.dropna(subset=list(_SEEN_AT)), source_version=seen.version())
+        # A replayed batch must be computed although the table skips it, or its state is not saved.
+        alerts.append(materialize(batch), batch_id)
 
-    flow.run(reports, seen, write)
+    flow.start(conflicts, alerts, write, mode="update").awaitTermination()
     return alerts
 
 
-def _first_reports(reports: DataFrame) -> DataFrame:
-    return reports.groupBy(*_SUBSTANCE).agg(*[F.min(name).alias(name) for name in _SEEN_AT])
-
-
-def _first_alerts(conflicts: DataFrame) -> DataFrame:
-    return _first_reports(conflicts).withColumn("alert_at", F.greatest(*_SEEN_AT))
+def _first_alerts(reports: DataFrame) -> DataFrame:
+    first = reports.groupBy(*_SUBSTANCE).agg(*[F.min(name).alias(name) for name in _SEEN_AT])
+    return first.withColumn("alert_at", F.greatest(*_SEEN_AT))
 
 
 def track_labs_after_procedures(procedures: DataFrame, observations: DataFrame, root: str) -> Table:
@@ -69,13 +62,15 @@ def track_labs_after_procedures(procedures: DataFrame, observations: DataFrame,
     events = _events(procedures, "proc").unionByName(
         _events(observations.where(has_type(LAB_RESULTS)), "obs")
     )
-    seen = Table(spark, f"{root}/events", "Distinct procedures and labs seen so far")
+    seen = Table(spark, f"{root}/events", "Distinct procedures and labs so far", by_month="date")
     matches = Table(spark, f"{root}/matches", "Labs in the 48 hours after a procedure")
     matches.create(labs_after(events, events).schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch.distinct())
-        known = materialize(sharing_keys(seen.read(), batch, _STAY))
+        reach = [shifted(F.col("date"), span) for span in (-LAB_SPAN, LAB_SPAN)]
+        near = seen.read_months(months_of(batch, *reach))
+        known = materialize(near.join(batch, list(_STAY), "left_semi"))
         new = batch.join(known, batch.columns, "left_anti")
         found = labs_after(new, known.unionByName(new)).unionByName(labs_after(known, new))
         # In this order a stop between the two writes leaves the events new for the replay.

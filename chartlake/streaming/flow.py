@@ -20,13 +20,16 @@ from chartlake.sources.table import Table, Transform
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def start(stream: DataFrame, target: Table, write: BatchWriter | None = None) -> StreamingQuery:
+def start(
+    stream: DataFrame, target: Table, write: BatchWriter | None = None, mode: str = "append"
+) -> StreamingQuery:
     """Start appending a stream to a table, which is created if absent.
 
-    ``write`` takes the place of ``target.append`` for jobs that do more with each batch.
+    ``write`` takes the place of ``target.append`` for jobs that do more with each batch, and
+    ``mode`` is Spark's output mode.
     """
     target.create(stream.schema)
-    writer = stream.writeStream.option("checkpointLocation", target.checkpoint())
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", target.checkpoint())
     return writer.foreachBatch(write or target.append).trigger(availableNow=True).start()
 
 
@@ -37,11 +40,15 @@ def run(stream: DataFrame, target: Table, write: BatchWriter | None = None) -> N
 
 @dataclass(frozen=True)
 class Flow:
-    """Keeps ``target`` at ``transform`` of the rows appended to ``source``."""
+    """Keeps ``target`` at ``transform`` of the rows appended to ``source``.
+
+    ``finish`` is applied to each batch after that, for steps that Spark does not allow on a stream.
+    """
 
     source: Table
     transform: Transform
     target: Table
+    finish: Transform = lambda rows: rows
 
     def start(self) -> StreamingQuery:
         """Process what is new. If the source was rebuilt in the meantime, rebuild first."""
@@ -50,12 +57,19 @@ class Flow:
         appended = self.source.read_stream(
             after=self.target.commit().source_version, maxFilesPerTrigger=MAX_FILES_PER_BATCH
         )
-        return start(self.transform(appended), self.target)
+        return self.feed(appended)
+
+    def feed(self, stream: DataFrame) -> StreamingQuery:
+        """Process a stream of the source's kind of rows."""
+        rows = self.transform(stream)
+        self.target.create(self.finish(rows).schema)
+        return start(rows, self.target, lambda batch, n: self.target.append(self.finish(batch), n))
 
     def rebuild(self) -> None:
         """Recompute the target from the source as it is now, edits included."""
         version = self.source.version()
-        self.target.replace(self.transform(self.source.read(version)), source_version=version)
+        rows = self.finish(self.transform(self.source.read(version)))
+        self.target.replace(rows, source_version=version)
 
 
 def catch_up(*flows: Flow) -> None:

@@ -1,20 +1,22 @@
 """The lake: landing folder to bronze text, silver trees and two keyed gold tables."""
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chartlake import model
 from chartlake.documents.flatten import ROW_POSITION, flat_observations, flat_procedures
 from chartlake.documents.readers import SILVER, AnyShapeReader
 from chartlake.functions.xml_variant import CORRUPT_RECORD
-from chartlake.session import configure
-from chartlake.sources.catalog import register_view
-from chartlake.sources.landing import stream_new_files, unloaded_files
+from chartlake.session import configure_for_xml
+from chartlake.sources.catalog import keep_view_current
+from chartlake.sources.files import Location
+from chartlake.sources.landing import BRONZE_SCHEMA, FILE_VERSION, unloaded_files
 from chartlake.sources.merged_table import KeyedTable
-from chartlake.sources.table import Table
+from chartlake.sources.table import Table, Transform
 from chartlake.streaming import flow
 from chartlake.streaming.flow import Flow
 
@@ -28,9 +30,9 @@ class Lake:
     column that tells loads of the same time apart, then to the row later in the document. Gold
     stores these tie-breakers, so the result does not depend on how rows were batched.
 
-    With ``any_shape`` the gold tables are a second pair, which loses no item to a document's shape,
-    no leading zero and no short time. They are fed from bronze, as silver has lost the zeros.
-    ``on_write`` is called with each table that has just published a write.
+    With ``any_shape`` the gold tables are a second pair, which loses no item to a document's shape
+    or to a shared id, no leading zero and no short time. They are fed from bronze, as silver has
+    lost the zeros. ``on_write`` is called with each table that has just published a write.
     """
 
     def __init__(
@@ -41,35 +43,49 @@ class Lake:
         any_shape: bool = False,
         on_write: Callable[[Table], None] | None = None,
     ):
-        self.spark = configure(spark)
-        self._any_shape = any_shape
-        self._load = ("file_modification_time", load_key)
+        self.spark = configure_for_xml(spark)
+        self.root = root
+        self._databases = Location(spark, f"{root}/databases")
+        self.any_shape = any_shape
+        self.load = ("file_modification_time", load_key)
         self._tie_breakers = (load_key, *ROW_POSITION)
 
+        def written(table: Table) -> None:
+            self._update_names(table)
+            if on_write:
+                on_write(table)
+
         def layer(name: str, quality: str, comment: str) -> dict:
             suffix = "_any_shape" if any_shape and quality == "gold" else ""
-            described = {"comment": comment, "tags": {"quality": quality}, "on_write": on_write}
+            described = {"comment": comment, "tags": {"quality": quality}, "on_write": written}
             return {"spark": spark, "path": f"{root}/{name}{suffix}", **described}
 
         self.bronze = Table(**layer("bronze", "bronze", "Clinical XML files, one row per version"))
         self.silver = Table(**layer("silver", "silver", "Parsed documents, and corrupt texts"))
         self.observations = KeyedTable(
-            keys=model.OBSERVATION_KEY,
-            sequence=(*self._load, *ROW_POSITION),
+            keys=model.FULL_OBSERVATION_KEY if any_shape else model.OBSERVATION_KEY,
+            sequence=(*self.load, *ROW_POSITION),
+            by_month="document_date",
             stamps=["insert_date"],
             **layer(model.OBSERVATIONS, "gold", "Current vitals, labs, medications and allergies"),
         )
         self.procedures = KeyedTable(
-            keys=model.PROCEDURE_KEY,
-            sequence=(*self._load, *ROW_POSITION),
+            keys=model.FULL_PROCEDURE_KEY if any_shape else model.PROCEDURE_KEY,
+            sequence=(*self.load, *ROW_POSITION),
+            by_month="document_date",
             **layer(model.PROCEDURES, "gold", "Current procedures"),
         )
         self.tables = (self.bronze, self.silver, self.observations, self.procedures)
+        self.erased = Table(spark, f"{root}/erased", "Loads that must never be loaded again")
+
+        def gold_flow(rows: Transform, table: KeyedTable) -> Flow:
+            documents = self.bronze if any_shape else self.silver
+            return Flow(documents, rows, table, partial(self._numbered_items, table.keys))
 
-        documents = self.bronze if any_shape else self.silver
         self.silver_flow = Flow(self.bronze, SILVER.parse, self.silver)
-        self.observation_flow = Flow(documents, self._observation_rows, self.observations)
-        self.procedure_flow = Flow(documents, self._procedure_rows, self.procedures)
+        self.observation_flow = gold_flow(self._observation_rows, self.observations)
+        self.procedure_flow = gold_flow(self._procedure_rows, self.procedures)
+        self.gold_flows = (self.observation_flow, self.procedure_flow)
 
     def refresh(self, input_dir: str | None = None, overwrites: bool = True) -> None:
         """Bring all layers up to date with a landing folder, processing only what is new."""
@@ -79,31 +95,36 @@ class Lake:
     def ingest(self, input_dir: str | None = None, overwrites: bool = True) -> None:
         """Append new files to bronze, and overwritten ones again unless ``overwrites`` is off.
 
-        The folder defaults to the setting ``spark.chartlake.inputPath``. With ``overwrites``,
-        bronze itself records what was loaded; without, a checkpoint does. So a lake can turn
-        ``overwrites`` on at any time, but not off again.
+        The folder defaults to the setting ``spark.chartlake.inputPath``. The tables themselves
+        record what was loaded, so a load that stops midway goes on with the files that are left.
         """
-        head = self.bronze.commit()
-        if overwrites:
-            # A load that was erased from bronze must not come back while its file is still there.
-            loaded = self.bronze.ever_written() if head.version else None
-            files = unloaded_files(self.spark, input_dir, loaded)
-            # Each listing that brings new files counts as a version of the folder.
-            self.bronze.append(files, source_version=head.source_version + 1)
-        elif head.source_version:
-            raise ValueError(f"{self.bronze.path} was loaded with overwrites, and must stay so")
-        else:
-            flow.run(stream_new_files(self.spark, input_dir), self.bronze)
+        loaded = None
+        if self.bronze.version():
+            loaded = self.loaded().select(*FILE_VERSION[: 2 if overwrites else 1])
+        for files in unloaded_files(self.spark, input_dir, loaded):
+            self.bronze.append(files)
+        self.bronze.create(StructType.fromDDL(BRONZE_SCHEMA))
+
+    def loaded(self) -> DataFrame:
+        """Every load so far. One that was deleted or erased counts too, and so never comes back."""
+        loads = self.bronze.ever_written().select(*self.load)
+        return loads.unionByName(self.erased.read()) if self.erased.version() else loads
 
     def propagate(self) -> None:
         """Pass rows appended to bronze on to silver and gold. Edits of bronze do not flow."""
         flow.catch_up(self.silver_flow)
-        flow.catch_up(self.observation_flow, self.procedure_flow)
+        for gold in self.gold_flows:
+            # An erasure takes away appended files, so a new table cannot start from the first.
+            if not gold.target.version() and self.erased.version():
+                gold.rebuild()
+        flow.catch_up(*self.gold_flows)
+        for table in self.tables:
+            self._update_names(table)
 
     def full_refresh(self) -> None:
         """Rebuild silver and gold from bronze as it is now; incremental runs go on from there."""
         self.silver_flow.rebuild()
-        flow.rebuild(self.observation_flow, self.procedure_flow)
+        flow.rebuild(*self.gold_flows)
 
     def read(self, table: Table, version: int | None = None) -> DataFrame:
         """One of the lake's tables as its users see it, gold without the tie-breakers."""
@@ -111,7 +132,7 @@ class Lake:
 
     def changes(self, table: Table, after: int, until: int | None = None) -> DataFrame:
         """The inserts, updates and deletes of one of the tables since a version that was read."""
-        keys = table.keys if isinstance(table, KeyedTable) else self._load
+        keys = table.keys if isinstance(table, KeyedTable) else self.load
         until = table.version() if until is None else until
         images = table.changes(after, until, keys, (*_PROCESSING_TIMES, *self._tie_breakers))
         return images.select("change_type", *self._visible_columns(table))
@@ -146,26 +167,53 @@ class Lake:
         counts = [F.count_if(F.col("counted") == name).alias(name) for name in counted]
         return reduce(DataFrame.unionByName, marked).agg(*counts)
 
+    def rows_per_file(self) -> DataFrame:
+        """How many ``stored_rows`` each ``layer_table`` has of each file name and time."""
+        file = ("file_name", "file_modification_time")
+        rows = [t.read().select(F.lit(t.name).alias("layer_table"), *file) for t in self.tables]
+        grouped = reduce(DataFrame.unionByName, rows).groupBy("layer_table", *file)
+        return grouped.agg(F.count("*").alias("stored_rows"))
+
     def register(self, database: str) -> None:
-        """Show the newest version of each table as a view in an existing catalog database."""
+        """Name the four tables in a catalog database, which is created if absent.
+
+        The lake remembers the database, and from then on every write moves the table's name to
+        the version that it has published, whichever process makes it.
+        """
+        (self._databases / database).make_folder()
         for table in self.tables:
-            register_view(table, f"{database}.{table.name}", self._visible_columns(table))
+            self._update_names(table)
+
+    def _update_names(self, table: Table) -> None:
+        for folder in (self._databases / "*").matches() if table.version() else []:
+            keep_view_current(table, folder.rpartition("/")[2], self._visible_columns(table))
+
+    def _numbered_items(self, key: tuple[str, ...], rows: DataFrame) -> DataFrame:
+        """Count off the items that a document gives one id. The two rows of a twin count once."""
+        if not self.any_shape:
+            return rows
+        is_twin = F.col("data_type").isin(model.LAB_RESULTS, model.SURGICAL_PROCEDURE)
+        same_id = Window.partitionBy(*self.load, *key[:-1])
+        in_order = same_id.orderBy("component_no", F.col("item_no") - is_twin.cast("int"))
+        return rows.withColumn(model.OCCURRENCE, F.dense_rank().over(in_order))
 
     def _visible_columns(self, table: Table) -> list[str]:
         hidden = self._tie_breakers if isinstance(table, KeyedTable) else ()
         return [name for name in table.commit().row_type.names if name not in hidden]
 
     def _observation_rows(self, documents: DataFrame) -> DataFrame:
-        rows = self._flat_rows(documents, flat_observations, model.OBSERVATION_COLUMNS)
+        rows = self._flat_rows(documents, flat_observations, "obs")
         return rows.withColumn("insert_date", F.current_timestamp())
 
     def _procedure_rows(self, documents: DataFrame) -> DataFrame:
-        return self._flat_rows(documents, flat_procedures, model.PROCEDURE_COLUMNS)
+        return self._flat_rows(documents, flat_procedures, "proc")
 
     def _flat_rows(
-        self, documents: DataFrame, flatten: Callable[..., DataFrame], columns: tuple[str, ...]
+        self, documents: DataFrame, flatten: Callable[..., DataFrame], prefix: str
     ) -> DataFrame:
-        if self._any_shape:
+        columns = {"obs": model.OBSERVATION_COLUMNS, "proc": model.PROCEDURE_COLUMNS}[prefix]
+        if self.any_shape:
+            columns = (*columns, f"{prefix}_id_extension")
             reader = AnyShapeReader(columns)
             rows = flatten(reader.parse(documents), reader)
         else:

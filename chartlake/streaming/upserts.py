@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import model
-from chartlake.gold import GOLD, observation_table
+from chartlake.gold import GOLD, GOLD_BY_MONTH, observation_table
 from chartlake.operators.keyed import join_on, latest_per_key
 from chartlake.sources.merged_table import KeyedTable, MergedTable
 from chartlake.sources.scratch import new_folder
@@ -81,7 +81,7 @@ def document_replace_merge(
         model.DOCUMENT,
         newest_issues,
         comment="The procedures in the newest issue of each document",
-        tags=GOLD,
+        **GOLD_BY_MONTH,
     )
     flow.run(changes.drop("arrived_at"), table)
     return table.read()

@@ -12,6 +12,7 @@ from tests.support.reader import BODY, HEADER, KINDS, SPACE, flat_rows, header,
 
 NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 DOCUMENT = ("title", "document_date", "author_org")
+PATIENT = ("patient_first_name", "patient_last_name", "patient_dob")
 
 
 def pick(row, names):
@@ -40,8 +41,8 @@ def top_sections(loads):
             yield {"load_id": load["load_id"], "section_no": number}, root, section
 
 
-def gold(loads, prefix, rows_of=flat_rows):
-    rows = (row for load in oldest_first(loads) for row in rows_of(load, prefix))
+def gold(loads, prefix):
+    rows = (row for load in oldest_first(loads) for row in flat_rows(load, prefix))
     return {tuple(pick(row, (*DOCUMENT, f"{prefix}_id")).values()): row for row in rows}
 
 
@@ -88,6 +89,7 @@ def _any_shape_items(section):
 
 
 def _any_shape_rows(load, prefix):
+    occurrences = Counter()
     for _, root, section in top_sections([load]):
         context = pick(load, "file_name file_modification_time")
         context |= {name: root.literal(path) for name, path in HEADER.items()}
@@ -100,18 +102,30 @@ def _any_shape_rows(load, prefix):
         )
         for item, kind, data_types in _any_shape_items(section):
             columns = reader.item_columns(kind, item.literal)
-            for data_type in data_types if columns.get(f"{prefix}_code") else ():
+            if not columns.get(f"{prefix}_code"):
+                continue
+            whole_id = item.literal("id/@root"), item.literal("id/@extension")
+            occurrences[whole_id] += 1
+            columns |= {f"{prefix}_id_extension": whole_id[1]}
+            for data_type in data_types:
                 row = context | {"data_type": data_type} | columns
                 times = ("patient_dob", "document_date", f"{prefix}_date")
-                yield row | {name: _any_time(row[name] or "")[0] for name in times}
+                row |= {name: _any_time(row[name] or "")[0] for name in times}
+                yield row | {"id_occurrence": occurrences[whole_id]}
+
+
+def _any_shape_gold(loads, prefix):
+    key = (*DOCUMENT, *PATIENT, f"{prefix}_id", f"{prefix}_id_extension", "id_occurrence")
+    rows = (row for load in oldest_first(loads) for row in _any_shape_rows(load, prefix))
+    return {tuple(pick(row, key).values()): row for row in rows}.values()
 
 
 def gold_observations_any_shape(loads, _):
-    return gold(loads, "obs", _any_shape_rows).values()
+    return _any_shape_gold(loads, "obs")
 
 
 def gold_procedures_any_shape(loads, _):
-    return gold(loads, "proc", _any_shape_rows).values()
+    return _any_shape_gold(loads, "proc")
 
 
 def _silver(load):

@@ -1,11 +1,15 @@
 """The rows that a job should give, from its SQL or else from its brute-force version."""
 
+import json
+
 from chartlake.jobs import all_jobs, restating_sql
 from tests.support import brute_force
-from tests.support.compare import duckdb_rows, table
+from tests.support.compare import duckdb_rows, rows, table
 
 JOBS = all_jobs()
 EXACT_JOBS = [n for n, job in JOBS.items() if restating_sql(job) or hasattr(brute_force, n)]
+# Columns that depend on when, or in how many steps, a job ran, and comments in the code's words.
+UNSTATED = {"silver_document_parse": ["load_datetime"], "lake_catalog": ["comment", "version"]}
 
 
 def expected_rows(name, data_dir):
@@ -13,3 +17,12 @@ def expected_rows(name, data_dir):
         return duckdb_rows(data_dir, sql)
     loads, edits = table(data_dir, "bronze_files"), table(data_dir, "bronze_edits")
     return list(getattr(brute_force, name)(loads, edits))
+
+
+def stated_rows(name, result):
+    """A job's result in the form of ``expected_rows``."""
+    found = rows(result.drop("insert_date", *UNSTATED.get(name, ())))
+    for row in found:
+        if row.get("parsed_xml"):
+            row["parsed_xml"] = json.dumps(json.loads(row["parsed_xml"]), sort_keys=True)
+    return found

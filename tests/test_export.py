@@ -35,13 +35,17 @@ def test_keys_follow_the_secret_and_a_rerun_replaces(spark, awkward_dir, tmp_pat
         assert all("/data_type=" in file and "/obs_year=" in file for file in stored.inputFiles())
         return sorted(key for (key,) in stored.select("patient_key").dropna().collect())
 
-    first, unnamed = keys(secret="first"), keys()
-    assert len(first) == len(unnamed)
-    assert not set(first) & set(unnamed)
+    monkeypatch.delenv(export.SECRET_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match=export.SECRET_VARIABLE):
+        keys()
+    first, second = keys(secret="first"), keys(secret="second")
+    assert len(first) == len(second)
+    assert not set(first) & set(second)
+    plain = spark.read.parquet(str(tmp_path / "export")).select("patient_key").dropna()
+    assert sorted(key for (key,) in plain.collect()) == second
     monkeypatch.setenv(export.SECRET_VARIABLE, "first")
     assert keys() == first
 
-
 @pytest.mark.parametrize("secret", ["short", "longer than one block of the hash " * 3])
 def test_hmac_is_the_standard_one_and_keeps_its_key_out_of_plans(spark, secret):
     expected = {"Ana": hmac.new(secret.encode(), b"Ana", "sha256").hexdigest()}

@@ -8,7 +8,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chartlake import model
-from chartlake.sources.landing import INPUT_PATH_SETTING
+from chartlake.sources.catalog import tags_of
+from chartlake.sources.files import Location
+from chartlake.sources.landing import INPUT_PATH_SETTING, unloaded_files
 from chartlake.streaming.lake import Lake
 from tests.support import cda
 from tests.support.cda import at
@@ -69,14 +71,41 @@ def test_an_overwritten_file_loads_again_if_its_time_is_new(lake, landing, overw
     assert sorted(row.value for row in lake.bronze.read().collect()) == loaded.split()
 
 
-def test_overwrites_can_be_turned_on_but_not_off_again(lake, landing):
-    cda.deliver(landing, "a.xml", "a", at(microseconds=123_456))
-    lake.ingest(landing, overwrites=False)
-    cda.deliver(landing, "b.xml", "b", at())
-    lake.ingest(landing)
-    with pytest.raises(ValueError, match="overwrites"):
-        lake.ingest(landing, overwrites=False)
-    assert lake.bronze.read().count() == 2
+@pytest.mark.parametrize("overwrites", [True, False])
+def test_no_file_is_lost_to_its_name_or_to_pages_and_groups(lake, landing, monkeypatch, overwrites):
+    for limit in ("FILES_PER_PAGE", "FILES_PER_GROUP", "HIDDEN_FILES_PER_GROUP"):
+        monkeypatch.setattr(f"chartlake.sources.landing.{limit}", 2)
+    paths = ["s/_b.xml", "_north/c.xml", ".d", "e._COPYING_", "f[1]*{,}?.xml", "g=1/12:30.xml.gz"]
+    for path in paths:
+        cda.deliver(landing, path, path, at())
+    cda.deliver(landing, "slow.xml", "", at())
+    lake.ingest(landing, overwrites)
+    cda.deliver(landing, "slow.xml", "slow.xml", at())
+    lake.ingest(landing, overwrites)
+    loaded = tuples(lake.bronze.read().select("rel_path", "value"))
+    assert loaded == Counter((path, path) for path in [*paths, "slow.xml"])
+
+
+def test_files_that_change_or_go_after_the_listing_are_left_out(spark, landing, monkeypatch):
+    cda.deliver(landing, "same.xml", "same", at())
+    listed = list(Location(spark, landing).filled_files())
+    for name in ("changed.xml", "_changed.xml"):
+        cda.deliver(landing, name, "newer", at(days=1))
+    for name in ("changed.xml", "_changed.xml", "gone.xml", "_gone.xml"):
+        listed.append((f"file:{landing}/{name}", listed[0][1]))
+    monkeypatch.setattr(Location, "filled_files", lambda _: listed)
+    groups = unloaded_files(spark, landing)
+    assert [row["value"] for group in groups for row in rows(group)] == ["same"]
+
+
+def test_a_lake_may_lie_on_storage_that_only_the_session_can_reach(spark, tmp_path, landing):
+    mount = "fs.viewfs.mounttable.clinic.link./data"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    cda.deliver(landing, "north/a b.xml", report("120"), at())
+    cda.deliver(landing, "north/_c.xml", report("130", "Note"), at())
+    lake = Lake(spark, "viewfs://clinic/data/lake")
+    lake.refresh("viewfs://clinic/data/landing zone")
+    assert pressures(lake) == [("Note", "130"), ("Summary", "120")]
 
 
 def test_the_landing_folder_must_be_named_and_exist(lake, landing):
@@ -118,7 +147,6 @@ def test_tables_have_their_columns_comments_and_tags(spark, lake, landing):
 
     cda.deliver(landing, "a.xml", report("120"), at())
     lake.refresh(landing)
-    lake.register("default")
     assert spark.sql("SELECT parsed_xml:title::string FROM silver").first()[0] == "Summary"
     described = lake.describe().where("comment != ''")
     assert tuples(described.drop("comment", "version")) == Counter(
@@ -179,3 +207,31 @@ def test_gold_of_any_shape_stands_beside_the_standard_gold(spark, tmp_path, lake
     lossless = Lake(spark, str(tmp_path / "lake"), any_shape=True)
     lossless.refresh(landing)
     assert (pressures(lake), pressures(lossless)) == ([], [("Single", "0120")])
+
+
+def test_gold_of_any_shape_keeps_items_that_share_an_id_apart(spark, tmp_path, landing):
+    def panel(given, *values):
+        extensions = ["a", "b", "c", "c"]
+        results = [cda.result("r1", v).replace("007", e) for v, e in zip(values, extensions)]
+        section = cda.section(cda.organizer(*results), code=model.LAB_SECTION_CODES[0])
+        return cda.document(section, given=f"<given>{given}</given>")
+
+    lake = Lake(spark, str(tmp_path / "lake"), any_shape=True)
+    cda.deliver(landing, "ana.xml", panel("Ana", "1", "2", "3", "4"), at())
+    cda.deliver(landing, "bo.xml", panel("Bo", "5"), at())
+    lake.refresh(landing)
+    assert [value for _, value in pressures(lake)] == list("12345")
+    cda.deliver(landing, "ana.xml", panel("Ana", "1", "7", "3", "8"), at(days=1))
+    lake.refresh(landing)
+    assert [value for _, value in pressures(lake)] == list("13578")
+
+
+def test_names_stay_current_whoever_refreshes(spark, tmp_path, lake, landing):
+    lake.register("clinic")
+    for day, pressure in enumerate(["120", "125"]):
+        cda.deliver(landing, "a.xml", report(pressure), at(days=day))
+        Lake(spark, str(tmp_path / "lake")).refresh(landing)
+        named = spark.sql("SELECT obs_value FROM clinic.observations WHERE obs_id = 'r1'")
+        assert named.collect() == [(pressure,)]
+        assert spark.table("clinic.bronze").count() == day + 1
+    assert tags_of(spark, "clinic.observations")["quality"] == "gold"

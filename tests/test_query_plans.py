@@ -1,18 +1,24 @@
 """Properties of the physical plans on which speed at scale rests."""
 
 import re
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from chartlake.documents.edits import edited_loads
 from chartlake.documents.flatten import flat_observations, flat_procedures
 from chartlake.documents.parse import parse_documents
 from chartlake.gold import current_observations
+from chartlake.plans.changes import bronze
+from chartlake.plans.changes.merges import merge_backlog
 from chartlake.plans.extracts import any_shape, standard
 from chartlake.sources.datasets import read_table
 from chartlake.sources.merged_table import KeyedTable
-from chartlake.sources.scratch import materialize
+from chartlake.sources.scratch import BROADCAST_ROWS_SETTING, materialize
 from chartlake.sources.table import Table
-from tests.support.compare import plan
+from tests.support.compare import plan, tuples
 
 
 def steps(frame):
@@ -59,3 +65,60 @@ def test_the_change_feed_of_appends_is_a_scan_of_the_new_files(spark, tmp_path):
     feed = table.changes(table.version() - 1, table.version(), ["id"])
     assert [step for step in steps(feed) if step in ("Scan", "Exchange")] == ["Scan"]
     assert feed.count() == 10
+
+
+def monthly_table(spark, folder):
+    """A keyed table with ten rows in each of twelve months, and a newer version of one of them."""
+    month = "make_timestamp(2024, id % 12 + 1, 15, 0, 0, 0) AS at"
+    table = KeyedTable(spark, folder, ["id", "at"], ["version"], by_month="at")
+    table.append(spark.range(120).selectExpr("id", month, "0 AS version"))
+    return table, spark.range(2, 3).selectExpr("id", month, "1 AS version")
+
+
+def damage_other_months(table):
+    """Made up for the test: whatever reads a month other than March now fails."""
+    for file in Path(table.path).rglob("*.parquet"):
+        if "202403" not in file.parent.name:
+            file.write_bytes(b"x" * file.stat().st_size)
+
+
+def test_a_small_batch_reads_only_the_months_that_it_touches(spark, tmp_path):
+    table, batch = monthly_table(spark, tmp_path)
+    damage_other_months(table)
+    table.append(batch)
+    feed = table.changes(table.version() - 1, table.version(), table.keys)
+    assert sorted(feed.select("id", "version").collect()) == [(2, 0), (2, 1)]
+
+
+def test_a_backlog_neither_reads_nor_copies_the_rows_that_it_leaves(spark, tmp_path):
+    table, backlog = monthly_table(spark, tmp_path)
+    damage_other_months(table)
+    merged = merge_backlog(table, backlog).where("outcome != 'untouched'")
+    assert merged.select("id", "outcome").collect() == [(2, "updated")]
+    assert table.commit().new_rows == 1
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [bronze.bronze_images, bronze.refresh_effects, lambda b, _: bronze.overwrite_differences(b)],
+)
+def test_the_texts_of_bronze_never_enter_a_shuffle(spark, awkward_dir, like_a_cluster, changes):
+    loads, edits = (read_table(spark, awkward_dir, n) for n in ("bronze_files", "bronze_edits"))
+    text, written, write = re.search(r"value#\d+", plan(loads))[0], [], DataFrameWriter.parquet
+
+    def write_and_note(writer, path):
+        written.append(writer._df)
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", write_and_note):
+        result = changes(loads, edits)
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(map(plan, [*written, result])))
+    assert shuffled
+    assert not [columns for columns in shuffled if re.search(rf"\b{text}\b", columns)]
+
+
+def test_edited_loads_are_the_same_in_many_ranges_of_ids(spark, awkward_dir, settings):
+    loads, edits = (read_table(spark, awkward_dir, n) for n in ("bronze_files", "bronze_edits"))
+    with settings({BROADCAST_ROWS_SETTING: "10"}):
+        found = edited_loads(loads, edits)
+    assert tuples(found) == tuples(loads.join(edits, "load_id", "left_semi"))

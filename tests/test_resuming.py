@@ -1,21 +1,26 @@
-"""Streaming jobs that are stopped midway and given more files end as if never disturbed."""
+"""Streaming jobs that are stopped midway and given a late, old file end as if never disturbed."""
 
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chartlake.gold import procedure_table
+from chartlake.gold import observation_table, procedure_table
 from chartlake.jobs import all_jobs
-from chartlake.plans.changes.merges import procedure_batch_merge
+from chartlake.plans.changes.merges import commit_feed, procedure_batch_merge
 from chartlake.sources.table import Table
 from tests.support.compare import assert_same_rows, rows
-from tests.support.expected import expected_rows
+from tests.support.expected import expected_rows, stated_rows
 from tests.support.stops import stopping
 
 # Each job with the table at which it is stopped: first before a write, then after one.
 STOPPED_TABLES = {
+    "silver_document_parse": "silver",
+    "gold_observations_any_shape": "observations_any_shape",
+    "gold_procedures_any_shape": "procedures_any_shape",
     "gold_observations": "silver",
     "gold_procedures": "procedures",
     "observation_stream_upsert": "observations",
@@ -32,18 +37,19 @@ STOPPED_TABLES = {
 def test_job_resumes(spark, awkward_dir, tmp_path, name):
     job, data_dir, output = all_jobs()[name], tmp_path / "data", str(tmp_path / "output")
 
-    def arrive(pattern):
+    def arrive(pattern, days_old=0):
         for file in Path(awkward_dir).glob(f"*/{pattern}"):
             (data_dir / file.parent.name).mkdir(parents=True, exist_ok=True)
-            shutil.copy(file, data_dir / file.parent.name)
+            arrived = shutil.copy(file, data_dir / file.parent.name)
+            os.utime(arrived, (time.time() - days_old * 86_400,) * 2)
 
     arrive("part-[12].parquet")
     for published in (False, True):
         with stopping(STOPPED_TABLES[name], published), pytest.raises(StreamingQueryException):
             job(spark, str(data_dir), output)
-    arrive("part-0.parquet")
-    result = job(spark, str(data_dir), output).drop("insert_date")
-    assert_same_rows(rows(result), expected_rows(name, awkward_dir))
+    arrive("part-0.parquet", days_old=200)
+    result = stated_rows(name, job(spark, str(data_dir), output))
+    assert_same_rows(result, expected_rows(name, awkward_dir))
 
 
 def test_a_feed_of_one_file_is_merged_in_several_batches(spark, sample_dir, tmp_path):
@@ -60,3 +66,24 @@ def test_merging_a_backlog_again_changes_nothing(spark, awkward_dir, tmp_path):
     assert table.version() == version
     assert_same_rows(rows(second.drop("outcome")), rows(first.drop("outcome")))
     assert {row["outcome"] for row in rows(second)} == {"ignored", "untouched"}
+
+
+@pytest.mark.parametrize(
+    "name, table_at",
+    [("observation_change_feed", observation_table), ("procedure_commit_feed", procedure_table)],
+)
+def test_a_feed_that_is_run_again_is_the_same(spark, awkward_dir, tmp_path, name, table_at):
+    table, job = table_at(spark, str(tmp_path)), all_jobs()[name]
+    job(spark, awkward_dir, str(tmp_path))
+    version = table.version()
+    assert_same_rows(rows(job(spark, awkward_dir, str(tmp_path))), expected_rows(name, awkward_dir))
+    assert table.version() == version
+
+
+def test_any_range_of_commits_is_served_from_the_stored_table(spark, sample_dir, tmp_path):
+    whole = rows(all_jobs()["procedure_commit_feed"](spark, sample_dir, str(tmp_path)))
+    table = procedure_table(spark, str(tmp_path))
+    table.compact()
+    for after, until in ((1, 3), (4, 4)):
+        expected = [row for row in whole if after < row["commit_version"] <= until]
+        assert_same_rows(rows(commit_feed(table, after, until)), expected)
