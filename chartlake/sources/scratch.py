@@ -1,7 +1,10 @@
 """Working folders in the shared location that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +16,9 @@ from chartlake.sources.files import Location
 BROADCAST_ROWS_SETTING = "spark.chartlake.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 250_000
 
+# The folders that were made within the innermost ``temporary_steps``.
+_STEPS: ContextVar[list[Location]] = ContextVar("steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may leave it unset."""
@@ -45,11 +51,28 @@ def materialize_parts(parts: Iterable[DataFrame], like: DataFrame) -> DataFrame:
     spark = like.sparkSession
     folder = Location(spark, new_folder(spark, "step"))
     folder.make_temporary_folder()
+    _STEPS.get([]).append(folder)
     for part in parts:
         part.write.mode("append").parquet(str(folder))
     return spark.read.schema(like.schema).parquet(str(folder))
 
 
+@contextmanager
+def temporary_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the room of what is materialized in a block when it ends.
+
+    The block is given a ``materialize`` for those rows that are to outlast it.
+    """
+    keep, folders = partial(copy_context().run, materialize), []
+    outer = _STEPS.set(folders)
+    try:
+        yield keep
+    finally:
+        _STEPS.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, along with aggregates over all rows that are taken in the same pass."""
     seen = Observation()

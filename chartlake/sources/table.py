@@ -29,9 +29,6 @@ from chartlake.sources.files import Location
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# A table names at most this many files as replaced; beyond that it is rewritten whole.
-MAX_RETIRED_FILES = 10_000
-
 _APPENDED = "appended"
 _REWRITTEN = "rewritten"
 _DATA = f"{{{_APPENDED},{_REWRITTEN}}}"
@@ -229,10 +226,8 @@ class Table:
         rows = self._scan(head)
         located = rows.select(*wanted.columns, F.col(_FILE_NAME).alias("_file"))
         holders = located.join(wanted, wanted.columns, "left_semi").select("_file").distinct()
-        files = sorted(name for (name,) in holders.take(MAX_RETIRED_FILES + 1))
-        if len(head.retired) + len(files) > MAX_RETIRED_FILES:
-            self._rebase(change(rows), head)
-        elif files:
+        # These names are a part of the listing that Spark holds for any scan of the table.
+        if files := sorted(name for (name,) in holders.collect()):
             changed = change(rows.where(F.col(_FILE_NAME).isin(files)))
             staging, _ = self._stage(changed, head, _REWRITTEN)
             self._write(staging, replace(head, retired=head.retired + files))
