@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chartlake.llm.corpus import document_key, keep_marked, shuffle_partitions, whole_text
 from chartlake.llm.texts import by_slices, per_worker, struct_of
-from chartlake.sources.scratch import as_lookup, materialize
+from chartlake.sources.scratch import as_lookup, materialize, temporary_steps
 
 WHITE_SPACE = b" \t\n\v\f\r"
 CHUNKS = pa.list_(pa.binary())
@@ -75,7 +75,8 @@ def exact_duplicate_groups(
     unsettled, settled = _fingerprints(texts, polynomial, label), []
     while True:
         claims = _with_leaders(unsettled)
-        differing = as_lookup(_differing(texts, claims, polynomial))
+        with temporary_steps() as keep:
+            differing = keep(_differing(texts, claims, polynomial))
         if differing.isEmpty():
             break
         # These rows merely share a fingerprint with their leader, and now choose among themselves.

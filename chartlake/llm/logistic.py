@@ -13,6 +13,8 @@ SWEEPS = 100
 JOINING = 32
 # Newton steps are cut to this length, as the loss is nearly flat where examples are far off.
 LONGEST_STEP = 1.0
+# Odds of 1 to 99. On separable data the bias would sink until one sure sign no longer sufficed.
+LEAST_BIAS = -4.6
 
 
 class Sparse(NamedTuple):
@@ -51,7 +53,7 @@ def fit_paired_logistic(
 ) -> tuple[np.ndarray, float]:
     """The weights w >= 0 and the bias that minimise, by coordinate descent on the active weights,
 
-    log loss + sum(weight_costs * (w + w**2 / 2)) + sum(pair_costs * (pairs @ w)**2).
+    log loss + sum(weight_costs * w**2 / 2) + sum(pair_costs * (pairs @ w)**2).
 
     One featureless example of label 0 is added, which defines the bias when there are no others.
     """
@@ -62,8 +64,9 @@ def fit_paired_logistic(
     for _ in range(SWEEPS):
         chances = _sigmoid(logits)
         step = _newton_step((chances - labels).sum(), chances @ (1 - chances))
+        step = max(step, LEAST_BIAS - bias)
         bias, logits = bias + step, logits + step
-        slopes = inputs.transposed_times(_sigmoid(logits) - labels) + weight_costs
+        slopes = inputs.transposed_times(_sigmoid(logits) - labels)
         slopes += pairs.transposed_times(2 * pair_costs * gaps)
         waiting = np.flatnonzero((weights == 0) & (slopes < 0))
         joining = waiting[np.argsort(slopes[waiting], kind="stable")[:JOINING]]
@@ -71,7 +74,7 @@ def fit_paired_logistic(
             (rows, _), (changed, signs) = inputs.column(feature), pairs.column(feature)
             chances, costs = _sigmoid(logits[rows]), 2 * pair_costs[changed]
             slope = (chances - labels[rows]).sum() + costs @ (gaps[changed] * signs)
-            slope += weight_costs[feature] * (1 + weights[feature])
+            slope += weight_costs[feature] * weights[feature]
             curvature = chances @ (1 - chances) + costs.sum() + weight_costs[feature]
             step = max(_newton_step(slope, curvature), -weights[feature])
             weights[feature] += step

@@ -18,7 +18,7 @@ from chartlake.llm import minhash
 from chartlake.llm.corpus import document_key, keep_marked, whole_text
 from chartlake.llm.texts import by_slices, lists_of, offsets_of, struct_of
 from chartlake.operators.graph import connected_components
-from chartlake.sources.scratch import as_lookup, materialize
+from chartlake.sources.scratch import as_lookup, materialize, temporary_steps
 
 # Signatures are drawn for so many texts at a time that their slots stay in the processor's cache.
 SIGNED_TOGETHER = 256
@@ -53,7 +53,18 @@ def near_duplicate_classes(documents: DataFrame, nearness: Nearness = Nearness()
     one is kept. Other columns are ignored, and an empty table gives no rows.
     """
     texts = documents.select(document_key(), whole_text().alias("text"))
-    rows = _sketched(texts, nearness)
+    with temporary_steps() as keep:
+        rows = _sketched(texts, nearness)
+        return keep(_classes(rows, connected_components(_links(texts, rows, nearness))))
+
+
+def drop_near_duplicates(documents: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
+    """The rows that ``near_duplicate_classes`` keeps, with all their columns."""
+    return keep_marked(documents, near_duplicate_classes(documents, nearness))
+
+
+def _links(texts: DataFrame, rows: DataFrame, nearness: Nearness) -> DataFrame:
+    """Verified links (``a``, ``b``) between nodes, enough to connect each class."""
     members = _shared_buckets(rows.where(F.col("node") == F.col("row")))
     candidates = rows.select(F.col("row").alias("node"), "key").join(members, "node", "left_semi")
     shingled = _shingled(texts, candidates, nearness)
@@ -65,13 +76,7 @@ def near_duplicate_classes(documents: DataFrame, nearness: Nearness = Nearness()
         "bucket", "node", "load", F.coalesce("label", "node").alias("label")
     )
     links = central.select(F.col("node").alias("a"), F.col("centre.node").alias("b"))
-    links = links.unionByName(_remaining_links(materialize(labelled), shingled, nearness))
-    return _classes(rows, connected_components(links))
-
-
-def drop_near_duplicates(documents: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
-    """The rows that ``near_duplicate_classes`` keeps, with all their columns."""
-    return keep_marked(documents, near_duplicate_classes(documents, nearness))
+    return links.unionByName(_remaining_links(materialize(labelled), shingled, nearness))
 
 
 def _sketched(texts: DataFrame, nearness: Nearness) -> DataFrame:
@@ -89,9 +94,9 @@ def _sketched(texts: DataFrame, nearness: Nearness) -> DataFrame:
             buckets=lists_of(buckets.ravel(), np.arange(len(batch) + 1) * nearness.bands),
         )
 
-    sketched = by_slices(sketch, "content binary, load double, buckets array<long>")("text")
+    sketched = by_slices(sketch, "content binary, load double, buckets array<long>")
     rows = materialize(
-        texts.select("key", sketched.alias("sketch"))
+        texts.select("key", sketched("text").alias("sketch"))
         .select("key", "sketch.*")
         .withColumn("row", F.monotonically_increasing_id())
     )
@@ -120,9 +125,9 @@ def _shingled(texts: DataFrame, candidates: DataFrame, nearness: Nearness) -> Da
             weights=lists_of(np.concatenate(weights), offsets),
         )
 
-    shingles = by_slices(shingle, "hashes array<long>, weights array<double>")("text")
+    shingles = by_slices(shingle, "hashes array<long>, weights array<double>")
     wanted = texts.join(as_lookup(candidates), "key").dropDuplicates(["node"])
-    return materialize(wanted.select("node", shingles.alias("shingles")))
+    return materialize(wanted.select("node", shingles("text").alias("shingles")))
 
 
 def _unpacked(shingles: pa.Array) -> list[minhash.Shingles]:

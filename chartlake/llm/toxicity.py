@@ -27,7 +27,7 @@ from chartlake.llm.texts import (
     slices,
     split_words,
 )
-from chartlake.sources.scratch import as_lookup, materialize_measuring
+from chartlake.sources.scratch import as_lookup, materialize_measuring, temporary_steps
 
 # Terms for groups of people. Those in one line can stand in for each other.
 IDENTITY_TERMS = (
@@ -96,11 +96,12 @@ def train_classifier(
     Labels that are null or have a null id are ignored. A text that occurs several times counts
     once, as toxic if any of its labels says so. Without any toxic example nothing is flagged.
     """
-    examples, counts = materialize_measuring(
-        _examples(documents, labels, training.max_examples),
-        total=F.count("*"),
-        toxic=F.count_if("toxic"),
-    )
+    with temporary_steps():
+        return _fit(_examples(documents, labels, training.max_examples), training)
+
+
+def _fit(sample: DataFrame, training: Training) -> ToxicityModel:
+    examples, counts = materialize_measuring(sample, total=F.count("*"), toxic=F.count_if("toxic"))
     telling = _telling_features(examples, counts["toxic"], counts["total"], training.max_features)
     features = telling["feature"].combine_chunks().cast(pa.string())
     holds = by_slices(lambda texts: _features_among(texts, features), "array<int>")
@@ -207,10 +208,19 @@ def _telling_features(examples: DataFrame, toxic: int, total: int, limit: int) -
     evidence = surprise(hits, seen * rate) + surprise(seen - hits, seen * (1 - rate))
     leaning = (hits >= 2) & (hits > seen * rate)
     rated = partial.groupBy("feature").agg(
-        F.when(leaning, evidence).alias("evidence"), (hits / (seen - hits + 1)).alias("odds")
+        F.when(leaning, evidence).alias("evidence"),
+        (hits / (seen - hits + 1)).alias("odds"),
+        seen.alias("texts"),
     )
     best = rated.where(F.col("evidence") > 1).orderBy(F.desc("evidence"), "feature")
-    return best.limit(limit).toArrow()
+    return _most_specific(best.limit(limit).toArrow())
+
+
+def _most_specific(rated: pa.Table) -> pa.Table:
+    """Without the beginnings that occur in no more texts than some longer feature of theirs."""
+    counted = list(zip(rated["feature"].to_pylist(), rated["texts"].to_pylist()))
+    covered = {(name[:n], texts) for name, texts in counted for n in BEGINNINGS if n < len(name)}
+    return rated.filter(pa.array([pair not in covered for pair in counted], pa.bool_()))
 
 
 def _counterfactuals(examples: DataFrame, identity_terms: Sequence[str]) -> DataFrame:
@@ -229,9 +239,10 @@ def _counterfactuals(examples: DataFrame, identity_terms: Sequence[str]) -> Data
 
 
 def _swaps(text: str, kinds: dict[str, list[str]]) -> Iterator[dict[str, str]]:
-    for sentence in re.split(r"[.!?\n]+", text.lower()):
-        parts = re.split(r"([\W_]+)", sentence)
-        for term in kinds.keys() & parts:
+    """Repeats of a sentence, and of a word in it, add no feature and are left out."""
+    for sentence in set(re.split(r"[.!?\n]+", text.lower())):
+        words = dict.fromkeys(re.findall(r"[^\W_]+", sentence))
+        for term in kinds.keys() & words:
             for other in set(kinds[term]) - {term}:
-                swapped = "".join(other if part == term else part for part in parts)
-                yield {"stated": sentence, "swapped": swapped}
+                swapped = (other if word == term else word for word in words)
+                yield {"stated": " ".join(words), "swapped": " ".join(swapped)}
