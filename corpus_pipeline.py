@@ -13,7 +13,7 @@ from chartlake.llm.mixing import mix_documents
 from chartlake.llm.near_duplicates import drop_near_duplicates
 from chartlake.llm.queries import packing_manifest, toxicity_model
 from chartlake.llm.toxicity import drop_toxic
-from chartlake.sources.scratch import materialize
+from chartlake.sources.scratch import temporary_steps
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,8 +66,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result in the shared folder."""
+    """Apply all stages to the folder's documents, with each result written and read again."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with temporary_steps() as keep:
+            docs = keep(stage(spark, docs, sf_dir))
     return docs
