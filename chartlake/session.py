@@ -25,7 +25,7 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 def configure(spark: SparkSession) -> SparkSession:
     """Apply ``SETTINGS`` to a running session, leaving alone those that its owner has set."""
     # Spark would otherwise look up each of many named files in a task of its own.
-    cores = str(spark.sparkContext.defaultParallelism)
+    cores = str(max(spark.sparkContext.defaultParallelism, 8))
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     for name, value in (SETTINGS | listing).items():
         if spark.conf.get(name, None) is None:

@@ -72,7 +72,9 @@ class Location:
         self._files.delete(self._path, True)
 
     def read_bytes(self) -> bytes:
-        stream = self._files.open(self._path)
+        # On a local disk Hadoop looks for a checksum file, which fails for a name with a colon.
+        has_colon = ":" in self._path.getName() and self._files.getScheme() == "file"
+        stream = (self._files.getRawFileSystem() if has_colon else self._files).open(self._path)
         try:
             return bytes(stream.readAllBytes())
         finally:

@@ -7,6 +7,7 @@ of a whole folder. Unlike Spark's file stream, this notices files that were over
 and passes over no file for its name or its age.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import batched, groupby
 from operator import itemgetter
@@ -31,12 +32,12 @@ FILES_PER_PAGE = 100_000
 FILES_PER_GROUP = 100_000
 HIDDEN_FILES_PER_GROUP = 256
 
-# The names that Spark's file sources take for their own bookkeeping and refuse to read.
-_HIDDEN = r"/[_.][^/]*$|\._COPYING_$"
+_GLOB = r"[\[\]{}*?\\]"
+# Spark's file sources cannot read these paths: names that they take for their own bookkeeping, and
+# those with both a colon and a character of a glob. The few such files are fetched one by one.
+_HIDDEN = rf"(^|/)[_.][^/]*$|\._COPYING_$|^(?=.*:).*{_GLOB}"
 _READ_OPTIONS = {
     "ignoreMissingFiles": "true",
-    # Brackets and stars in a name are not patterns.
-    "__globPaths__": "false",
     # Senders write no checksum files, and Hadoop cannot name one for a file with a colon.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
@@ -68,7 +69,7 @@ def unloaded_files(
     pending = _with_versions(listing, root)
     if loaded is not None:
         pending = pending.join(loaded, loaded.columns, "left_anti")
-    hidden = F.col("path").rlike(_HIDDEN)
+    hidden = F.col("rel_path").rlike(_HIDDEN)
     files = pending.select(hidden.alias("hidden"), "path", F.unix_millis("modificationTime"))
     in_turn = materialize(files.sortWithinPartitions("hidden", "path")).toLocalIterator()
     for is_hidden, alike in groupby(in_turn, itemgetter(0)):
@@ -86,7 +87,7 @@ def _listed(spark: SparkSession, files: Sequence[File], **more: pa.Array) -> Dat
 def _read_in_tasks(spark: SparkSession, files: Sequence[File]) -> DataFrame:
     reader = spark.read.format("binaryFile").options(**_READ_OPTIONS)
     try:
-        contents = reader.load([path for path, _ in files])
+        contents = reader.load([re.sub(_GLOB, r"\\\g<0>", path) for path, _ in files])
     except AnalysisException:
         left = [file for file in files if Location(spark, file[0]).exists()]
         if len(left) == len(files):

@@ -76,6 +76,7 @@ def test_no_file_is_lost_to_its_name_or_to_pages_and_groups(lake, landing, monke
     for limit in ("FILES_PER_PAGE", "FILES_PER_GROUP", "HIDDEN_FILES_PER_GROUP"):
         monkeypatch.setattr(f"chartlake.sources.landing.{limit}", 2)
     paths = ["s/_b.xml", "_north/c.xml", ".d", "e._COPYING_", "f[1]*{,}?.xml", "g=1/12:30.xml.gz"]
+    paths += ["h[2] 12:30.xml", "i\\j.xml"]
     for path in paths:
         cda.deliver(landing, path, path, at())
     cda.deliver(landing, "slow.xml", "", at())

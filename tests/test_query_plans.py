@@ -14,6 +14,7 @@ from chartlake.gold import current_observations
 from chartlake.plans.changes import bronze
 from chartlake.plans.changes.merges import merge_backlog
 from chartlake.plans.extracts import any_shape, standard
+from chartlake.sources.catalog import register_view
 from chartlake.sources.datasets import read_table
 from chartlake.sources.merged_table import KeyedTable
 from chartlake.sources.scratch import BROADCAST_ROWS_SETTING, materialize
@@ -90,6 +91,14 @@ def test_a_small_batch_reads_only_the_months_that_it_touches(spark, tmp_path):
     assert sorted(feed.select("id", "version").collect()) == [(2, 0), (2, 1)]
 
 
+def test_a_view_ranks_only_the_months_with_pending_rows(spark, tmp_path):
+    table, batch = monthly_table(spark, tmp_path)
+    table.append(batch)
+    view = register_view(table, "default.monthly")
+    assert [s for s in steps(view) if s in ("Scan", "Exchange")] == ["Scan", "Scan", "Exchange"]
+    assert tuples(view) == tuples(table.read())
+
+
 def test_a_backlog_neither_reads_nor_copies_the_rows_that_it_leaves(spark, tmp_path):
     table, backlog = monthly_table(spark, tmp_path)
     damage_other_months(table)
