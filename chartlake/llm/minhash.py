@@ -20,7 +20,7 @@ MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # A similarity that misses the threshold by no more than rounding does still reach it.
 TOLERANCE = 1e-9
 # Texts are compared as matrices of at most this many cells at a time.
-MATRIX_CELLS = 2**21
+MATRIX_CELLS = 2**19
 
 
 class Shingles(NamedTuple):

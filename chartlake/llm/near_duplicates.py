@@ -16,10 +16,12 @@ from xxhash import xxh3_128_digest
 
 from chartlake.llm import minhash
 from chartlake.llm.corpus import document_key, keep_marked, whole_text
-from chartlake.llm.texts import by_slices, lists_of, offsets_of, struct_of
+from chartlake.llm.texts import by_slices, limit_batches, lists_of, offsets_of, struct_of
 from chartlake.operators.graph import connected_components
 from chartlake.sources.scratch import as_lookup, materialize, temporary_steps
 
+# Words and shingles take some twenty times the room of their text, so slices are kept small.
+SHINGLED_BYTES = 2**20
 # Signatures are drawn for so many texts at a time that their slots stay in the processor's cache.
 SIGNED_TOGETHER = 256
 # In a tile, a text counts once for each so many shingles that it has, and at least once.
@@ -52,6 +54,7 @@ def near_duplicate_classes(documents: DataFrame, nearness: Nearness = Nearness()
     words. A long text is shingled to its end. A null id loses every tie, and of repeated rows just
     one is kept. Other columns are ignored, and an empty table gives no rows.
     """
+    limit_batches(documents.sparkSession)
     texts = documents.select(document_key(), whole_text().alias("text"))
     with temporary_steps() as keep:
         rows = _sketched(texts, nearness)
@@ -94,7 +97,7 @@ def _sketched(texts: DataFrame, nearness: Nearness) -> DataFrame:
             buckets=lists_of(buckets.ravel(), np.arange(len(batch) + 1) * nearness.bands),
         )
 
-    sketched = by_slices(sketch, "content binary, load double, buckets array<long>")
+    sketched = by_slices(sketch, "content binary, load double, buckets array<long>", SHINGLED_BYTES)
     rows = materialize(
         texts.select("key", sketched("text").alias("sketch"))
         .select("key", "sketch.*")
@@ -125,7 +128,7 @@ def _shingled(texts: DataFrame, candidates: DataFrame, nearness: Nearness) -> Da
             weights=lists_of(np.concatenate(weights), offsets),
         )
 
-    shingles = by_slices(shingle, "hashes array<long>, weights array<double>")
+    shingles = by_slices(shingle, "hashes array<long>, weights array<double>", SHINGLED_BYTES)
     wanted = texts.join(as_lookup(candidates), "key").dropDuplicates(["node"])
     return materialize(wanted.select("node", shingles("text").alias("shingles")))
 

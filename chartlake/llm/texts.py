@@ -11,6 +11,16 @@ from pyspark.sql import functions as F
 
 # Texts are worked on in slices of about this size, which bounds the memory that a task needs.
 SLICE_BYTES = 8 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python no more than a slice at a time, unless the session has its own limit.
+
+    Both sides hold a batch outside the heap, and Spark's own limit is eight slices.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_BYTES))
 
 
 def by_slices(
