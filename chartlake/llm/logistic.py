@@ -1,12 +1,15 @@
 """Sparse non-negative logistic regression, with a penalty on the differences of paired inputs."""
 
+from collections.abc import Callable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from chartlake.llm.texts import owners_of
+from chartlake.llm.texts import lists_of, owners_of
 
 SWEEPS = 100
 # So many features may join the model in one sweep, those with the steepest descent first.
@@ -44,19 +47,75 @@ class Sparse(NamedTuple):
         return np.bincount(owners_of(self.starts), terms, len(self.starts) - 1)
 
 
+class Penalty(NamedTuple):
+    """For weights w, sum(weight_costs * w**2 / 2) + sum(pair_costs * (pairs @ w)**2)."""
+
+    weight_costs: np.ndarray
+    pairs: Sparse
+    pair_costs: np.ndarray
+
+
 def fit_paired_logistic(
+    examples: DataFrame, penalty: Penalty, likely: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The weights w >= 0 and the bias that minimise the log loss plus the penalty.
+
+    ``examples`` are stored rows of a boolean ``label``, the numbers of their ``features`` and a
+    ``lot`` that orders them. Most weights stay 0, so only the columns of a working set are fetched,
+    at first the ``likely`` ones. Spark then finds any other feature that would lower the loss, and
+    the fit is repeated with those until there is none.
+    """
+    working = likely | (np.diff(penalty.pairs.starts) > 0)
+    while True:
+        fetched = examples.withColumn("features", _only(working)("features")).toArrow()
+        fetched = fetched.sort_by("lot")
+        inputs = Sparse.of(len(working), plus=fetched["features"])
+        weights, bias = _descend(inputs, fetched["label"].to_numpy(), *penalty)
+        helpful = ~working & (_loss_slopes(examples, weights, bias) < 0)
+        if not helpful.any():
+            return weights, bias
+        working = working | helpful
+
+
+def chances_of(features: pa.Array, weights: np.ndarray, bias: float) -> np.ndarray:
+    """The probability of the label for each list of features."""
+    terms, rows = weights[features.flatten().to_numpy()], owners_of(features.offsets.to_numpy())
+    return _sigmoid(bias + np.bincount(rows, terms, len(features)))
+
+
+def _only(wanted: np.ndarray) -> Callable[[str], Column]:
+    @F.arrow_udf("array<int>")
+    def only(features: pa.Array) -> pa.Array:
+        numbers, offsets = features.flatten().to_numpy(), features.offsets.to_numpy()
+        kept = np.flatnonzero(wanted[numbers])
+        return lists_of(numbers[kept], kept.searchsorted(offsets - offsets[0]))
+
+    return only
+
+
+def _loss_slopes(examples: DataFrame, weights: np.ndarray, bias: float) -> np.ndarray:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slopes = np.zeros(len(weights))
+        for batch in batches:
+            features, labels = batch["features"], batch["label"].to_numpy(zero_copy_only=False)
+            errors = chances_of(features, weights, bias) - labels
+            errors = np.repeat(errors, features.value_lengths().to_numpy())
+            slopes += np.bincount(features.flatten().to_numpy(), errors, len(weights))
+        yield pa.record_batch({"feature": np.arange(len(weights)), "slope": slopes})
+
+    partial = examples.mapInArrow(add_up, "feature long, slope double")
+    totals = partial.groupBy("feature").agg(F.sum("slope").alias("slope")).toArrow()
+    return np.bincount(totals["feature"].to_numpy(), totals["slope"].to_numpy(), len(weights))
+
+
+def _descend(
     inputs: Sparse,
     labels: np.ndarray,
     weight_costs: np.ndarray,
     pairs: Sparse,
     pair_costs: np.ndarray,
 ) -> tuple[np.ndarray, float]:
-    """The weights w >= 0 and the bias that minimise, by coordinate descent on the active weights,
-
-    log loss + sum(weight_costs * w**2 / 2) + sum(pair_costs * (pairs @ w)**2).
-
-    One featureless example of label 0 is added, which defines the bias when there are no others.
-    """
+    """Coordinate descent. An added featureless example defines the bias if there are no others."""
     labels = np.append(labels, 0).astype(float)
     weights = np.zeros(len(inputs.starts) - 1)
     bias = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5))

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.llm.corpus import whole_text
-from chartlake.llm.logistic import Sparse, fit_paired_logistic
+from chartlake.llm.logistic import Penalty, Sparse, chances_of, fit_paired_logistic
 from chartlake.llm.texts import (
     by_slices,
+    limit_batches,
     lists_of,
     offsets_of,
     owners_of,
@@ -27,7 +28,7 @@ from chartlake.llm.texts import (
     slices,
     split_words,
 )
-from chartlake.sources.scratch import as_lookup, materialize_measuring, temporary_steps
+from chartlake.sources.scratch import as_lookup, materialize, materialize_measuring, temporary_steps
 
 # Terms for groups of people. Those in one line can stand in for each other.
 IDENTITY_TERMS = (
@@ -81,9 +82,7 @@ class ToxicityModel:
 
         def score(texts: pa.Array) -> pa.Array:
             held = _features_among(texts, pa.array(shared.value.keys(), pa.string()))
-            weights = np.fromiter(shared.value.values(), float)[held.flatten().to_numpy()]
-            logits = bias + np.bincount(owners_of(held.offsets.to_numpy()), weights, len(texts))
-            return pa.array(1 / (1 + np.exp(-logits)))
+            return pa.array(chances_of(held, np.fromiter(shared.value.values(), float), bias))
 
         return by_slices(score, "double")(text)
 
@@ -96,6 +95,7 @@ def train_classifier(
     Labels that are null or have a null id are ignored. A text that occurs several times counts
     once, as toxic if any of its labels says so. Without any toxic example nothing is flagged.
     """
+    limit_batches(documents.sparkSession)
     with temporary_steps():
         return _fit(_examples(documents, labels, training.max_examples), training)
 
@@ -105,23 +105,20 @@ def _fit(sample: DataFrame, training: Training) -> ToxicityModel:
     telling = _telling_features(examples, counts["toxic"], counts["total"], training.max_features)
     features = telling["feature"].combine_chunks().cast(pa.string())
     holds = by_slices(lambda texts: _features_among(texts, features), "array<int>")
-    fetched = examples.select(F.xxhash64("text").alias("lot"), "toxic", holds("text").alias("held"))
-    fetched = fetched.toArrow().sort_by("lot")
-
-    pairs = _counterfactuals(examples, training.identity_terms)
+    held = examples.select(F.xxhash64("text").alias("lot"), F.col("toxic").alias("label"), "text")
     stated, swapped = holds("stated"), holds("swapped")
-    changes = pairs.select(
+    changes = _counterfactuals(examples, training.identity_terms).select(
         F.array_except(stated, swapped).alias("lost"), F.array_except(swapped, stated).alias("won")
     )
     changes = changes.groupBy("lost", "won").count().toArrow()
-    times = changes["count"].to_numpy()
-    weights, bias = fit_paired_logistic(
-        Sparse.of(len(features), plus=fetched["held"]),
-        fetched["toxic"].to_numpy(),
-        training.shrinkage / telling["odds"].to_numpy() ** 2,
+    times, odds = changes["count"].to_numpy(), telling["odds"].to_numpy()
+    penalty = Penalty(
+        training.shrinkage / odds**2,
         Sparse.of(len(features), plus=changes["won"], minus=changes["lost"]),
         training.fairness * counts["total"] * times / max(times.sum(), 1),
     )
+    inputs = materialize(held.withColumn("features", holds("text")).drop("text"))
+    weights, bias = fit_paired_logistic(inputs, penalty, likely=odds >= 1)
     named = zip(features.to_pylist(), weights.tolist())
     return ToxicityModel({feature: weight for feature, weight in named if weight > 0}, bias)
 

@@ -4,10 +4,13 @@ import zlib
 from collections import Counter
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from chartlake.llm import queries
+from chartlake.llm.logistic import Penalty, Sparse, fit_paired_logistic
 from chartlake.llm.toxicity import Training, drop_toxic, score_toxicity, train_classifier
 from tests.llm.corpora import corpus, odd_rows, prose
 from tests.support.compare import rows, table, tuples
@@ -76,3 +79,14 @@ def test_odd_rows_stay_and_toxic_ones_go(spark, model):
 def test_without_a_toxic_example_nothing_is_flagged(spark, odd_corpus_dir):
     flags = queries.toxicity_scores(spark, odd_corpus_dir).select("doc_id", "predicted")
     assert tuples(flags) == Counter((doc_id, 0) for doc_id, _, _ in odd_rows())
+
+
+def test_the_fit_does_not_depend_on_the_features_that_it_starts_from(spark):
+    present = np.random.default_rng(0).random((300, 5)) < 0.3
+    records = [(n, bool(p[0] or p[1]), np.flatnonzero(p).tolist()) for n, p in enumerate(present)]
+    examples = spark.createDataFrame(records, "lot long, label boolean, features array<int>")
+    no_pairs = Sparse.of(5, pa.chunked_array([], pa.list_(pa.int32())))
+    penalty = Penalty(np.ones(5), no_pairs, np.zeros(0))
+    some, every = (fit_paired_logistic(examples, penalty, np.arange(5) < n)[0] for n in (1, 5))
+    assert some == pytest.approx(every, abs=1e-3)
+    assert every[:2].min() > 3 > 0.5 > every[2:].max()
