@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.sources.files import File, Location
-from chartlake.sources.scratch import materialize, materialize_parts
+from chartlake.sources.scratch import materialize_measuring, materialize_parts
 
 INPUT_PATH_SETTING = "spark.chartlake.inputPath"
 BRONZE_SCHEMA = """
@@ -71,7 +71,9 @@ def unloaded_files(
         pending = pending.join(loaded, loaded.columns, "left_anti")
     hidden = F.col("rel_path").rlike(_HIDDEN)
     files = pending.select(hidden.alias("hidden"), "path", F.unix_millis("modificationTime"))
-    in_turn = materialize(files.sortWithinPartitions("hidden", "path")).toLocalIterator()
+    files, found = materialize_measuring(files, total=F.count("*"))
+    groups = files.repartition(found["total"] // FILES_PER_GROUP + 1)
+    in_turn = groups.sortWithinPartitions("hidden", "path").toLocalIterator()
     for is_hidden, alike in groupby(in_turn, itemgetter(0)):
         read = _read_one_by_one if is_hidden else _read_in_tasks
         for group in batched(alike, HIDDEN_FILES_PER_GROUP if is_hidden else FILES_PER_GROUP):

@@ -15,7 +15,7 @@ from chartlake.model import ALLERGIES, LAB_RESULTS, MEDICATIONS, PATIENT
 from chartlake.operators.keyed import join_on
 from chartlake.sources.datasets import stream_table
 from chartlake.sources.merged_table import MergedTable
-from chartlake.sources.scratch import materialize, new_folder
+from chartlake.sources.scratch import materialize, new_folder, temporary_steps
 from chartlake.sources.table import Table, months_of
 from chartlake.streaming import flow
 
@@ -39,6 +39,7 @@ def track_allergy_conflicts(observations: DataFrame, root: str) -> MergedTable:
         spark, f"{root}/alerts", _SUBSTANCE, _first_alerts, comment="Drugs taken despite an allergy"
     )
 
+    @temporary_steps()
     def write(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch must be computed although the table skips it, or its state is not saved.
         alerts.append(materialize(batch), batch_id)
@@ -66,6 +67,7 @@ def track_labs_after_procedures(procedures: DataFrame, observations: DataFrame,
     matches = Table(spark, f"{root}/matches", "Labs in the 48 hours after a procedure")
     matches.create(labs_after(events, events).schema)
 
+    @temporary_steps()
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch.distinct())
         reach = [shifted(F.col("date"), span) for span in (-LAB_SPAN, LAB_SPAN)]
