@@ -29,7 +29,10 @@ def by_slices(
     """A column function from ``compute``, which gives one value for each non-null text or blob."""
 
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
+        values = pa.concat_arrays([compute(part) for part in slices(texts, slice_bytes)])
+        # A worker goes on to other operators, which cannot use what Arrow has kept for itself.
+        pa.default_memory_pool().release_unused()
+        return values
 
     return F.arrow_udf(over_slices, returns)
 

@@ -9,6 +9,7 @@ the score is penalised: the counterfactual logit pairing of Garg and others (201
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,9 @@ IDENTITY_TERMS = (
 )
 # Besides whole words, their beginnings of these lengths are features, which covers inflections.
 BEGINNINGS = (3, 4, 5, 6, 7, 8)
+# Features take many times the room of their text, so slices are kept small.
+SPELLED_BYTES = 2**21
+SWAPS_PER_BATCH = 1024
 
 
 @dataclass(frozen=True)
@@ -84,7 +88,7 @@ class ToxicityModel:
             held = _features_among(texts, pa.array(shared.value.keys(), pa.string()))
             return pa.array(chances_of(held, np.fromiter(shared.value.values(), float), bias))
 
-        return by_slices(score, "double")(text)
+        return by_slices(score, "double", SPELLED_BYTES)(text)
 
 
 def train_classifier(
@@ -104,12 +108,9 @@ def _fit(sample: DataFrame, training: Training) -> ToxicityModel:
     examples, counts = materialize_measuring(sample, total=F.count("*"), toxic=F.count_if("toxic"))
     telling = _telling_features(examples, counts["toxic"], counts["total"], training.max_features)
     features = telling["feature"].combine_chunks().cast(pa.string())
-    holds = by_slices(lambda texts: _features_among(texts, features), "array<int>")
+    holds = by_slices(lambda texts: _features_among(texts, features), "array<int>", SPELLED_BYTES)
     held = examples.select(F.xxhash64("text").alias("lot"), F.col("toxic").alias("label"), "text")
-    stated, swapped = holds("stated"), holds("swapped")
-    changes = _counterfactuals(examples, training.identity_terms).select(
-        F.array_except(stated, swapped).alias("lost"), F.array_except(swapped, stated).alias("won")
-    )
+    changes = _counterfactuals(examples, training.identity_terms, features)
     changes = changes.groupBy("lost", "won").count().toArrow()
     times, odds = changes["count"].to_numpy(), telling["odds"].to_numpy()
     penalty = Penalty(
@@ -189,7 +190,7 @@ def _telling_features(examples: DataFrame, toxic: int, total: int, limit: int) -
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flags = batch["toxic"].to_numpy(zero_copy_only=False)
-            for texts in slices(batch["text"], 2**21):
+            for texts in slices(batch["text"], SPELLED_BYTES):
                 (held, features), (own, flags) = _features(texts), np.split(flags, [len(texts)])
                 numbers, owners = held.flatten().to_numpy(), owners_of(held.offsets.to_numpy())
                 hits = np.bincount(numbers[own[owners]], minlength=len(features))
@@ -220,26 +221,31 @@ def _most_specific(rated: pa.Table) -> pa.Table:
     return rated.filter(pa.array([pair not in covered for pair in counted], pa.bool_()))
 
 
-def _counterfactuals(examples: DataFrame, identity_terms: Sequence[str]) -> DataFrame:
-    """Each sentence that names a group, as ``stated`` and with each other group ``swapped`` in."""
+def _counterfactuals(
+    examples: DataFrame, identity_terms: Sequence[str], features: pa.Array
+) -> DataFrame:
+    """The features ``lost`` and ``won`` by each swap of a group's name in a sentence."""
     kinds = {term: line.split() for line in identity_terms for term in line.split()}
     pattern = rf"(?i)\b(?:{'|'.join(map(re.escape, kinds))})\b"
 
     def swap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"stated": pa.string(), "swapped": pa.string()})
         for batch in batches:
             naming = batch["text"].filter(pc.match_substring_regex(batch["text"], pattern))
-            for text in naming.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(_swaps(text, kinds)), schema)
+            swaps = (pair for text in naming.to_pylist() for pair in _swaps(text, kinds))
+            for some in batched(swaps, SWAPS_PER_BATCH):
+                sides = [_features_among(pa.array(side), features) for side in zip(*some)]
+                yield pa.record_batch(sides, ["stated", "swapped"])
 
-    return examples.select("text").mapInArrow(swap, "stated string, swapped string")
+    sides = examples.select("text").mapInArrow(swap, "stated array<int>, swapped array<int>")
+    lost, won = F.array_except("stated", "swapped"), F.array_except("swapped", "stated")
+    return sides.select(lost.alias("lost"), won.alias("won"))
 
 
-def _swaps(text: str, kinds: dict[str, list[str]]) -> Iterator[dict[str, str]]:
+def _swaps(text: str, kinds: dict[str, list[str]]) -> Iterator[tuple[str, str]]:
     """Repeats of a sentence, and of a word in it, add no feature and are left out."""
     for sentence in set(re.split(r"[.!?\n]+", text.lower())):
         words = dict.fromkeys(re.findall(r"[^\W_]+", sentence))
         for term in kinds.keys() & words:
             for other in set(kinds[term]) - {term}:
                 swapped = (other if word == term else word for word in words)
-                yield {"stated": " ".join(words), "swapped": " ".join(swapped)}
+                yield " ".join(words), " ".join(swapped)
