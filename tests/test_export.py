@@ -46,6 +46,7 @@ def test_keys_follow_the_secret_and_a_rerun_replaces(spark, awkward_dir, tmp_pat
     monkeypatch.setenv(export.SECRET_VARIABLE, "first")
     assert keys() == first
 
+
 @pytest.mark.parametrize("secret", ["short", "longer than one block of the hash " * 3])
 def test_hmac_is_the_standard_one_and_keeps_its_key_out_of_plans(spark, secret):
     expected = {"Ana": hmac.new(secret.encode(), b"Ana", "sha256").hexdigest()}
