@@ -7,6 +7,7 @@ small part of the cost of a flat one.
 """
 
 from dataclasses import dataclass
+from itertools import repeat
 from math import prod
 
 import numpy as np
@@ -17,12 +18,16 @@ from chartlake.llm.texts import offsets_of, owners_of
 # Attention logits are held within this range, in which no exponential overflows or vanishes.
 LOGIT_LIMIT = 20.0
 ADAM_DECAYS = 0.9, 0.99
+# Products are taken in blocks that stay in the processor's cache, which changes no result.
+BLOCK_WINDOWS = 128
+BLOCK_POSITIONS = 1900
 
 
 @dataclass(frozen=True)
 class Shape:
     """The size of a network. It tells ``groups**2`` symbols apart; the next number is padding."""
 
+    # The length of an embedding, which must be even.
     width: int = 16
     stride: int = 16
     overlap: int = 8
@@ -66,11 +71,15 @@ class Network:
         sizes = [(shape.symbols + 1, width), square, square, (shape.context,), output]
         ends = np.cumsum([prod(size) for size in sizes])
         self.shape = shape
-        self.flat = np.zeros(ends[-1], np.float32) if flat is None else flat.copy()
+        # An unpickled array has a copy of its data type, with which add.at is 25 times slower.
+        self.flat = np.zeros(ends[-1], np.float32 if flat is None else flat.dtype.type)
+        self.flat[:] = 0 if flat is None else flat
         parts = map(np.reshape, np.split(self.flat, ends[:-1]), sizes)
         self.embedding, self.query, self.value, self.bias, self.output = parts
         self.distances = np.arange(shape.overlap, shape.context)[:, None] - np.arange(shape.context)
-        self.embedding_cells = np.arange(self.embedding.size).reshape(self.embedding.shape)
+        self.embedding_pairs = np.arange(self.embedding.size // 2).reshape(-1, width // 2)
+        # A product with ones sums short rows several times faster than ``sum`` and a broadcast.
+        self.ones = np.ones((shape.context, width), self.flat.dtype)
 
     @classmethod
     def initial(cls, shape: Shape, shares: np.ndarray, seed: int) -> "Network":
@@ -87,92 +96,117 @@ class Pass:
     """A batch of windows run through a network, with what is needed to go back through it."""
 
     def __init__(self, network: Network, windows: np.ndarray):
-        self._net, self._inputs = network, windows[:, :-1].astype(np.intp)
-        self._predict(self._attend(), windows[:, -network.shape.stride :].ravel())
-
-    def _attend(self) -> np.ndarray:
-        net, shape = self._net, self._net.shape
-        self._seen = net.embedding.take(self._inputs, axis=0)
-        self._own = self._seen[:, shape.overlap :].reshape(-1, shape.width)
-        self._queries = (self._own @ net.query).reshape(-1, shape.stride, shape.width)
-        self._keys = np.ascontiguousarray(self._seen.mT)
-        attention = self._attention = self._queries @ self._keys
-        np.exp(attention.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=attention), out=attention)
-        attention *= np.where(net.distances >= 0, np.exp(net.bias[net.distances]), 0)
-        self._scale = 1 / _row_sums(attention.reshape(-1, shape.context))
-        self._mean = (attention @ self._seen).reshape(-1, shape.width)
-        self._mean *= self._scale
-        return self._mean @ net.value + self._own
-
-    def _predict(self, hidden: np.ndarray, targets: np.ndarray) -> None:
-        within, between = self._net.output[:-1], self._net.output[-1]
-        groups = len(within)
-        # In the order of their targets, each group's positions lie together and padding is last.
-        order = np.argsort(targets, kind="stable")
-        bounds = targets[order].searchsorted(np.arange(groups + 1) * groups).tolist()
-        self._order, self._spans = order[: bounds[-1]], list(map(slice, bounds, bounds[1:]))
-        self._hidden = hidden.take(self._order, axis=0)
-        self._heads = np.concatenate([np.broadcast_to(between, within.shape), within], axis=1)
-        odds = np.empty((len(self._order), 2 * groups), hidden.dtype)
-        for head, span in zip(np.ascontiguousarray(self._heads.mT), self._spans):
-            np.matmul(self._hidden[span], head, out=odds[span])
-        # Each position has two rows: the odds of the groups, and those within its target's group.
-        self._odds = np.exp(odds, out=odds).reshape(-1, groups)
-        self._totals = _row_sums(self._odds)
-        self._chosen = np.arange(0, odds.size, groups)
-        self._chosen += np.column_stack(np.divmod(targets[self._order], groups)).ravel()
+        self._net, shape = network, network.shape
+        hidden = np.empty((len(windows), shape.stride, shape.width), network.flat.dtype)
+        self._blocks = [slice(n, n + BLOCK_WINDOWS) for n in range(0, len(windows), BLOCK_WINDOWS)]
+        inputs, seen = windows[:, :-1].astype(np.intp), network.distances >= 0
+        recency = np.exp(network.bias[network.distances]) * seen
+        self._attended = [_Attention(network, recency, inputs[b], hidden[b]) for b in self._blocks]
+        targets = windows[:, -shape.stride :].ravel()
+        self._predicted = _Prediction(network, hidden.reshape(-1, shape.width), targets)
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each target's probability, by window; 0 for padding."""
-        steps = np.log(self._odds.take(self._chosen) / self._totals.ravel())
-        found = np.zeros(len(self._own))
-        found[self._order] = steps[::2] + steps[1::2]
-        return found.reshape(-1, self._net.shape.stride)
+        return self._predicted.log_probabilities().reshape(-1, self._net.shape.stride)
 
     def backward(self, slopes: Network) -> None:
         """Fill in the gradient of the summed negative log probability, which uses up the pass."""
-        self._back_through_attention(self._back_through_output(slopes), slopes)
+        shape = self._net.shape
+        slopes.flat[:] = 0
+        d_hidden = self._predicted.backward(slopes).reshape(-1, shape.stride, shape.width)
+        for attended, block in zip(self._attended, self._blocks):
+            attended.backward(d_hidden[block].reshape(-1, shape.width), slopes)
 
-    def _back_through_output(self, slopes: Network) -> np.ndarray:
-        groups, errors = slopes.shape.groups, self._odds
-        errors *= 1 / self._totals
-        errors.ravel()[self._chosen] -= 1
-        errors = errors.reshape(-1, 2 * groups)
-        d_sorted, d_heads = np.zeros_like(self._own), np.empty(self._heads.shape, errors.dtype)
-        for head, d_head, span in zip(self._heads, d_heads, self._spans):
-            np.matmul(errors[span], head, out=d_sorted[span])
-            np.matmul(errors[span].T, self._hidden[span], out=d_head)
-        slopes.output[:-1], slopes.output[-1] = d_heads[:, groups:], d_heads[:, :groups].sum(axis=0)
-        # Padding takes the last row, which no target has filled if there is any padding.
-        places = np.full(len(d_sorted), len(d_sorted) - 1)
-        places[self._order] = np.arange(len(self._order))
-        return d_sorted.take(places, axis=0)
 
-    def _back_through_attention(self, d_hidden: np.ndarray, slopes: Network) -> None:
+class _Attention:
+    """Writes to ``hidden`` each position's embedding plus what it gathers from those up to it."""
+
+    def __init__(self, net: Network, recency: np.ndarray, inputs: np.ndarray, hidden: np.ndarray):
+        self._net, self._inputs, shape = net, inputs, net.shape
+        self._seen = net.embedding.take(inputs, axis=0)
+        self._own = self._seen[:, shape.overlap :].reshape(-1, shape.width)
+        self._queries = (self._own @ net.query).reshape(hidden.shape)
+        self._keys = np.ascontiguousarray(self._seen.mT)
+        attention = self._attention = self._queries @ self._keys
+        np.exp(attention.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=attention), out=attention)
+        attention *= recency
+        self._totals = attention.reshape(-1, shape.context) @ net.ones
+        self._mean = (attention @ self._seen).reshape(-1, shape.width)
+        self._mean /= self._totals
+        np.add(self._mean @ net.value, self._own, out=hidden.reshape(-1, shape.width))
+
+    def backward(self, d_hidden: np.ndarray, slopes: Network) -> None:
         net, shape = self._net, self._net.shape
-        slopes.value[:] = self._mean.T @ d_hidden
+        slopes.value += self._mean.T @ d_hidden
         d_sum = d_hidden @ net.value.T.copy()
-        d_sum *= self._scale
-        baseline = _row_sums(d_sum * self._mean).reshape(-1, shape.stride, 1)
+        d_sum /= self._totals
+        baseline = (d_sum * self._mean) @ net.ones.reshape(shape.width, shape.context)
         d_sum = d_sum.reshape(self._queries.shape)
         d_logits = d_sum @ self._keys
-        d_logits -= baseline
+        d_logits -= baseline.reshape(d_logits.shape)
         d_logits *= self._attention
-        slopes.bias[:] = np.bincount(net.distances.clip(0).ravel(), d_logits.sum(axis=0).ravel())
+        over_windows = np.ones(len(d_logits), d_logits.dtype) @ d_logits.reshape(len(d_logits), -1)
+        slopes.bias += np.bincount(abs(net.distances).ravel(), over_windows)
         d_queries = (d_logits @ self._seen).reshape(-1, shape.width)
-        slopes.query[:] = self._own.T @ d_queries
+        slopes.query += self._own.T @ d_queries
         d_hidden += d_queries @ net.query.T.copy()
         d_seen = self._attention.mT @ d_sum
         d_seen += d_logits.mT @ self._queries
         d_seen[:, shape.overlap :] += d_hidden.reshape(d_sum.shape)
-        slopes.embedding[:] = 0
-        cells = slopes.embedding_cells.take(self._inputs, axis=0)
-        np.add.at(slopes.embedding.ravel(), cells.ravel(), d_seen.ravel())
+        # Read as complex numbers, neighbouring weights are added two at a time.
+        pairs, paired = net.embedding_pairs.take(self._inputs, axis=0), f"c{2 * d_seen.itemsize}"
+        np.add.at(slopes.embedding.ravel().view(paired), pairs.ravel(), d_seen.ravel().view(paired))
+
 
+class _Prediction:
+    """The odds of all groups, and of the symbols within its target's group, at each position."""
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """A column of sums; for short rows this product is several times faster than ``sum``."""
-    return (matrix @ np.ones(matrix.shape[1], matrix.dtype))[:, None]
+    def __init__(self, net: Network, hidden: np.ndarray, targets: np.ndarray):
+        self._net, self._positions, groups = net, len(targets), net.shape.groups
+        # In the order of their targets, each group's positions lie together and padding is last.
+        order = np.argsort(targets, kind="stable")
+        targets = targets[order]
+        bounds = targets.searchsorted(np.arange(groups + 1, dtype=targets.dtype) * groups).tolist()
+        count = bounds[-1]
+        self._order, self._hidden = order[:count], hidden.take(order[:count], axis=0)
+        self._odds = np.empty((2, count, groups), hidden.dtype)
+        # Which weights apply to which positions, and whether to choose a group (0) or within (1).
+        spans = [(groups, 0, 0, count), *zip(range(groups), repeat(1), bounds, bounds[1:])]
+        self._blocks = [
+            (head, step, slice(at, min(at + BLOCK_POSITIONS, end)))
+            for head, step, start, end in spans
+            for at in range(start, end, BLOCK_POSITIONS)
+        ]
+        heads = np.ascontiguousarray(net.output.mT)
+        for head, step, rows in self._blocks:
+            np.matmul(self._hidden[rows], heads[head], self._odds[step, rows])
+        np.exp(self._odds, out=self._odds)
+        self._totals = self._odds.reshape(-1, groups) @ np.ones(groups, hidden.dtype)
+        chosen = targets[:count] // groups
+        self._chosen = np.arange(0, self._odds.size, groups)
+        self._chosen += np.concatenate([chosen, targets[:count] - chosen * groups])
+
+    def log_probabilities(self) -> np.ndarray:
+        found = np.zeros(self._positions)
+        steps = np.log(self._odds.take(self._chosen) / self._totals)
+        found[self._order] = steps.reshape(2, -1).sum(axis=0)
+        return found
+
+    def backward(self, slopes: Network) -> np.ndarray:
+        errors = self._odds
+        errors *= (1 / self._totals).reshape(2, -1, 1)
+        errors.ravel()[self._chosen] -= 1
+        # Padding takes its slope from a last row of zeros.
+        d_sorted = np.empty((2, len(self._order) + 1, self._net.shape.width), errors.dtype)
+        d_sorted[:, -1] = 0
+        for head, step, rows in self._blocks:
+            own = errors[step, rows]
+            np.matmul(own, self._net.output[head], d_sorted[step, rows])
+            slopes.output[head] += own.T @ self._hidden[rows]
+        d_sorted[0] += d_sorted[1]
+        places = np.full(self._positions, len(self._order))
+        places[self._order] = np.arange(len(self._order))
+        return d_sorted[0].take(places, axis=0)
 
 
 class Trainer:

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from chartlake.llm.attention import Network, Pass, Shape, Trainer
 from chartlake.llm.corpus import shuffle_partitions, whole_text
 from chartlake.llm.texts import (
-    Words,
     by_slices,
     cut_bytes,
     offsets_of,
@@ -28,7 +27,7 @@ from chartlake.llm.texts import (
     slices,
     struct_of,
 )
-from chartlake.llm.word_counts import TALLY, WordCounts, lower_words
+from chartlake.llm.word_counts import TALLY, WordCounts, lower_words, tally
 from chartlake.sources.scratch import materialize
 
 # A word, with a space before it, is merged in stretches of up to 64 characters.
@@ -77,7 +76,7 @@ class SubwordModel:
         ids, offsets = _ids(blobs)
         return self.shape.windows(self.symbols[ids], offsets)
 
-    def log10_probabilities(self, blobs: pa.Array, step_windows: int = 128) -> pa.Array:
+    def log10_probabilities(self, blobs: pa.Array, step_windows: int = 512) -> pa.Array:
         """Of each text, given as its subword ids with the end id last."""
         (ids, offsets), (windows, owners) = _ids(blobs), self.windows(blobs)
         network = Network(self.shape, self.weights)
@@ -113,14 +112,10 @@ def score_documents(
     )
     counts = WordCounts.of(texts.where("NOT held_out"))
     pieces = spark.sparkContext.broadcast(_read_pieces(ranks_path))
-    encoder = per_worker(spark, lambda: _encoder(pieces.value))
-    tally = counts.tallier(frequent_words)
-
-    def read(batch: pa.Array) -> pa.Array:
-        words = lower_words(batch)
-        return struct_of(tally=tally(words), ids=encoder()(words))
-
-    found = by_slices(read, f"tally {TALLY}, ids binary")("text").alias("found")
+    frequent = spark.sparkContext.broadcast(counts.most_frequent(frequent_words))
+    reader = per_worker(spark, lambda: _Reader(pieces.value, frequent.value))
+    read = by_slices(lambda batch: reader().read(batch), f"tally {TALLY}, ids binary")
+    found = read("text").alias("found")
     encoded = materialize(
         texts.select("doc_id", "held_out", F.xxhash64("doc_id", "text").alias("lot"), found)
         .select("doc_id", "held_out", "lot", "found.*")
@@ -199,19 +194,32 @@ def _read_pieces(ranks_path: str) -> list[bytes]:
     return [b64decode(piece) for piece, _ in sorted(lines, key=lambda line: int(line[1]))]
 
 
-def _encoder(pieces: list[bytes]) -> Callable[[Words], pa.Array]:
-    """A function that gives each text's ids. A batch's distinct words are encoded in one call."""
-    ranks = {piece: rank for rank, piece in enumerate(pieces)}
-    encoding = tiktoken.Encoding("", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    lengths, end = np.array([len(piece) for piece in pieces]), np.uint16(len(pieces)).tobytes()
+class _Reader:
+    """Gives each text's tally of words and its subword ids. Frequent words are encoded once."""
 
-    def encode(words: Words) -> pa.Array:
-        spaced, offsets = raw_bytes(pc.binary_join_element_wise(" ", words.distinct, ""))
-        ids = encoding.encode_to_numpy(spaced.tobytes().decode(), disallowed_special=())
-        bounds = offsets_of(lengths[ids]).searchsorted(offsets)
-        return words.join(cut_bytes(ids.astype(np.uint16).view(np.uint8), 2 * bounds), end)
-
-    return encode
+    def __init__(self, pieces: list[bytes], frequent: pa.RecordBatch):
+        ranks = {piece: rank for rank, piece in enumerate(pieces)}
+        self._encoding = tiktoken.Encoding(
+            "words", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+        self._lengths = np.array([len(piece) for piece in pieces])
+        self._frequent, self._frequent_ids = frequent, self._encode(frequent["word"])
+
+    def read(self, texts: pa.Array) -> pa.Array:
+        words = lower_words(texts)
+        places = pc.index_in(words.distinct, self._frequent["word"])
+        counts, rare = self._frequent["count"].take(places).fill_null(0), places.is_null()
+        rare_ids = self._encode(words.distinct.filter(rare))
+        ids = pc.replace_with_mask(self._frequent_ids.take(places), rare, rare_ids)
+        end = np.uint16(len(self._lengths)).tobytes()
+        return struct_of(tally=tally(words, counts.to_numpy()), ids=words.join(ids, end))
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        """All words go through one call, and the lengths of the subwords show where each ends."""
+        spaced, offsets = raw_bytes(pc.binary_join_element_wise(" ", words.cast(pa.string()), ""))
+        ids = self._encoding.encode_to_numpy(spaced.tobytes().decode(), disallowed_special=())
+        bounds = offsets_of(self._lengths[ids]).searchsorted(offsets)
+        return cut_bytes(ids.astype(np.uint16).view(np.uint8), 2 * bounds)
 
 
 def _ids(blobs: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -4,7 +4,7 @@ A text's tokens are its words with A to Z in lower case, and then one end token.
 words are looked up where the text lies, so only rare ones, and so no hot key, enter a join.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import log10
 
@@ -25,6 +25,18 @@ def lower_words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts))
 
 
+def tally(words: Words, counts: np.ndarray) -> pa.Array:
+    """Sum up the words of each text whose count is given, and list those that have a 0 as rare."""
+    lengths, rare = np.diff(words.offsets), np.flatnonzero((counts == 0).take(words.codes))
+    rare_offsets = rare.searchsorted(words.offsets)
+    return struct_of(
+        words=lengths.astype(np.int64),
+        known=lengths - np.diff(rare_offsets),
+        log_counts=words.sum(np.log10(counts + 1)),
+        rare=lists_of(words.distinct.take(words.codes[rare]), rare_offsets),
+    )
+
+
 @dataclass(frozen=True)
 class WordCounts:
     """A stored table of every ``word`` with its ``count``, and its totals with the end token."""
@@ -54,25 +66,11 @@ class WordCounts:
         )
         return cls(table, **{name: total or 0 for name, total in totals.items()})
 
-    def tallier(self, frequent_words: int) -> Callable[[Words], pa.Array]:
-        """A function for tasks that sums up each text's frequent words, and lists the others."""
-        short = self.table.where(F.octet_length("word") <= 64)
-        frequent = short.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow()
-        shared = self.table.sparkSession.sparkContext.broadcast(frequent.combine_chunks())
-
-        def tally(words: Words) -> pa.Array:
-            places = pc.index_in(words.distinct, shared.value["word"])
-            counts = shared.value["count"].take(places).fill_null(0).to_numpy()
-            lengths, rare = np.diff(words.offsets), np.flatnonzero((counts == 0).take(words.codes))
-            rare_offsets = rare.searchsorted(words.offsets)
-            return struct_of(
-                words=lengths.astype(np.int64),
-                known=lengths - np.diff(rare_offsets),
-                log_counts=words.sum(np.log10(counts + 1)),
-                rare=lists_of(words.distinct.take(words.codes[rare]), rare_offsets),
-            )
-
-        return tally
+    def most_frequent(self, limit: int) -> pa.RecordBatch:
+        """At most so many rows of the table, with words of a bounded length."""
+        short = self.table.where(F.octet_length("word").between(1, 64))
+        frequent = short.orderBy(F.desc("count"), "word").limit(limit).toArrow()
+        return pa.record_batch({name: frequent[name].combine_chunks() for name in short.columns})
 
     def scores(self, tallies: DataFrame) -> DataFrame:
         """``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score`` by ``row`` and ``tally``.
