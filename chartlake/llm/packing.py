@@ -1,6 +1,8 @@
 """Packing tokenized documents into as few fixed-size sequences as possible."""
 
+import re
 from array import array
+from codecs import charmap_decode
 from collections import defaultdict
 from collections.abc import Callable
 from functools import reduce
@@ -10,9 +12,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from chartlake.llm.corpus import shuffle_partitions, whole_text
-from chartlake.llm.segments import segment_reader
+from chartlake.llm.segments import SEGMENTED_BYTES, segment_reader
 from chartlake.llm.texts import (
     by_slices,
     cut_bytes,
@@ -26,6 +29,10 @@ from chartlake.sources.scratch import materialize_measuring
 
 # Token ids are held as little-endian unsigned integers of this size.
 ID_BYTES = 4
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# A byte-level vocabulary spells a visible byte as itself, and the others from U+0100 onward.
+_INVISIBLE = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
+BYTE_SYMBOLS = "".join(chr(256 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256))
 # The lower bound tries the rounding functions of Fekete and Schepers up to this many steps.
 ROUNDING_STEPS = 20
 PLACED = """item long, tie long, length long, sequence_id long, offset long, certified boolean,
@@ -42,11 +49,11 @@ def cut_documents(
     long one has as many as it needs. Null ids and repeated rows each get pieces of their own, other
     columns are ignored, and an empty table gives no rows.
     """
-    read = segment_reader(documents.sparkSession, tokenizer_path, _encoder)
+    read = segment_reader(documents.sparkSession, tokenizer_path, id_encoder, pa.binary())
 
     def cut(texts: pa.Array) -> pa.Array:
         segments, ids = read(texts)
-        encoded = segments.join(pa.array(ids, pa.binary()), end_id.to_bytes(ID_BYTES, "little"))
+        encoded = segments.join(ids, end_id.to_bytes(ID_BYTES, "little"))
         data, bounds = raw_bytes(encoded)
         bounds = bounds // ID_BYTES
         firsts = offsets_of(-(-np.diff(bounds) // capacity))
@@ -56,8 +63,9 @@ def cut_documents(
         pieces = struct_of(start=cuts[:-1] - bounds[owners], ids=cut_bytes(data, cuts * ID_BYTES))
         return lists_of(pieces, firsts)
 
-    pieces = by_slices(cut, "array<struct<start: long, ids: binary>>")(whole_text())
-    return documents.select("doc_id", F.posexplode(pieces).alias("piece", "cut")).select(
+    pieces = by_slices(cut, "array<struct<start: long, ids: binary>>", SEGMENTED_BYTES)
+    numbered = F.posexplode(pieces(whole_text())).alias("piece", "cut")
+    return documents.select("doc_id", numbered).select(
         "doc_id",
         "piece",
         "cut.start",
@@ -66,10 +74,26 @@ def cut_documents(
     )
 
 
-def _encoder(definition: str) -> Callable[[str], bytes]:
+def id_encoder(definition: str) -> Callable[[str], bytes]:
+    """A function that gives a text's ids as bytes, from the JSON text of a tokenizer."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
-    return lambda text: array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+    merge, added = tokenizer.model.tokenize, tokenizer.get_added_tokens_decoder().values()
+    # Such a tokenizer passes a plain word on whole, so its model alone gives the same ids.
+    keeps_plain_words = (
+        tokenizer.normalizer is None
+        and isinstance(tokenizer.pre_tokenizer, ByteLevel)
+        and not tokenizer.pre_tokenizer.add_prefix_space
+        and not any(token.content.strip().isalpha() for token in added)
+    )
+
+    def encode(text: str) -> bytes:
+        if keeps_plain_words and PLAIN_WORD.fullmatch(text):
+            symbols, _ = charmap_decode(text.encode(), "strict", BYTE_SYMBOLS)
+            return array("I", [token.id for token in merge(symbols)]).tobytes()
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    return encode
 
 
 def pack_pieces(

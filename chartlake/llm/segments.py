@@ -7,19 +7,21 @@ recur, which lets a worker remember their results.
 
 import os
 from collections.abc import Callable
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from chartlake.llm.texts import Words, cut_bytes, per_worker, raw_bytes
 
-# A worker remembers this many segments of up to this many characters.
+# A worker remembers this many segments of up to this many bytes.
 REMEMBERED_SEGMENTS = 400_000
-REMEMBERED_LENGTH = 32
+REMEMBERED_BYTES = 48
+# Segments take many times the room of their text, so slices are kept small.
+SEGMENTED_BYTES = 2**21
 
 # The last two UTF-8 bytes, as one number, of each white space character beyond ASCII.
 WIDE_SPACE_ENDS = [
@@ -54,25 +56,47 @@ def split_segments(texts: pa.Array) -> Words:
     return Words.numbered(cut_bytes(data, bounds), bounds.searchsorted(offsets))
 
 
-def segment_reader[T](
-    spark: SparkSession, path: str, build: Callable[[str], Callable[[str], T]]
-) -> Callable[[pa.Array], tuple[Words, list[T]]]:
+class Memo:
+    """The results of a function for the segments used last, held compactly in Arrow arrays."""
+
+    def __init__(self, compute: Callable[[str], object], kind: pa.DataType):
+        self._compute = compute
+        self._segments, self._results = pa.array([], pa.string()), pa.array([], kind)
+
+    def results(self, distinct: pa.Array) -> pa.Array:
+        """The result for each of these distinct segments."""
+        places, sources = pc.index_in(self._segments, distinct), np.full(len(distinct), -1)
+        sources[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = np.flatnonzero(sources < 0)
+        sources[new] = len(self._results) + np.arange(len(new))
+        unseen = distinct.take(new).to_numpy(zero_copy_only=False)
+        fresh = pa.array(map(self._compute, unseen), self._results.type)
+        results = pa.concat_arrays([self._results, fresh]).take(sources)
+
+        short, unused = pc.binary_length(distinct).to_numpy() <= REMEMBERED_BYTES, places.is_null()
+        self._segments, self._results = (
+            pa.concat_arrays([recent.filter(short), older.filter(unused)])[:REMEMBERED_SEGMENTS]
+            for recent, older in ((distinct, self._segments), (results, self._results))
+        )
+        return results
+
+
+def segment_reader(
+    spark: SparkSession, path: str, build: Callable[[str], Callable], kind: pa.DataType
+) -> Callable[[pa.Array], tuple[Words, pa.Array]]:
     """A function for tasks that gives the segments of texts, and a result for each distinct one.
 
-    ``build`` gets the JSON text of the tokenizer at ``path`` and makes the function of a segment.
+    ``build`` gets the JSON text of the tokenizer at ``path``, and makes the function that gives a
+    segment's result, of the type ``kind``.
     """
     definition = Path(path).read_text(encoding="utf-8")
     _require_word_splitting(Tokenizer.from_str(definition), path)
     shared = spark.sparkContext.broadcast(definition)
-    remembering = per_worker(spark, lambda: lru_cache(REMEMBERED_SEGMENTS)(build(shared.value)))
-
-    def read(texts: pa.Array) -> tuple[Words, list[T]]:
-        segments, remembered = split_segments(texts), remembering()
-        afresh = remembered.__wrapped__
-        return segments, [
-            remembered(segment) if len(segment) <= REMEMBERED_LENGTH else afresh(segment)
-            for segment in segments.distinct.to_numpy(zero_copy_only=False)
-        ]
+    memo = per_worker(spark, lambda: Memo(build(shared.value), kind))
+
+    def read(texts: pa.Array) -> tuple[Words, pa.Array]:
+        segments = split_segments(texts)
+        return segments, memo().results(segments.distinct)
 
     return read
 

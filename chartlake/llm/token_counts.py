@@ -5,7 +5,6 @@ import re
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from chartlake.llm.corpus import whole_text
-from chartlake.llm.segments import segment_reader
+from chartlake.llm.segments import SEGMENTED_BYTES, segment_reader
 from chartlake.llm.texts import by_slices
 
 # Options of a byte-pair model under which tokens are no longer symbols minus merges.
@@ -28,16 +27,17 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     has no bytes and no tokens, and a long one is never truncated. Null ids and repeated rows are
     counted like any other, other columns are ignored, and an empty table gives no rows.
     """
-    read = segment_reader(documents.sparkSession, tokenizer_path, lambda d: MergeCounter(d).count)
+    spark = documents.sparkSession
+    read = segment_reader(spark, tokenizer_path, lambda text: MergeCounter(text).count, pa.int64())
 
     def count(texts: pa.Array) -> pa.Array:
         segments, counts = read(texts)
-        return pa.array(segments.sum(np.array(counts, np.int64)))
+        return pa.array(segments.sum(counts.to_numpy()))
 
     return documents.select(
         "doc_id",
         F.octet_length(whole_text()).cast("long").alias("n_bytes"),
-        by_slices(count, "long")(whole_text()).alias("n_tokens"),
+        by_slices(count, "long", SEGMENTED_BYTES)(whole_text()).alias("n_tokens"),
     )
 
 

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
@@ -12,12 +13,18 @@ from tokenizers import Tokenizer
 
 from chartlake.llm import packing, queries
 from chartlake.llm.segments import tokenizer_path
-from tests.llm.corpora import corpus, prose, stored_rows
+from tests.llm.corpora import corpus, prose, stored_rows, tricky_texts
 from tests.support.compare import rows
 
 
-def expected_pieces(records, capacity):
+@cache
+def library_and_encoder():
     library = Tokenizer.from_file(tokenizer_path(queries.PACKING_TOKENIZER))
+    return library, packing.id_encoder(library.to_str())
+
+
+def expected_pieces(records, capacity):
+    library, _ = library_and_encoder()
     for doc_id, text, _ in records:
         ids = np.array(library.encode(text or "", add_special_tokens=False).ids + [0], "<u4")
         cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
@@ -61,6 +68,14 @@ def test_every_token_is_placed_once_in_nearly_the_fewest_sequences(spark, corpus
     assert sequences_of(placed, 2048) <= sum(row["length"] for row in placed) / 2048 * 1.005 + 1
 
 
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(text=tricky_texts | strategies.from_regex(packing.PLAIN_WORD, fullmatch=True))
+def test_plain_words_and_all_other_texts_get_the_ids_of_the_library(text):
+    library, encode = library_and_encoder()
+    ids = library.encode(text, add_special_tokens=False).ids
+    assert encode(text) == np.array(ids, "<u4").tobytes()
+
+
 def test_assembled_sequences_give_back_every_piece(spark):
     records = [(number, prose(number, number), None) for number in range(30)]
     path = tokenizer_path(queries.PACKING_TOKENIZER)

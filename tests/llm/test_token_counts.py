@@ -10,7 +10,7 @@ from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer, models
 
 from chartlake.llm import queries
-from chartlake.llm.segments import split_segments, tokenizer_path
+from chartlake.llm.segments import Memo, split_segments, tokenizer_path
 from chartlake.llm.token_counts import MergeCounter, count_merges, count_tokens
 from tests.llm.corpora import corpus, stored_rows, tricky_texts
 from tests.support.compare import plan, tuples
@@ -45,6 +45,16 @@ def test_segments_have_the_tokens_of_their_text_and_merges_count_them(name, text
         assert sum(map(counter.count, own)) == counter.count(text) == len(ids)
 
 
+def test_a_memo_computes_only_what_it_has_not_used_lately(monkeypatch):
+    monkeypatch.setattr("chartlake.llm.segments.REMEMBERED_SEGMENTS", 3)
+    computed = []
+    memo = Memo(lambda text: computed.append(text) or text.upper(), pa.string())
+    for letters in ("abc", "", "cd", "dab"):
+        found = memo.results(pa.array(list(letters), pa.string()))
+        assert found.to_pylist() == list(letters.upper())
+    assert computed == list("abcdb")
+
+
 def test_the_lowest_rank_merges_first_and_then_the_leftmost():
     assert count_merges(list("abcd"), {("b", "c"): 0, ("a", "b"): 1, ("c", "d"): 2}) == 1
     assert count_merges(list("aaab"), {("a", "a"): 0, ("a", "b"): 1}) == 2
