@@ -18,8 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from chartlake.llm.texts import offsets_of, ranges
-from chartlake.sources.scratch import materialize
+from chartlake.llm.texts import limit_batches, offsets_of, ranges
+from chartlake.sources.scratch import materialize, materialize_large_rows
 
 # A shard, and a block of queries, holds about this many vectors and at most about so many numbers.
 SHARD_VECTORS = 8192
@@ -72,9 +72,9 @@ class PermutationIndex:
 
         queries = materialize(queries)
         dealt = _dealt(queries, _parts(queries.count(), width))
-        blocks = dealt.applyInArrow(block, _blob_columns(BLOCK_ARRAYS))
-        every_shard = F.explode(F.sequence(F.lit(0), F.lit(self.shard_count - 1).cast("long")))
-        found = blocks.withColumn("shard", every_shard).join(self.shards, "shard")
+        blocks = materialize_large_rows(dealt.applyInArrow(block, _blob_columns(BLOCK_ARRAYS)))
+        # Each task reads a few stored shards and blocks, so neither is broadcast or shuffled.
+        found = self.shards.crossJoin(blocks.hint("shuffle_replicate_nl"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         ranked = found.mapInArrow(visit, FOUND).withColumn("rank", rank).where(F.col("rank") <= k)
         return ranked.select("query_id", "rank", "vec_id", "score", "depth")
@@ -99,6 +99,7 @@ def build_index(
     once, with the least of their vectors. Other columns are ignored, and an empty index finds
     nothing.
     """
+    limit_batches(embeddings.sparkSession)
     rows = _usable(embeddings)
     count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
     width = width or 1
@@ -122,7 +123,7 @@ def build_index(
         ).add_column(0, "shard", shard["part"][:1])
 
     shard_count, schema = _parts(count, width), f"shard long, {_blob_columns(SHARD_ARRAYS)}"
-    shards = materialize(_dealt(rows, shard_count).applyInArrow(post, schema))
+    shards = materialize_large_rows(_dealt(rows, shard_count).applyInArrow(post, schema))
     index = PermutationIndex(shards, shard_count, shared, prefix, depth=1.0)
     return index.tuned(sample(probes, seed=1).toDF("vec_id", "embedding"), k, recall)
 

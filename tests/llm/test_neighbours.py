@@ -1,5 +1,6 @@
 """The permutation index against brute force."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from chartlake.llm import neighbours, queries
-from tests.support.compare import tuples
+from tests.support.compare import plan, tuples
 
 
 def nearest(vectors, query_ids, k=10):
@@ -60,3 +61,16 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     embeddings = embeddings_of(spark, ids, vectors)
     index = replace(neighbours.build_index(embeddings), depth=0.01)
     assert sorted(tuples(index.search(embeddings, 10)).elements()) == list(nearest(usable, usable))
+
+
+def test_shards_and_blocks_of_queries_meet_without_a_broadcast_or_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 50)
+    matrix = np.random.default_rng(1).normal(size=(600, 4))
+    embeddings = embeddings_of(spark, range(len(matrix)), matrix.tolist())
+    index = replace(neighbours.build_index(embeddings, pivots=32, prefix=8, probes=20), depth=1.0)
+    assert len(index.shards.inputFiles()) == index.shard_count == 12
+    found = index.search(embeddings.where("vec_id % 5 = 0"), 10)
+    steps = re.findall(r"(?m)^\(\d+\) (\w+)", plan(found))
+    assert not {"Exchange", "BroadcastExchange"} & set(steps[: steps.index("MapInArrow")])
+    expected = nearest(dict(enumerate(matrix)), range(0, 600, 5))
+    assert sorted(tuples(found).elements()) == list(expected)
