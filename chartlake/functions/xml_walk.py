@@ -15,6 +15,9 @@ from chartlake.functions.xml_struct import WHITE_SPACE
 
 Visitor = Callable[[Element], Iterable[tuple]]
 
+# Findings are Python objects many times their text's size, so they are passed on after this much.
+VISIT_BYTES = 2**20
+
 
 def visit(text: Column, visitor: Visitor, fields: str) -> Column:
     """The rows that ``visitor`` finds below a document's root, as an array of structs.
@@ -25,14 +28,28 @@ def visit(text: Column, visitor: Visitor, fields: str) -> Column:
     arrow_type = to_arrow_type(rows_type)
 
     @F.arrow_udf(rows_type)
-    def visit_documents(texts: pa.Array) -> pa.Array:
-        roots = (_root(text.as_py() or b"") for text in texts)
-        found = [None if root is None else list(visitor(root)) for root in roots]
-        return pa.array(found, arrow_type)
+    def visit_documents(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (pa.array(found, arrow_type) for found in _findings(texts, visitor))
 
     return visit_documents(text.cast("binary"))
 
 
+def _findings(texts: pa.Array, visitor: Visitor) -> Iterator[list]:
+    """The rows of each text, in runs of texts within ``VISIT_BYTES`` but for their last."""
+    found, size = [], 0
+    for text in texts:
+        content = text.as_py() or b""
+        root = _root(content)
+        found.append(None if root is None else list(visitor(root)))
+        size += len(content)
+        if size >= VISIT_BYTES:
+            yield found
+            found, size = [], 0
+    if found:
+        yield found
+
+
 def _root(content: bytes, may_have_type: bool = True) -> Element | None:
     """Parse by Spark's rules, but to any depth.
 
@@ -59,6 +76,8 @@ def _root(content: bytes, may_have_type: bool = True) -> Element | None:
     parser.CharacterDataHandler = builder.data
     with suppress(expat.ExpatError):
         parser.Parse(text, True)
+    # This handler and the parser refer to each other, which would keep the whole tree alive.
+    parser.EndDoctypeDeclHandler = None
     if type_end:
         return _root(b" " + text.encode()[type_end[0] :], False) if may_have_type else None
     root_was_closed = builder.end("") is holder
