@@ -2,7 +2,7 @@
 
 import operator
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from xml.etree.ElementTree import Element
 
@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 from chartlake.documents.parse import literal_documents, parse_documents, visit_documents
 from chartlake.documents.paths import BODY_COMPONENTS, HEADER, PATIENT_ROLE, SECTION, TOP_SECTIONS
 from chartlake.functions.values import sender
-from chartlake.functions.xml_struct import every, literal, under
-from chartlake.functions.xml_variant import is_repeated, is_structured, plain, subtree
+from chartlake.functions.xml_struct import (
+    every,
+    field_name,
+    is_unrepeated,
+    literal,
+    plain_tree,
+    under,
+)
+from chartlake.functions.xml_variant import is_repeated, is_structured, plain, subtree, variant_tree
 from chartlake.functions.xml_walk import literal_of
 from chartlake.model import LOAD_SEQUENCE
 from chartlake.operators.keyed import join_on, latest_per_key
@@ -30,6 +37,47 @@ PROFILED_PATHS = (
     HEADER["patient_first_name"],
     BODY_COMPONENTS,
 )
+# The outermost profiled elements. An attribute counts the body's, but skips their content.
+_OUTLINE = [
+    f"{path}/@nullFlavor" if path == BODY_COMPONENTS else path
+    for path in PROFILED_PATHS
+    if not any(path.startswith(f"{other}/") for other in PROFILED_PATHS)
+]
+
+
+def outline_tree(text: Column) -> Column:
+    """A VARIANT in which the profiled paths have the same shapes as in the whole tree.
+
+    It spares the parser its slowest step, typing the values, for all that bears on no shape. The
+    content of a sole body component does, so such a document gets its whole tree.
+    """
+
+    def outline(tree: Column) -> Column:
+        suffices = tree.isNotNull() & ~is_unrepeated(tree, BODY_COMPONENTS)
+        return F.when(suffices, _as_variant(tree, _OUTLINE))
+
+    outlined = F.transform(F.array(plain_tree(text, _OUTLINE)), outline)[0]
+    return F.coalesce(outlined, variant_tree(text))
+
+
+def _as_variant(element: Column, paths: Sequence[str]) -> Column:
+    """These paths of a plain tree, with an array only where an element repeats."""
+
+    def sole_or_all(found: Column) -> Column:
+        return F.when(F.array_size(found) == 1, found[0]).otherwise(found.cast("variant"))
+
+    def member(step: str) -> Column:
+        found = element[field_name(step)]
+        rests = [path.partition("/")[2] for path in paths if path.startswith(f"{step}/")]
+        if step.startswith("@"):
+            value = found.cast("variant")
+        else:
+            each = F.transform(found, lambda child: _as_variant(child, rests)) if rests else found
+            value = F.transform(F.array(each), sole_or_all)[0]
+        return F.when(found.isNotNull(), F.struct(F.lit(field_name(step)), value))
+
+    steps = dict.fromkeys(path.partition("/")[0] for path in paths)
+    return F.to_variant_object(F.map_from_entries(F.array_compact(F.array(*map(member, steps)))))
 
 
 def shape(tree: Column, path: str) -> Column:
@@ -119,7 +167,7 @@ def _nested_sections(root: Element) -> Iterator[tuple]:
 
 def element_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which senders repeat, decorate or omit the header elements that extraction depends on."""
-    return shape_profile(parse_documents(read_documents(spark, data_dir)))
+    return shape_profile(parse_documents(read_documents(spark, data_dir), outline_tree))
 
 
 def section_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
