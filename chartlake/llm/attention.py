@@ -17,6 +17,8 @@ from chartlake.llm.texts import offsets_of, owners_of
 
 # Attention logits are held within this range, in which no exponential overflows or vanishes.
 LOGIT_LIMIT = 20.0
+# Odds within this factor of 1 can be divided by one another in single precision.
+ODDS_LIMIT = 2.0**60
 ADAM_DECAYS = 0.9, 0.99
 # Products are taken in blocks that stay in the processor's cache, which changes no result.
 BLOCK_WINDOWS = 128
@@ -100,7 +102,7 @@ class Pass:
         hidden = np.empty((len(windows), shape.stride, shape.width), network.flat.dtype)
         self._blocks = [slice(n, n + BLOCK_WINDOWS) for n in range(0, len(windows), BLOCK_WINDOWS)]
         inputs, seen = windows[:, :-1].astype(np.intp), network.distances >= 0
-        recency = np.exp(network.bias[network.distances]) * seen
+        recency = np.exp(network.bias.clip(-LOGIT_LIMIT, LOGIT_LIMIT)[network.distances]) * seen
         self._attended = [_Attention(network, recency, inputs[b], hidden[b]) for b in self._blocks]
         targets = windows[:, -shape.stride :].ravel()
         self._predicted = _Prediction(network, hidden.reshape(-1, shape.width), targets)
@@ -180,15 +182,36 @@ class _Prediction:
         heads = np.ascontiguousarray(net.output.mT)
         for head, step, rows in self._blocks:
             np.matmul(self._hidden[rows], heads[head], self._odds[step, rows])
-        np.exp(self._odds, out=self._odds)
-        self._totals = self._odds.reshape(-1, groups) @ np.ones(groups, hidden.dtype)
+        with np.errstate(over="ignore", invalid="ignore"):
+            np.exp(self._odds, out=self._odds)
+            self._totals = self._odds.reshape(-1, groups) @ np.ones(groups, hidden.dtype)
         chosen = targets[:count] // groups
         self._chosen = np.arange(0, self._odds.size, groups)
         self._chosen += np.concatenate([chosen, targets[:count] - chosen * groups])
+        unlikely = self._odds.take(self._chosen) < 1 / ODDS_LIMIT
+        self._extreme = np.flatnonzero(unlikely | (self._totals > ODDS_LIMIT))
+        self._extreme_logs = self._rescale(chosen) if len(self._extreme) else 0.0
+
+    def _rescale(self, target_groups: np.ndarray) -> np.ndarray:
+        """Redo the extreme choices from their greatest logit, and give their log probabilities.
+
+        Much repeated text makes a network that sure. Other choices are spared the slow maximum.
+        """
+        groups, extreme = self._net.shape.groups, self._extreme
+        within, rows = np.divmod(extreme, len(target_groups))
+        heads = self._net.output[np.where(within, target_groups[rows], groups)]
+        logits = (heads @ self._hidden[rows, :, None])[:, :, 0]
+        logits -= logits.max(axis=1, keepdims=True)
+        # The floor is lost in any total, and keeps the odds out of the slow subnormal range.
+        odds = np.exp(np.maximum(logits, -2 * LOGIT_LIMIT))
+        self._odds.reshape(-1, groups)[extreme], self._totals[extreme] = odds, odds.sum(axis=1)
+        chosen = logits[np.arange(len(extreme)), self._chosen[extreme] % groups]
+        return chosen - np.log(self._totals[extreme])
 
     def log_probabilities(self) -> np.ndarray:
         found = np.zeros(self._positions)
         steps = np.log(self._odds.take(self._chosen) / self._totals)
+        steps[self._extreme] = self._extreme_logs
         found[self._order] = steps.reshape(2, -1).sum(axis=0)
         return found
 

@@ -60,6 +60,33 @@ def test_the_gradient_is_the_slope_of_the_loss():
     assert slopes.flat == pytest.approx(measured, abs=1e-6)
 
 
+@pytest.mark.parametrize("part", ["output", "bias"])
+@pytest.mark.parametrize("factor", [-400, 400])
+def test_a_very_sure_network_still_gives_probabilities_and_goes_on_learning(part, factor):
+    network = Network(SMALL, random_network().flat.astype(np.float32))
+    getattr(network, part)[:] *= factor
+    windows, owners = windows_of(SMALL, *product(range(SMALL.symbols), repeat=4))
+    logs = Pass(network, windows).log_probabilities()
+    assert np.isfinite(logs).all()
+    assert np.exp(np.bincount(owners, logs.sum(axis=1))).sum() == pytest.approx(1, rel=1e-4)
+    trainer = Trainer(SMALL, network.flat, rate=0.04)
+    for _ in range(10):
+        trainer.step(windows)
+    assert Pass(trainer.network, windows).log_probabilities().sum() > logs.sum()
+
+
+def test_rescaling_the_odds_changes_no_probability_and_no_slope(monkeypatch):
+    def outcome():
+        run = Pass(random_network(), windows_of(SMALL, [0, 1, 2, 3, 3, 1, 0], [2, 2])[0])
+        logs, slopes = run.log_probabilities(), random_network()
+        run.backward(slopes)
+        return np.concatenate([logs.ravel(), slopes.flat])
+
+    direct = outcome()
+    monkeypatch.setattr("chartlake.llm.attention.ODDS_LIMIT", 1.0)
+    assert outcome() == pytest.approx(direct)
+
+
 def test_overlapping_windows_score_each_symbol_once():
     texts = list(product(range(SMALL.symbols), repeat=5))
     windows, owners = windows_of(SMALL, *texts)
