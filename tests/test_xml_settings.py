@@ -1,7 +1,10 @@
 """What the settings of a session that parses XML are there for."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from chartlake.session import configure_for_xml
 from chartlake.streaming.lake import Lake
 from tests.support import cda
 
@@ -13,3 +16,13 @@ def test_silver_stores_each_tree_in_one_piece(spark, tmp_path):
     stored = [pq.read_schema(file) for file in (tmp_path / "silver").rglob("*.parquet")]
     parts = {part.name for schema in stored for part in schema.field("parsed_xml").type}
     assert parts == {"metadata", "value"}
+
+
+def test_texts_reach_python_in_small_batches_however_many_a_task_reads(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    numbers = configure_for_xml(spark.newSession()).range(400, numPartitions=1)
+    sizes = numbers.select(batch_bytes(F.rpad(F.col("id").cast("string"), 100_000, "x")))
+    assert max(size for (size,) in sizes.collect()) < 9 * 2**20
