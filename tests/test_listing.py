@@ -3,6 +3,7 @@
 from unittest.mock import patch
 
 from chartlake.sources.files import Location
+from chartlake.sources.landing import unloaded_files
 from tests.support import cda
 from tests.support.cda import at
 
@@ -27,3 +28,12 @@ def test_listing_a_mounted_folder_takes_no_call_to_the_jvm_for_each_file(spark,
     with patch.object(client, "send_command", wraps=client.send_command) as sent:
         assert len(list(folder.filled_files())) == 500
     assert sum(call.args[0].startswith("c") for call in sent.call_args_list) < 50
+
+
+def test_handing_new_files_to_spark_takes_no_call_to_the_jvm_for_each_file(spark, tmp_path):
+    for number in range(500):
+        (tmp_path / f"{number}.xml").write_text("<r/>")
+    client = spark.sparkContext._gateway._gateway_client
+    with patch.object(client, "send_command", wraps=client.send_command) as sent:
+        assert sum(group.count() for group in unloaded_files(spark, str(tmp_path))) == 500
+    assert sum(str(tmp_path) in call.args[0] for call in sent.call_args_list) < 10
