@@ -7,9 +7,10 @@ from chartlake.documents.edits import DELETE, edited_loads
 from chartlake.documents.flatten import with_headers
 from chartlake.documents.readers import PlainReader
 from chartlake.functions.xml_variant import CORRUPT_RECORD
-from chartlake.model import PATIENT
-from chartlake.sources.scratch import as_lookup, materialize
-from chartlake.streaming.flow import catch_up
+from chartlake.model import DOCUMENT, PATIENT
+from chartlake.operators.keyed import join_on
+from chartlake.sources.scratch import as_lookup, materialize, temporary_steps
+from chartlake.streaming.flow import Flow, catch_up, side_by_side
 from chartlake.streaming.lake import Lake
 
 
@@ -24,9 +25,9 @@ def erase_patients(lake: Lake, patients: DataFrame) -> list[str]:
     """Erase these patients' loads, and the corrupt loads of the same paths, with all history.
 
     The loads are first recorded as erased, so no refresh brings them back. Bronze and silver then
-    rewrite just the files that hold them. Gold is merged anew from silver, which restores the rows
-    that they had overwritten. Each step does only what is still undone, so a stopped erasure is
-    finished by the next, and a finished one changes nothing.
+    rewrite just the files that hold them. Gold is written anew without their rows, and with those
+    from silver that they had overwritten. Each step does only what is still undone, so a stopped
+    erasure is finished by the next, and a finished one changes nothing.
 
     The library removes only files that this ``lake`` object has written. The returned paths are
     the old files of other runs: **the erasure is not complete until the caller has removed them.**
@@ -48,10 +49,36 @@ def erase_patients(lake: Lake, patients: DataFrame) -> list[str]:
     lake.erased.append(lake.loaded().subtract(staying).subtract(lake.erased.read()))
 
     erased = as_lookup(lake.erased.read())
-    for table in (lake.bronze, lake.silver):
-        table.rewrite(erased, lambda rows: rows.join(erased, load, "left_anti"))
-    for flow in flows:
-        if not flow.target.unmerged().join(erased, load, "left_semi").isEmpty():
+
+    def without_erased(rows: DataFrame) -> DataFrame:
+        return rows.join(erased, load, "left_anti").select(*rows.columns)
+
+    def erase_from_gold(flow: Flow) -> None:
+        stored = flow.target.unmerged()
+        going = stored.join(erased, load, "left_semi")
+        if going.isEmpty():
+            return
+        if flow.source.path == lake.silver.path:
+            _merge_again(flow, without_erased(stored), going)
+        else:
             flow.rebuild()
+
+    layers = (lake.bronze, lake.silver)
+    side_by_side(lake.spark, lambda table: table.rewrite(erased, without_erased), layers)
+    side_by_side(lake.spark, erase_from_gold, flows)
     tables = [lake.bronze, lake.silver, *(flow.target for flow in flows)]
     return [path for table in tables for path in table.remove_obsolete()]
+
+
+def _merge_again(flow: Flow, staying: DataFrame, going: DataFrame) -> None:
+    """Make a gold table of its ``staying`` rows and those that the ``going`` ones had overwritten.
+
+    A row overwrites only rows of the same ``DOCUMENT``, so no other load is flattened again.
+    """
+    version = flow.source.version()
+    silver = flow.source.read(version)
+    with temporary_steps():
+        documents = as_lookup(going.select(*DOCUMENT).distinct())
+        rivals = join_on(with_headers(silver), documents, DOCUMENT, "left_semi")
+        restored = flow.finish(flow.transform(rivals.select(*silver.columns)))
+        flow.target.replace(staying.unionByName(restored), source_version=version)

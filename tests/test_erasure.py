@@ -10,6 +10,7 @@ from chartlake.streaming.erasure import erase_patients
 from chartlake.streaming.lake import Lake
 from tests.support import cda
 from tests.support.cda import at
+from tests.support.compare import tuples
 
 
 def report(given):
@@ -80,3 +81,19 @@ def test_the_files_of_other_runs_are_listed_for_the_caller_to_remove(spark, lake
     assert first_names(lake) == first_names(lossless) == {"Bo"}
     assert set(files_naming("Zenobia", lake.root)) == set(before)
     assert all(f"file:{file}".startswith(tuple(left)) for file in before)
+
+
+def test_only_the_documents_that_lose_rows_are_flattened_again(lake, landing, zenobia):
+    def rows_of_cy():
+        return tuples(lake.observations.read().where("patient_first_name = 'Cy'"))
+
+    cda.deliver(landing, "cy.xml", report("Cy").replace("Summary", "Note"), at(days=3))
+    for day, name in enumerate(["Di", "Zenobia"], 4):
+        untitled = report(name).replace("<title>Summary</title>", "")
+        cda.deliver(landing, f"{day}.xml", untitled, at(days=day))
+    lake.refresh(landing)
+    stamped = rows_of_cy()
+    erase_patients(lake, zenobia)
+    assert first_names(lake) == {"Bo", "Cy", "Di"}
+    assert rows_of_cy() == stamped
+    assert files_naming("Zenobia", lake.root) == []

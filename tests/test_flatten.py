@@ -6,7 +6,7 @@ from chartlake.documents.flatten import flat_observations, flat_procedures
 from chartlake.documents.readers import SILVER, AnyShapeReader, PlainReader
 from tests.support import cda
 from tests.support.cda import allergy, at, medication, organizer, procedure, result, section
-from tests.support.compare import rows
+from tests.support.compare import plan, rows
 
 FILLER = section(title="Nothing recorded")
 PANEL = organizer(result("r1"), result("r2"))
@@ -81,3 +81,10 @@ def test_a_reader_leaves_out_unwanted_columns(spark):
     [row] = rows(flat_procedures(reader.parse(bronze), reader))
     assert row.keys() >= {*reader.columns, "data_type"}
     assert not row.keys() & {"patient_zip", "section_title", "proc_date"}
+
+
+@pytest.mark.parametrize("flatten", [flat_observations, flat_procedures])
+def test_the_items_of_silver_are_read_without_copying_parts_of_its_trees(spark, flatten):
+    silver = SILVER.parse(cda.bronze(spark, cda.document(section(PANEL), section(procedure()))))
+    assert "ArrayType(VariantType" not in plan(flatten(silver))
+    assert "$.section" not in plan(flatten(silver))
