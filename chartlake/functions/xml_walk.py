@@ -50,11 +50,6 @@ def _findings(texts: pa.Array, visitor: Visitor) -> Iterator[list]:
         yield found
 
 
-def root_of(content: bytes) -> Element | None:
-    """The root element of a document in UTF-8, or None if it does not parse."""
-    return _root(content)
-
-
 def _root(content: bytes, may_have_type: bool = True) -> Element | None:
     """Parse by Spark's rules, but to any depth.
 

@@ -70,3 +70,14 @@ def test_silver_needs_no_slow_conversion_for_an_ordinary_document(spark, monkeyp
     text = '<?xml version="1.0"?><r x:t="PQ"><a v="1.50"/><a>0<!-- c -->2</a></r>'
     silver = SILVER.parse(cda.bronze(spark, text))
     assert silver.select(F.to_json("parsed_xml")).first()[0] == '{"_x:t":"PQ","a":[{"_v":1.5},2]}'
+
+
+def test_damaged_documents_get_the_same_trees_as_from_spark_or_none(spark):
+    dice = random.Random(5)
+    marks = [*"<>/&;=\"' \t\n!?-]:", "", "&#xD800;", "&#x41;", "&#99999999999;", "&lt;", "<!--"]
+
+    def damaged(text):
+        place = dice.randrange(len(text))
+        return text[:place] + dice.choice(marks) + text[place + dice.randrange(2) :]
+
+    assert differences(spark, [damaged(element(dice, 2)).encode() for _ in range(3000)]) == []
