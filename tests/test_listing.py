@@ -37,3 +37,15 @@ def test_handing_new_files_to_spark_takes_no_call_to_the_jvm_for_each_file(spark
     with patch.object(client, "send_command", wraps=client.send_command) as sent:
         assert sum(group.count() for group in unloaded_files(spark, str(tmp_path))) == 500
     assert sum(str(tmp_path) in call.args[0] for call in sent.call_args_list) < 10
+
+
+def test_new_mounted_files_go_to_the_tasks_without_being_fetched(spark, tmp_path, monkeypatch):
+    texts = {f"{number}.xml": str(number) * 200_000 for number in range(60)} | {"_a.xml": "a"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    monkeypatch.setattr("chartlake.sources.landing.FILES_PER_GROUP", 40)
+    with patch.object(type(spark.range(0)), "toLocalIterator", side_effect=AssertionError):
+        groups = list(unloaded_files(spark, str(tmp_path)))
+    loaded = [tuple(row) for group in groups for row in group.select("rel_path", "value").collect()]
+    assert len(groups) == 2
+    assert sorted(loaded) == sorted(texts.items())
