@@ -131,3 +131,20 @@ def test_edited_loads_are_the_same_in_many_ranges_of_ids(spark, awkward_dir, set
     with settings({BROADCAST_ROWS_SETTING: "10"}):
         found = edited_loads(loads, edits)
     assert tuples(found) == tuples(loads.join(edits, "load_id", "left_semi"))
+
+
+def test_a_write_makes_one_file_of_a_small_month_and_several_of_a_large(spark, tmp_path, settings):
+    def files_per_month(rows, months):
+        month = f"make_timestamp(2024, id % {months} + 1, 15, 0, 0, 0) AS at"
+        table = KeyedTable(spark, tmp_path / str(rows), ["id", "at"], ["version"], by_month="at")
+        table.append(spark.range(rows).selectExpr("id", month, "0 AS version"))
+        assert table.read().count() == rows
+        return [len(list(m.glob("*.parquet"))) for m in Path(table.path).rglob("stored_month=*")]
+
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(small_tasks):
+        assert files_per_month(600, 12) == [1] * 12
+        assert files_per_month(60_000, 1)[0] > 1
