@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from chartlake.functions.xml_walk import VISIT_BYTES
 from chartlake.session import configure_for_xml
 from chartlake.streaming.lake import Lake
 from tests.support import cda
@@ -26,3 +27,13 @@ def test_texts_reach_python_in_small_batches_however_many_a_task_reads(spark):
     numbers = configure_for_xml(spark.newSession()).range(400, numPartitions=1)
     sizes = numbers.select(batch_bytes(F.rpad(F.col("id").cast("string"), 100_000, "x")))
     assert max(size for (size,) in sizes.collect()) < 9 * 2**20
+
+
+def test_a_batch_of_texts_is_no_larger_than_the_run_that_a_walk_works_on(spark):
+    def lengths(batches):
+        return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+    numbers = configure_for_xml(spark.newSession()).range(100, numPartitions=1)
+    texts = numbers.select(F.rpad(F.col("id").cast("string"), 100_000, "x").alias("text"))
+    sizes = texts.mapInArrow(lengths, "bytes long")
+    assert max(size for (size,) in sizes.collect()) < VISIT_BYTES + 110_000
