@@ -81,3 +81,7 @@ def test_damaged_documents_get_the_same_trees_as_from_spark_or_none(spark):
         return text[:place] + dice.choice(marks) + text[place + dice.randrange(2) :]
 
     assert differences(spark, [damaged(element(dice, 2)).encode() for _ in range(3000)]) == []
+
+
+def test_the_only_attribute_of_an_empty_element_is_read_like_any_other(spark):
+    assert differences(spark, [f'<r><a b="{value}"/></r>'.encode() for value in VALUES]) == []
